@@ -187,10 +187,14 @@ def compare_runs(
         .when(same, "unchanged")
         .otherwise("changed")
     )
+    if isinstance(before.schema[value].dataType, T.NumericType):
+        delta = new - old
+    else:
+        delta = F.try_subtract(new.try_cast("double"), old.try_cast("double"))
     return joined.select(
         *[F.coalesce(F.col(f"_b_{k}"), F.col(f"_a_{k}")).alias(k) for k in keys],
         old,
         new,
-        (new - old).alias("delta"),
+        delta.alias("delta"),
         status.alias("status"),
     )

@@ -36,6 +36,13 @@ class Dataset:
     schemas: dict[str, T.StructType] = field(default_factory=dict)
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Dataset":
+        """A dataset over DataFrames already at hand (for example snapshots of tables)."""
+        ds = cls(spark, root="<frames>")
+        ds._cache.update(frames)
+        return ds
+
     def path(self, name: str) -> str:
         root = self.root.rstrip("/")
         if self.fmt == "parquet":
