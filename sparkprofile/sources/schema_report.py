@@ -60,3 +60,36 @@ def schema_report(spark: SparkSession, schemas: Sequence[tuple[str, T.StructType
 def schema_tree(schema: T.StructType) -> str:
     """The schema as the indented tree Spark prints."""
     return schema.treeString()
+
+
+SCHEMA_DRIFT_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType(), False),
+        T.StructField("type_before", T.StringType(), True),
+        T.StructField("type_after", T.StringType(), True),
+        T.StructField("status", T.StringType(), False),
+    ]
+)
+
+
+def compare_schemas(spark: SparkSession, before: T.StructType, after: T.StructType) -> DataFrame:
+    """(path, type_before, type_after, status) for every field path of either schema.
+
+    Status is 'added', 'removed', 'type_changed' or 'same'. Works on schema
+    metadata; the schemas come from Spark's inference over all the data.
+    """
+    b = {path: dtype for path, dtype, _, _ in schema_fields(before)}
+    a = {path: dtype for path, dtype, _, _ in schema_fields(after)}
+    rows = []
+    for path in sorted(set(b) | set(a)):
+        tb, ta = b.get(path), a.get(path)
+        if tb is None:
+            status = "added"
+        elif ta is None:
+            status = "removed"
+        elif tb != ta:
+            status = "type_changed"
+        else:
+            status = "same"
+        rows.append((path, tb, ta, status))
+    return spark.createDataFrame(rows, SCHEMA_DRIFT_SCHEMA)
