@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkprofile.functions.columns import col
-from sparkprofile.functions.time import utc_wallclock, utc_year
+from sparkprofile.functions.time import utc_month_text, utc_wallclock, utc_year
 from sparkprofile.plans import history as hist
 from sparkprofile.plans.suite import (
     HISTOGRAM,
@@ -34,17 +34,19 @@ def yearly_histogram_runs(
     time_col: str,
     prop: str,
     truncate_to_seconds: bool = False,
+    period: str = "year",
 ) -> DataFrame:
-    """Metrics of one histogram run per UTC calendar year of ``time_col``.
+    """Metrics of one histogram run per UTC calendar year (or month) of ``time_col``.
 
-    A year's run holds the exact histogram of ``prop`` over that year's rows and
-    is stamped with the year's latest ``time_col`` (optionally truncated to whole
-    seconds). Rows with a null time are left out. Every year with a row gets a
-    marker, so a year whose values are all null is still an (empty) run.
+    A period's run holds the exact histogram of ``prop`` over that period's rows
+    and is stamped with the period's latest ``time_col`` (optionally truncated to
+    whole seconds). Rows with a null time are left out. Every period with a row
+    gets a marker, so a period whose values are all null is still an (empty) run.
     """
     t = col(time_col)
+    bucket = utc_year(t) if period == "year" else utc_month_text(t)
     base = df.where(t.isNotNull()).select(
-        utc_year(t).alias("_year"), t.alias("_t"), col(prop).cast("string").alias("_v")
+        bucket.alias("_year"), t.alias("_t"), col(prop).cast("string").alias("_v")
     )
     stamp = F.max("_t")
     if truncate_to_seconds:
@@ -311,8 +313,146 @@ def profile_and_compare(
     )
 
 
+def metric_anomalies(history: DataFrame, min_runs: int = 6, k: float = 3.0) -> DataFrame:
+    """Runs whose metric value falls outside the range learned from earlier runs.
+
+    For every metric identity (query, sub-type, concept, property, metric and
+    keys) the baseline is the mean and population standard deviation of the
+    values of all earlier runs; a run alerts when at least ``min_runs`` earlier
+    runs exist and its value lies more than ``k`` deviations from the mean. A
+    value missing from a run is not a value. The window runs per metric
+    identity over its runs, so its size is the length of the history, not the
+    size of the data.
+    """
+    ident = ["query", "subtype", "concept", "property", "metric", "key_1", "key_2"]
+    values = history.where(F.col("metric") != hist.MARKER).where(F.col("value").isNotNull())
+    w = Window.partitionBy(*ident).orderBy("run_ts").rowsBetween(Window.unboundedPreceding, -1)
+    scored = values.select(
+        *ident,
+        "run_ts",
+        "value",
+        F.count("value").over(w).alias("baseline_runs"),
+        F.avg("value").over(w).alias("baseline_mean"),
+        F.stddev_pop("value").over(w).alias("baseline_std"),
+    )
+    low = F.col("baseline_mean") - F.lit(k) * F.col("baseline_std")
+    high = F.col("baseline_mean") + F.lit(k) * F.col("baseline_std")
+    return (
+        scored.where(F.col("baseline_runs") >= min_runs)
+        .where((F.col("value") < low) | (F.col("value") > high))
+        .select(
+            *ident,
+            "run_ts",
+            "value",
+            "baseline_runs",
+            "baseline_mean",
+            "baseline_std",
+            low.alias("low"),
+            high.alias("high"),
+            F.when(F.col("value") > high, "above").otherwise("below").alias("direction"),
+        )
+    )
+
+
+# Monthly histogram runs the anomaly alerts learn from: (table, time column, property).
+ANOMALY_RUNS = (
+    ("insider_transaction", "filed_at", "transaction_code"),
+    ("market_sentiment", "published_at", "polarity"),
+    ("funding_round", "announced_on", "type"),
+)
+
+
+def metric_anomaly_alerts(
+    spark: SparkSession,
+    root: str,
+    runs=ANOMALY_RUNS,
+    out: str | None = None,
+    min_runs: int = 6,
+    k: float = 3.0,
+) -> DataFrame:
+    """Backfill monthly histogram runs into a history, then alert on outlying values."""
+    history_root = f"{out.rstrip('/') if out else fresh_dir(spark, 'anomalies')}/history"
+    ds = Dataset(spark, root)
+    parts = []
+    for table, time_col, prop in runs:
+        ds.check(table, time_col, prop)
+        parts.append(
+            yearly_histogram_runs(ds.table(table), table, time_col, prop, True, period="month")
+        )
+    hist.write_history(union_all(parts), history_root)
+    return metric_anomalies(hist.read_history(spark, history_root), min_runs, k)
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# --- Reference SQL (DuckDB dialect) for the default arguments, used as test oracles ---
+
+STORED_YEARLY_RUNS_SQL = """
+WITH b AS (
+  SELECT year(announced_on AT TIME ZONE 'UTC') AS y, announced_on AT TIME ZONE 'UTC' AS t, type
+  FROM funding_round WHERE announced_on IS NOT NULL
+),
+r AS (SELECT y, max(t) AS ts, count(DISTINCT type) AS value_rows, count(type) AS total FROM b GROUP BY y)
+SELECT 'Histogram' AS query, 'funding_round_type' AS subtype, CAST(ts AS DATE) AS run_date,
+       strftime(ts, '%H-%M-%S') AS run_time, value_rows, total
+FROM r ORDER BY run_date
+"""
+
+YEAR_RUN_OUTPUT_SQL = """
+SELECT type AS value, count(*) AS count FROM funding_round
+WHERE year(announced_on AT TIME ZONE 'UTC') = 2014 AND type IS NOT NULL
+GROUP BY type ORDER BY count DESC, value
+"""
+
+NEWEST_RUNS_SQL = """
+WITH f AS (SELECT announced_on AT TIME ZONE 'UTC' AS t, type AS v FROM funding_round WHERE announced_on IS NOT NULL),
+fy AS (SELECT max(year(t)) AS y FROM f),
+fr AS (SELECT max(t) AS ts FROM f WHERE year(t) = (SELECT y FROM fy)),
+m AS (SELECT published_at AT TIME ZONE 'UTC' AS t, category AS v FROM market_sentiment WHERE published_at IS NOT NULL),
+my AS (SELECT max(year(t)) AS y FROM m),
+mr AS (SELECT date_trunc('second', max(t)) AS ts FROM m WHERE year(t) = (SELECT y FROM my))
+SELECT 'Histogram' AS query, 'funding_round_type' AS subtype, (SELECT ts FROM fr) AS run_ts, v AS value,
+       count(*) AS count
+FROM f WHERE year(t) = (SELECT y FROM fy) AND v IS NOT NULL GROUP BY v
+UNION ALL
+SELECT 'Histogram', 'market_sentiment_category', (SELECT ts FROM mr), v, count(*)
+FROM m WHERE year(t) = (SELECT y FROM my) AND v IS NOT NULL GROUP BY v
+"""
+
+YEAR_OVER_YEAR_COMPARISON_SQL = """
+WITH a AS (
+  SELECT category AS value, count(*) AS n FROM market_sentiment
+  WHERE year(published_at AT TIME ZONE 'UTC') = 2015 AND category IS NOT NULL GROUP BY 1
+),
+b AS (
+  SELECT category AS value, count(*) AS n FROM market_sentiment
+  WHERE year(published_at AT TIME ZONE 'UTC') = 2016 AND category IS NOT NULL GROUP BY 1
+)
+SELECT coalesce(a.value, b.value) AS value, a.n AS old_count, b.n AS new_count, b.n - a.n AS delta,
+       CASE WHEN a.value IS NULL THEN 'added' WHEN b.value IS NULL THEN 'removed'
+            WHEN a.n = b.n THEN 'unchanged' ELSE 'changed' END AS status
+FROM a FULL OUTER JOIN b ON a.value = b.value
+"""
+
+SHARE_DRIFT_SQL = """
+WITH c AS (
+  SELECT type AS value,
+         count(*) FILTER (WHERE year(announced_on AT TIME ZONE 'UTC') = 2015) AS o,
+         count(*) FILTER (WHERE year(announced_on AT TIME ZONE 'UTC') = 2016) AS n
+  FROM funding_round
+  WHERE type IS NOT NULL AND announced_on IS NOT NULL
+    AND year(announced_on AT TIME ZONE 'UTC') IN (2015, 2016)
+  GROUP BY type
+)
+SELECT value,
+       CASE WHEN sum(o) OVER () > 0 THEN o / sum(o) OVER () ELSE 0.0 END AS old_share,
+       CASE WHEN sum(n) OVER () > 0 THEN n / sum(n) OVER () ELSE 0.0 END AS new_share,
+       (CASE WHEN sum(n) OVER () > 0 THEN n / sum(n) OVER () ELSE 0.0 END)
+         - (CASE WHEN sum(o) OVER () > 0 THEN o / sum(o) OVER () ELSE 0.0 END) AS share_change
+FROM c
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from sparkprofile.operators import quality, temporal, versions
 from sparkprofile.operators.tables import histograms, pair_histograms, top_values
-from sparkprofile.schemas import ALL_TABLES, CONCEPT_TABLES, EVENT_TIME
+from sparkprofile.schemas import ALL_TABLES, CONCEPT_TABLES, EVENT_TIME, TABLE_SCHEMAS
 from sparkprofile.session import fresh_dir
 from sparkprofile.sources.catalog import Dataset
 
@@ -374,3 +374,230 @@ def amendment_report(spark: SparkSession, root: str) -> DataFrame:
     """Funding rounds with two or more versions and how their amount changed."""
     ds = Dataset(spark, root)
     return versions.amendments(ds.table("funding_round"), "funding_round_id", "updated_at", "amount")
+
+
+# --- Reference SQL (DuckDB dialect) for the default arguments, used as test oracles ---
+
+
+def _q(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _is_numeric(dtype: T.DataType) -> bool:
+    return isinstance(dtype, (T.IntegralType, T.FractionalType))
+
+
+def _column_profile_sql(tables: Sequence[str]) -> str:
+    parts = []
+    for t in tables:
+        for f in TABLE_SCHEMAS[t].fields:
+            c = _q(f.name)
+            num = _is_numeric(f.dataType)
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, "
+                f"'{f.dataType.simpleString()}' AS data_type, count(*) AS rows, "
+                f"count({c}) AS non_null, count(DISTINCT {c}) AS distinct_values, "
+                f"{f'CAST(min({c}) AS DOUBLE)' if num else 'CAST(NULL AS DOUBLE)'} AS min_value, "
+                f"{f'CAST(max({c}) AS DOUBLE)' if num else 'CAST(NULL AS DOUBLE)'} AS max_value "
+                f"FROM {t}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+def _null_rates_sql(tables: Sequence[str]) -> str:
+    parts = []
+    for t in tables:
+        for f in TABLE_SCHEMAS[t].fields:
+            c = _q(f.name)
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, count(*) AS rows, "
+                f"count(*) - count({c}) AS null_count, "
+                f"CASE WHEN count(*) > 0 THEN (count(*) - count({c})) / count(*) END AS null_fraction "
+                f"FROM {t}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+def _duplicate_rows_sql(tables: Sequence[str]) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{t}' AS table_name, CAST(coalesce(sum(c), 0) AS BIGINT) AS rows, "
+        f"count(*) AS distinct_rows, CAST(coalesce(sum(c), 0) - count(*) AS BIGINT) AS repeated_rows, "
+        f"coalesce(max(c), 1) AS most_copies FROM (SELECT *, count(*) AS c FROM {t} GROUP BY ALL)"
+        for t in tables
+    )
+
+
+def _key_uniqueness_sql(tables: Sequence[str]) -> str:
+    parts = []
+    for t in tables:
+        key = _q(TABLE_SCHEMAS[t].fields[0].name)
+        parts.append(
+            f"SELECT '{t}' AS table_name, '{TABLE_SCHEMAS[t].fields[0].name}' AS key_column, "
+            f"CAST(coalesce(sum(k.n) FILTER (WHERE k.k IS NULL), 0) AS BIGINT) AS null_keys, "
+            f"count(*) FILTER (WHERE k.k IS NOT NULL) AS distinct_keys, "
+            f"count(*) FILTER (WHERE k.k IS NOT NULL AND k.n > 1) AS repeated_keys, "
+            f"count(*) FILTER (WHERE k.k IS NOT NULL AND v.versions > 1) AS conflicting_keys "
+            f"FROM (SELECT {key} AS k, count(*) AS n FROM {t} GROUP BY 1) k "
+            f"JOIN (SELECT {key} AS k, count(*) AS versions FROM (SELECT DISTINCT * FROM {t}) GROUP BY 1) v "
+            f"ON k.k IS NOT DISTINCT FROM v.k"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+def _top_values_sql(tables: Sequence[str]) -> str:
+    parts = []
+    for t in tables:
+        for f in TABLE_SCHEMAS[t].fields:
+            if not _is_numeric(f.dataType) or f.name.endswith("_id"):
+                continue
+            c = _q(f.name)
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, CAST(rank AS INTEGER) AS rank, value "
+                f"FROM (SELECT CAST({c} AS DOUBLE) AS value, row_number() OVER (ORDER BY {c} DESC) AS rank "
+                f"FROM {t} WHERE {c} IS NOT NULL) WHERE rank <= 10"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+def _string_histograms_sql(tables: Sequence[str]) -> str:
+    parts = []
+    for t in tables:
+        for f in TABLE_SCHEMAS[t].fields:
+            if isinstance(f.dataType, T.StringType):
+                c = _q(f.name)
+                parts.append(
+                    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, {c} AS value, "
+                    f"count(*) AS count FROM {t} WHERE {c} IS NOT NULL GROUP BY {c}"
+                )
+    return "\nUNION ALL ".join(parts)
+
+
+def _dedupe_sql(tables: Sequence[str]) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_before, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS rows_after"
+        for t in tables
+    )
+
+
+COLUMN_PROFILE_SQL = _column_profile_sql(CONCEPT_TABLES)
+COLUMN_NULL_RATES_SQL = _null_rates_sql(ALL_TABLES)
+DUPLICATE_ROWS_SQL = _duplicate_rows_sql(ALL_TABLES)
+KEY_UNIQUENESS_SQL = _key_uniqueness_sql(ALL_TABLES)
+TOP_VALUES_BY_TABLE_SQL = _top_values_sql(TOP_VALUE_TABLES)
+STRING_HISTOGRAMS_SQL = _string_histograms_sql(CONCEPT_TABLES)
+DEDUPED_ROW_COUNTS_SQL = _dedupe_sql(DEDUPE_TABLES)
+
+RARE_VALUES_SQL = """
+WITH h AS (
+  SELECT 'subsidiary_metric_metric_category' AS subtype, metric_category AS value, count(*) AS count
+    FROM subsidiary_metric WHERE metric_category IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'subsidiary_metric_metric_currency', metric_currency, count(*)
+    FROM subsidiary_metric WHERE metric_currency IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'education_record_degree', degree, count(*)
+    FROM education_record WHERE degree IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'funding_round_type', type, count(*) FROM funding_round WHERE type IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'ipo_event_ipo_status', ipo_status, count(*) FROM ipo_event WHERE ipo_status IS NOT NULL GROUP BY 2
+  UNION ALL SELECT 'market_sentiment_polarity', polarity, count(*)
+    FROM market_sentiment WHERE polarity IS NOT NULL GROUP BY 2
+),
+s AS (SELECT *, count / sum(count) OVER (PARTITION BY subtype) AS share FROM h)
+SELECT subtype, value, count, share FROM s WHERE share < 0.005
+ORDER BY subtype, count, value
+"""
+
+NUMERIC_STATS_BY_GROUP_SQL = """
+SELECT 'funding_round_amount_by_type' AS subtype, type AS group_value, count(*) AS rows,
+       count(amount) AS n, min(amount) AS min, max(amount) AS max, avg(amount) AS mean
+FROM funding_round GROUP BY type
+UNION ALL
+SELECT 'subsidiary_metric_metric_value_by_metric_name', metric_name, count(*), count(metric_value),
+       min(metric_value), max(metric_value), avg(metric_value)
+FROM subsidiary_metric GROUP BY metric_name
+"""
+
+QUARTERLY_HISTOGRAM_SQL = """
+SELECT strftime(transaction_date AT TIME ZONE 'UTC', '%Y') || '-Q'
+         || CAST(quarter(transaction_date AT TIME ZONE 'UTC') AS VARCHAR) AS quarter,
+       transaction_code AS value, count(*) AS count
+FROM insider_transaction WHERE transaction_code IS NOT NULL GROUP BY 1, 2
+"""
+
+PAIR_SHARES_SQL = """
+WITH p AS (
+  SELECT 'market_sentiment_category_polarity' AS subtype, category AS value_1, polarity AS value_2,
+         count(*) AS count
+  FROM market_sentiment WHERE category IS NOT NULL AND polarity IS NOT NULL GROUP BY 2, 3
+  UNION ALL
+  SELECT 'insider_transaction_transaction_code_acquired_disposed', transaction_code, acquired_disposed, count(*)
+  FROM insider_transaction WHERE transaction_code IS NOT NULL AND acquired_disposed IS NOT NULL GROUP BY 2, 3
+)
+SELECT subtype, value_1, value_2, count,
+       count / sum(count) OVER (PARTITION BY subtype, value_1) AS share
+FROM p
+"""
+
+FILING_LATENESS_SQL = """
+WITH d AS (
+  SELECT CAST(year(transaction_date AT TIME ZONE 'UTC') AS INTEGER) AS year,
+         CAST(floor((epoch_us(filed_at) - epoch_us(transaction_date)) / 86400000000.0) AS BIGINT) AS days
+  FROM insider_transaction
+),
+b AS (
+  SELECT year, days,
+         CASE WHEN days < 0 THEN 'negative' WHEN days <= 2 THEN '0-2' WHEN days <= 30 THEN '3-30'
+              WHEN days <= 365 THEN '31-365' ELSE 'over 365' END AS bucket
+  FROM d
+)
+SELECT year, bucket, count(*) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY year) AS share, max(days) AS max_days
+FROM b GROUP BY year, bucket
+"""
+
+MONTHLY_VOLUME_SQL = """
+SELECT 'insider_transaction' AS table_name, strftime(filed_at AT TIME ZONE 'UTC', '%Y-%m') AS month,
+       count(*) AS rows, count(DISTINCT transaction_id) AS distinct_keys FROM insider_transaction GROUP BY 2
+UNION ALL SELECT 'funding_round', strftime(announced_on AT TIME ZONE 'UTC', '%Y-%m'), count(*),
+       count(DISTINCT funding_round_id) FROM funding_round GROUP BY 2
+UNION ALL SELECT 'institutional_investment', strftime(filed_at AT TIME ZONE 'UTC', '%Y-%m'), count(*),
+       count(DISTINCT investment_id) FROM institutional_investment GROUP BY 2
+UNION ALL SELECT 'acquisition', strftime(announced_on AT TIME ZONE 'UTC', '%Y-%m'), count(*),
+       count(DISTINCT acquisition_id) FROM acquisition GROUP BY 2
+UNION ALL SELECT 'market_sentiment', strftime(published_at AT TIME ZONE 'UTC', '%Y-%m'), count(*),
+       count(DISTINCT sentiment_id) FROM market_sentiment GROUP BY 2
+UNION ALL SELECT 'subsidiary_metric', strftime(period_end AT TIME ZONE 'UTC', '%Y-%m'), count(*),
+       count(DISTINCT metric_id) FROM subsidiary_metric GROUP BY 2
+UNION ALL SELECT 'ipo_event', strftime(filed_on AT TIME ZONE 'UTC', '%Y-%m'), count(*),
+       count(DISTINCT ipo_id) FROM ipo_event GROUP BY 2
+"""
+
+STATS_DRIFT_SQL = """
+WITH y AS (
+  SELECT 'funding_round' AS concept, 'amount' AS property,
+         CAST(year(announced_on AT TIME ZONE 'UTC') AS INTEGER) AS year,
+         count(amount) AS n, avg(amount) AS mean, max(amount) AS max
+  FROM funding_round WHERE announced_on IS NOT NULL GROUP BY 3
+  UNION ALL
+  SELECT 'acquisition', 'acquisition_price', CAST(year(announced_on AT TIME ZONE 'UTC') AS INTEGER),
+         count(acquisition_price), avg(acquisition_price), max(acquisition_price)
+  FROM acquisition WHERE announced_on IS NOT NULL GROUP BY 3
+)
+SELECT concept, property, year, n, mean, max,
+       mean - lag(mean) OVER (PARTITION BY concept, property ORDER BY year) AS mean_change
+FROM y
+"""
+
+LATEST_VERSIONS_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT * FROM funding_round
+  QUALIFY updated_at = max(updated_at) OVER (PARTITION BY funding_round_id)
+)
+"""
+
+AMENDMENTS_SQL = """
+SELECT funding_round_id, count(DISTINCT updated_at) AS versions,
+       min(updated_at) AS first_updated_at, max(updated_at) AS last_updated_at,
+       arg_min_null(amount, updated_at) AS first_amount, arg_max_null(amount, updated_at) AS last_amount
+FROM funding_round GROUP BY funding_round_id
+HAVING count(DISTINCT updated_at) >= 2
+"""
