@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,48 +102,83 @@ def sampled_histogram(df: DataFrame, column: Column, fraction: float, seed: int)
     )
 
 
-def sigma_clip(values: DataFrame, k: float = 3.0, max_passes: int = 1000) -> dict:
-    """Repeated k-sigma clipping of the ``v`` column of ``values``.
+def sigma_clip_many(values: DataFrame, k: float = 3.0, max_passes: int = 1000) -> dict:
+    """Repeated k-sigma clipping of the ``v`` values of every ``label``, all labels at once.
 
     Each pass computes the mean m and population standard deviation s of the
     values still kept and removes those with |v - m| > k s (values exactly on a
     bound stay); passes repeat until one removes nothing. The values kept after
-    several passes are those inside the intersection of all bounds so far, so
-    every pass is one aggregation over the column filtered by a single
-    interval, and only three numbers per pass reach the driver.
+    several passes are those inside the intersection of all bounds so far, so a
+    pass is one grouped aggregation over the persisted values, each label
+    filtered by its own interval; only three numbers per label and pass reach
+    the driver. Labels that have converged drop out of later passes.
 
-    Returns passes (that removed values), kept_n, kept_mean, kept_std,
-    removed_n, and low and high, the bounds of the last pass.
+    Returns {label: dict(passes, kept_n, kept_mean, kept_std, removed_n, low, high)}
+    where low and high are the bounds of the last pass.
     """
     v = F.col("v")
-    base = values.where(v.isNotNull())
-
-    def stats(lo, hi):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = (v >= F.lit(lo)) & (v <= F.lit(hi))
-        row = base.where(cond).agg(
-            F.count(v).alias("n"), F.avg(v).alias("m"), F.stddev_pop(v).alias("s")
-        ).first()
-        return row["n"], row["m"], row["s"]
-
-    lo = hi = None
-    n, m, s = stats(lo, hi)
-    total = n
-    passes = 0
-    if n == 0:
-        return dict(passes=0, kept_n=0, kept_mean=None, kept_std=None, removed_n=0,
-                    low=None, high=None)
-    while True:
-        low, high = m - k * s, m + k * s
-        new_lo = low if lo is None else max(lo, low)
-        new_hi = high if hi is None else min(hi, high)
-        n2, m2, s2 = stats(new_lo, new_hi)
-        if n2 == n or passes >= max_passes:
-            return dict(passes=passes, kept_n=n, kept_mean=m, kept_std=s,
-                        removed_n=total - n, low=low, high=high)
-        passes += 1
-        lo, hi, n, m, s = new_lo, new_hi, n2, m2, s2
+    base = values.where(v.isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        def stats(intervals: dict):
+            if not intervals:
+                return {}
+            cond = None
+            for label, (lo, hi) in intervals.items():
+                c = F.col("label") == F.lit(label)
+                if lo is not None:
+                    c = c & (v >= F.lit(lo)) & (v <= F.lit(hi))
+                cond = c if cond is None else cond | c
+            rows = (
+                base.where(cond)
+                .groupBy("label")
+                .agg(F.count(v).alias("n"), F.avg(v).alias("m"), F.stddev_pop(v).alias("s"))
+                .collect()
+            )
+            got = {r["label"]: (r["n"], r["m"], r["s"]) for r in rows}
+            return {label: got.get(label, (0, None, None)) for label in intervals}
+
+        labels = [r["label"] for r in base.select("label").distinct().collect()]
+        state = {label: dict(lo=None, hi=None, passes=0) for label in labels}
+        current = stats({label: (None, None) for label in labels})
+        totals = {label: current[label][0] for label in labels}
+        results = {}
+        active = {label for label in labels if current[label][0] > 0}
+        for label in labels:
+            if label not in active:
+                results[label] = dict(passes=0, kept_n=0, kept_mean=None, kept_std=None,
+                                      removed_n=0, low=None, high=None)
+        while active:
+            proposal = {}
+            for label in active:
+                n, m, s = current[label]
+                low, high = m - k * s, m + k * s
+                st = state[label]
+                st["low"], st["high"] = low, high
+                proposal[label] = (low if st["lo"] is None else max(st["lo"], low),
+                                   high if st["hi"] is None else min(st["hi"], high))
+            following = stats(proposal)
+            for label in list(active):
+                st = state[label]
+                n, m, s = current[label]
+                if following[label][0] == n or st["passes"] >= max_passes:
+                    results[label] = dict(passes=st["passes"], kept_n=n, kept_mean=m, kept_std=s,
+                                          removed_n=totals[label] - n, low=st["low"], high=st["high"])
+                    active.discard(label)
+                else:
+                    st["passes"] += 1
+                    st["lo"], st["hi"] = proposal[label]
+                    current[label] = following[label]
+        return results
+    finally:
+        base.unpersist()
+
+
+def sigma_clip(values: DataFrame, k: float = 3.0, max_passes: int = 1000) -> dict:
+    """Repeated k-sigma clipping of the single ``v`` column of ``values`` (see sigma_clip_many)."""
+    labelled = values.select(F.lit("v").alias("label"), F.col("v"))
+    result = sigma_clip_many(labelled, k, max_passes)
+    return result.get("v", dict(passes=0, kept_n=0, kept_mean=None, kept_std=None,
+                                removed_n=0, low=None, high=None))
 
 
 def least_squares(df: DataFrame, y: str, x1: str, x2: str) -> DataFrame:

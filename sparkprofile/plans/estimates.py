@@ -156,10 +156,16 @@ def sigma_clipped_outliers(
     clipping loop returns.
     """
     ds = Dataset(spark, root)
-    rows = []
-    for table, prop in properties:
+    labelled = []
+    for i, (table, prop) in enumerate(properties):
         c = _column(ds, table, prop)
-        r = estimates.sigma_clip(ds.table(table).select(c.cast("double").alias("v")), k)
+        labelled.append(ds.table(table).select(F.lit(str(i)).alias("label"), c.cast("double").alias("v")))
+    values = _union(labelled)
+    result = estimates.sigma_clip_many(values, k)
+    rows = []
+    for i, (table, prop) in enumerate(properties):
+        r = result.get(str(i)) or dict(passes=0, kept_n=0, kept_mean=None, kept_std=None,
+                                       removed_n=0, low=None, high=None)
         rows.append(
             (table, prop, r["passes"], r["kept_n"], r["kept_mean"], r["kept_std"],
              r["removed_n"], r["low"], r["high"])

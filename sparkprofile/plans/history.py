@@ -94,8 +94,12 @@ def write_history(metrics: DataFrame, root: str) -> None:
         utc_date_text(F.col("run_ts")).alias("run_date"),
         utc_time_text(F.col("run_ts")).alias("run_time"),
     )
+    # Rebalance by the partition columns: adaptive execution packs each run
+    # folder's rows into few right-sized files and splits a very large
+    # sub-type over several tasks instead of one.
     (
-        out.write.mode("overwrite")
+        out.hint("rebalance", *PARTITION_COLUMNS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(root)
