@@ -204,3 +204,34 @@ def numeric_stats_by_group(df: DataFrame, value: str, group: str) -> DataFrame:
         F.max(v).alias("max"),
         F.avg(v).alias("mean"),
     )
+
+
+def reference_coverage(refs: DataFrame, targets: DataFrame) -> DataFrame:
+    """How many references resolve to a target key, per referencing column.
+
+    ``refs`` has (table_name, column_name, key) with one row per referencing
+    row; ``targets`` has a ``key`` column. References are first reduced to one
+    row per distinct key (partial aggregation absorbs a key held by a third of
+    the rows), then joined once to the distinct target keys; adaptive execution
+    broadcasts the target side when its measured size allows and otherwise
+    shuffles both sides by key. Output: (table_name, column_name, rows,
+    non_null, resolved_rows, orphan_rows, distinct_keys, orphan_keys).
+    """
+    per_key = refs.groupBy("table_name", "column_name", "key").agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    known = targets.where(F.col("key").isNotNull()).select("key").distinct().withColumn(
+        "_known", F.lit(True)
+    )
+    joined = per_key.join(known, "key", "left")
+    has_key = F.col("key").isNotNull()
+    resolved = has_key & F.col("_known").isNotNull()
+    orphan = has_key & F.col("_known").isNull()
+    return joined.groupBy("table_name", "column_name").agg(
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(has_key, F.col("_rows"))), F.lit(0)).cast("bigint").alias("non_null"),
+        F.coalesce(F.sum(F.when(resolved, F.col("_rows"))), F.lit(0)).cast("bigint").alias("resolved_rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.count(F.when(has_key, 1)).cast("bigint").alias("distinct_keys"),
+        F.count(F.when(orphan, 1)).cast("bigint").alias("orphan_keys"),
+    )

@@ -601,3 +601,50 @@ SELECT funding_round_id, count(DISTINCT updated_at) AS versions,
 FROM funding_round GROUP BY funding_round_id
 HAVING count(DISTINCT updated_at) >= 2
 """
+
+
+# Columns that refer to the company list: (table, column).
+COMPANY_REFERENCES = (
+    ("insider_transaction", "company_id"),
+    ("funding_round", "company_id"),
+    ("institutional_investment", "company_id"),
+    ("acquisition", "acquirer_company_id"),
+    ("acquisition", "target_company_id"),
+    ("market_sentiment", "company_id"),
+    ("subsidiary_metric", "bank_company_id"),
+    ("ipo_event", "company_id"),
+)
+
+
+def key_coverage(
+    spark: SparkSession,
+    root: str,
+    references: Sequence[tuple[str, str]] = COMPANY_REFERENCES,
+    target: tuple[str, str] = ("company", "company_id"),
+) -> DataFrame:
+    """Share of each referencing column's rows whose key exists in the target table."""
+    ds = Dataset(spark, root)
+    parts = []
+    for table, column in references:
+        ds.check(table, column)
+        parts.append(
+            ds.table(table).select(
+                F.lit(table).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.col(column).cast("bigint").alias("key"),
+            )
+        )
+    ds.check(*target)
+    targets = ds.table(target[0]).select(F.col(target[1]).cast("bigint").alias("key"))
+    return quality.reference_coverage(_union(parts), targets)
+
+
+KEY_COVERAGE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, count({c}) AS non_null, "
+    f"count(*) FILTER (WHERE {c} IN (SELECT company_id FROM company)) AS resolved_rows, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT company_id FROM company)) AS orphan_rows, "
+    f"count(DISTINCT {c}) AS distinct_keys, "
+    f"count(DISTINCT {c}) FILTER (WHERE {c} NOT IN (SELECT company_id FROM company)) AS orphan_keys "
+    f"FROM {t}"
+    for t, c in COMPANY_REFERENCES
+)

@@ -50,6 +50,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = configured_checkpoint_dir(spark)
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(
+            f"{CHECKPOINT_DIR_KEY} is not set; a cluster needs a shared folder for job output"
+        )
     local = tempfile.mkdtemp(prefix="sparkprofile-checkpoints-")
     spark.conf.set(CHECKPOINT_DIR_KEY, local)
     spark.sparkContext.setCheckpointDir(local)
