@@ -69,13 +69,13 @@ def configured_checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for job output; fails loudly when the cluster names none."""
-    value = configured_checkpoint_dir(spark)
-    if not value:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; jobs that write need a shared folder"
-        )
-    return value.rstrip("/")
+    """The shared folder for job output.
+
+    Read from the session; only a local-mode session without one gets a
+    private folder (see :func:`ensure_checkpoint_dir`), a cluster session
+    without one fails loudly.
+    """
+    return ensure_checkpoint_dir(spark).rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
