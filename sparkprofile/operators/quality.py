@@ -235,3 +235,38 @@ def reference_coverage(refs: DataFrame, targets: DataFrame) -> DataFrame:
         F.count(F.when(has_key, 1)).cast("bigint").alias("distinct_keys"),
         F.count(F.when(orphan, 1)).cast("bigint").alias("orphan_keys"),
     )
+
+
+def value_lengths(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """(table_name, column_name, non_null, min_length, max_length, avg_length, empty_values,
+    padded_values) for string columns, one aggregation over the table.
+
+    Lengths are in characters; a padded value starts or ends with white space.
+    """
+    aggs = []
+    for i, name in enumerate(columns):
+        c = col(name)
+        n = F.length(c)
+        aggs += [
+            F.count(c).alias(f"nn{i}"),
+            F.min(n).alias(f"mn{i}"),
+            F.max(n).alias(f"mx{i}"),
+            F.avg(n).alias(f"av{i}"),
+            F.count(F.when(c == "", 1)).alias(f"e{i}"),
+            F.count(F.when(c.rlike(r"^\s|\s$"), 1)).alias(f"p{i}"),
+        ]
+    wide = df.agg(*aggs)
+    rows = [
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(name).alias("column_name"),
+            F.col(f"nn{i}").cast("bigint").alias("non_null"),
+            F.col(f"mn{i}").cast("int").alias("min_length"),
+            F.col(f"mx{i}").cast("int").alias("max_length"),
+            F.col(f"av{i}").alias("avg_length"),
+            F.col(f"e{i}").cast("bigint").alias("empty_values"),
+            F.col(f"p{i}").cast("bigint").alias("padded_values"),
+        )
+        for i, name in enumerate(columns)
+    ]
+    return wide.select(F.inline(F.array(*rows)))

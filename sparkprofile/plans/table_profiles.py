@@ -648,3 +648,36 @@ KEY_COVERAGE_SQL = "\nUNION ALL ".join(
     f"FROM {t}"
     for t, c in COMPANY_REFERENCES
 )
+
+
+def value_length_profile(
+    spark: SparkSession, root: str, tables: Sequence[str] = CONCEPT_TABLES
+) -> DataFrame:
+    """Character lengths of every string column: extremes, mean, empty and padded values."""
+    ds = Dataset(spark, root)
+    parts = []
+    for t in tables:
+        df = ds.table(t)
+        cols = string_columns(df)
+        if cols:
+            parts.append(quality.value_lengths(df, t, cols))
+    return _union(parts)
+
+
+def _value_lengths_sql(tables: Sequence[str]) -> str:
+    parts = []
+    for t in tables:
+        for f in TABLE_SCHEMAS[t].fields:
+            if isinstance(f.dataType, T.StringType):
+                c = _q(f.name)
+                parts.append(
+                    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, count({c}) AS non_null, "
+                    f"CAST(min(length({c})) AS INTEGER) AS min_length, "
+                    f"CAST(max(length({c})) AS INTEGER) AS max_length, avg(length({c})) AS avg_length, "
+                    f"count(*) FILTER (WHERE {c} = '') AS empty_values, "
+                    f"count(*) FILTER (WHERE regexp_matches({c}, '^\\s|\\s$')) AS padded_values FROM {t}"
+                )
+    return "\nUNION ALL ".join(parts)
+
+
+VALUE_LENGTHS_SQL = _value_lengths_sql(CONCEPT_TABLES)
