@@ -81,10 +81,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     current = cut_lineage(_canonical(edges))
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(current)))
-        # Converged when the edge set no longer changes.
+        # Converged when the edge set no longer changes: one full outer join
+        # finds any edge present on one side only.
         changed = (
-            nxt.join(current, ["u", "v"], "left_anti").limit(1).count()
-            + current.join(nxt, ["u", "v"], "left_anti").limit(1).count()
+            nxt.withColumn("_new", F.lit(True))
+            .join(current.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
+            .where(F.col("_new").isNull() | F.col("_old").isNull())
+            .limit(1)
+            .count()
         )
         current = nxt
         if changed == 0:

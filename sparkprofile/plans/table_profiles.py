@@ -304,7 +304,13 @@ def histogram_every_string_column(
                 )
             )
     path = f"{out.rstrip('/') if out else fresh_dir(spark, 'string_histograms')}/histograms"
-    _union(parts).write.mode("overwrite").partitionBy("table_name").parquet(path)
+    (
+        _union(parts)
+        .hint("rebalance", "table_name", "column_name")
+        .write.mode("overwrite")
+        .partitionBy("table_name")
+        .parquet(path)
+    )
     return spark.read.parquet(path).select("table_name", "column_name", "value", "count")
 
 
