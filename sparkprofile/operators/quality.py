@@ -27,46 +27,73 @@ def _is_atomic(dtype: T.DataType) -> bool:
     return not isinstance(dtype, (T.ArrayType, T.MapType, T.StructType))
 
 
+def _distinct_key(f: T.StructField):
+    """Text identifying a value of an atomic column exactly, with one text per value.
+
+    Numbers compare by value (0.0 and -0.0 are one value), timestamps as
+    instants (independent of the session time zone), binaries by their bytes.
+    """
+    c, t = col(f.name), f.dataType
+    if isinstance(t, (T.DoubleType, T.FloatType)):
+        return F.when(c == 0, F.lit("0")).otherwise(c.cast("double").cast("string"))
+    if isinstance(t, T.TimestampType):
+        return F.unix_micros(c).cast("string")
+    if isinstance(t, T.BinaryType):
+        return F.hex(c)
+    return c.cast("string")
+
+
 def column_profile(df: DataFrame, table: str) -> DataFrame:
     """(table_name, column_name, data_type, rows, non_null, distinct_values, min_value, max_value).
 
-    One scan: all counts, distinct counts and numeric extremes are aggregates of
-    the same aggregation (Spark plans the several distinct counts with one
-    expand and a two-level aggregation). Values keep their own type, so
-    strings compare exactly, numbers by value and timestamps as instants.
+    One scan and one shuffle for all columns: every row is unpivoted into one
+    (column, value) element per column, grouped by (column, value) with partial
+    aggregation, and the per-value counts are folded into per-column figures.
+    Values keep their identity exactly (strings by code points, numbers by
+    value, timestamps as instants). Nested columns report non-null counts only.
+    A zero-weight seed per column keeps every column present for an empty table.
     """
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    names = F.array(*[F.lit(f.name) for f in fields])
+    types = F.array(*[F.lit(f.dataType.simpleString()) for f in fields])
+    elements, seeds = [], []
     for i, f in enumerate(fields):
-        c = col(f.name)
-        aggs.append(F.count(c).alias(f"nn{i}"))
         if _is_atomic(f.dataType):
-            aggs.append(F.count_distinct(c).alias(f"d{i}"))
-        if _is_number(f.dataType):
-            aggs.append(F.min(c).cast("double").alias(f"mn{i}"))
-            aggs.append(F.max(c).cast("double").alias(f"mx{i}"))
-    wide = df.agg(*aggs)
-    rows = []
-    for i, f in enumerate(fields):
-        rows.append(
-            F.struct(
-                F.lit(table).alias("table_name"),
-                F.lit(f.name).alias("column_name"),
-                F.lit(f.dataType.simpleString()).alias("data_type"),
-                F.col("_rows").cast("bigint").alias("rows"),
-                F.col(f"nn{i}").cast("bigint").alias("non_null"),
-                (F.col(f"d{i}") if _is_atomic(f.dataType) else F.lit(None))
-                .cast("bigint")
-                .alias("distinct_values"),
-                (F.col(f"mn{i}") if _is_number(f.dataType) else F.lit(None))
-                .cast("double")
-                .alias("min_value"),
-                (F.col(f"mx{i}") if _is_number(f.dataType) else F.lit(None))
-                .cast("double")
-                .alias("max_value"),
-            )
+            key = _distinct_key(f)
+        else:
+            key = F.when(col(f.name).isNotNull(), F.lit(""))
+        num = col(f.name).cast("double") if _is_number(f.dataType) else F.lit(None).cast("double")
+        elements.append(F.struct(F.lit(i).alias("i"), key.alias("k"), num.alias("x"), F.lit(1).alias("w")))
+        seeds.append(
+            F.struct(F.lit(i).alias("i"), F.lit(None).cast("string").alias("k"),
+                     F.lit(None).cast("double").alias("x"), F.lit(0).alias("w"))
         )
-    return wide.select(F.inline(F.array(*rows)))
+    stacked = df.select(F.inline(F.array(*elements))).unionByName(
+        df.sparkSession.range(1).select(F.inline(F.array(*seeds)))
+    )
+    per_value = stacked.groupBy("i", "k").agg(
+        F.sum("w").alias("c"), F.min("x").alias("lo"), F.max("x").alias("hi")
+    )
+    has_value = F.col("k").isNotNull()
+    atomic = F.array(*[F.lit(_is_atomic(f.dataType)) for f in fields])
+    per_column = per_value.groupBy("i").agg(
+        F.sum("c").alias("rows"),
+        F.coalesce(F.sum(F.when(has_value, F.col("c"))), F.lit(0)).alias("non_null"),
+        F.count(F.when(has_value & (F.col("c") > 0), 1)).alias("distinct_values"),
+        F.min("lo").alias("min_value"),
+        F.max("hi").alias("max_value"),
+    )
+    position = F.col("i") + 1
+    return per_column.select(
+        F.lit(table).alias("table_name"),
+        F.element_at(names, position).alias("column_name"),
+        F.element_at(types, position).alias("data_type"),
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("non_null").cast("bigint").alias("non_null"),
+        F.when(F.element_at(atomic, position), F.col("distinct_values")).cast("bigint").alias("distinct_values"),
+        F.col("min_value").cast("double").alias("min_value"),
+        F.col("max_value").cast("double").alias("max_value"),
+    )
 
 
 def column_null_rates(df: DataFrame, table: str) -> DataFrame:
@@ -166,27 +193,24 @@ def duplicate_rows(df: DataFrame, table: str) -> DataFrame:
 def key_uniqueness(df: DataFrame, table: str, key: str | None = None) -> DataFrame:
     """(table_name, key_column, null_keys, distinct_keys, repeated_keys, conflicting_keys).
 
-    The key is the first column unless given. A key conflicts when two of its
-    rows differ in another column: per key, the least and greatest rows (as
-    structs of the other columns; nulls order equal) differ exactly then. So a
-    single grouping by key, with partial aggregation, answers everything.
+    The key is the first column unless given. Rows are first reduced to distinct
+    rows with their copy counts (a hash aggregation over all columns, partial in
+    every task), then to keys with their number of distinct versions and rows; a
+    key conflicts when it has two or more distinct versions. Both steps are
+    hash aggregations, so a key or row repeated a third of the table is combined
+    inside each task before any shuffle.
     """
     key = key or df.columns[0]
-    others = [c for c in df.columns if c != key]
-    row = F.struct(*[col(c) for c in others]) if others else F.lit(0)
-    per_key = df.groupBy(col(key).alias("_k")).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.min(row).alias("_lo"),
-        F.max(row).alias("_hi"),
+    copies = df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = copies.groupBy(col(key).alias("_k")).agg(
+        F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_rows")
     )
     not_null = F.col("_k").isNotNull()
     return per_key.agg(
         F.coalesce(F.sum(F.when(~not_null, F.col("_rows"))), F.lit(0)).cast("bigint").alias("null_keys"),
         F.count(F.when(not_null, 1)).cast("bigint").alias("distinct_keys"),
         F.count(F.when(not_null & (F.col("_rows") > 1), 1)).cast("bigint").alias("repeated_keys"),
-        F.count(F.when(not_null & ~F.col("_lo").eqNullSafe(F.col("_hi")), 1))
-        .cast("bigint")
-        .alias("conflicting_keys"),
+        F.count(F.when(not_null & (F.col("_versions") > 1), 1)).cast("bigint").alias("conflicting_keys"),
     ).select(F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), "*")
 
 

@@ -99,3 +99,16 @@ def test_amendments_report_first_and_last_amount(spark):
     out = {r.id: (r.versions, r.first_amount, r.last_amount) for r in
            versions.amendments(rows, "id", "updated_at", "amount").collect()}
     assert out == {1: (2, 10.0, None), 3: (2, 7.0, 8.0)}
+
+
+def test_column_profile_of_empty_table(spark):
+    empty = spark.createDataFrame([], SCHEMA)
+    out = {r.column_name: (r.rows, r.non_null, r.distinct_values, r.min_value) for r in
+           quality.column_profile(empty, "t").collect()}
+    assert out == {"k": (0, 0, 0, None), "s": (0, 0, 0, None), "arr": (0, 0, None, None)}
+
+
+def test_column_profile_treats_signed_zero_as_one_value(spark):
+    d = spark.createDataFrame([(0.0,), (-0.0,), (1.5,), (None,)], "v double")
+    (r,) = quality.column_profile(d, "t").collect()
+    assert (r.rows, r.non_null, r.distinct_values, r.max_value) == (4, 3, 2, 1.5)
