@@ -206,3 +206,32 @@ def least_squares(df: DataFrame, y: str, x1: str, x2: str) -> DataFrame:
         F.try_divide(b1 * F.col("s1y") + b2 * F.col("s2y"), F.col("syy")).alias("r2"),
     )
     return fitted
+
+
+def equal_width_histogram(values: DataFrame, bins: int) -> DataFrame:
+    """(bin, lower, upper, count) of the ``v`` column over ``bins`` equal-width bins.
+
+    Bins span [min, max] of the non-null values; the maximum falls in the last
+    bin, and when all values are equal they all fall in bin 0. Only occupied
+    bins are returned. The two bounds are one global aggregation whose two
+    numbers come back to the driver; the counts are one keyed aggregation.
+    """
+    v = F.col("v")
+    base = values.where(v.isNotNull())
+    bounds = base.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
+    lo, hi = bounds["lo"], bounds["hi"]
+    if lo is None:
+        return values.sparkSession.createDataFrame(
+            [], "bin int, lower double, upper double, count bigint"
+        )
+    width = (hi - lo) / bins
+    if hi == lo:
+        b = F.lit(0)
+    else:
+        b = F.least(F.floor((v - F.lit(lo)) / F.lit(hi - lo) * F.lit(bins)).cast("int"), F.lit(bins - 1))
+    return base.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count")).select(
+        "bin",
+        (F.lit(lo) + F.col("bin") * F.lit(width)).alias("lower"),
+        (F.lit(lo) + (F.col("bin") + 1) * F.lit(width)).alias("upper"),
+        "count",
+    )

@@ -171,3 +171,45 @@ def sigma_clipped_outliers(
              r["removed_n"], r["low"], r["high"])
         )
     return spark.createDataFrame(rows, CLIP_SCHEMA)
+
+
+def numeric_bin_histogram(
+    spark: SparkSession,
+    root: str,
+    properties: Sequence[tuple[str, str]] = (
+        ("funding_round", "amount"),
+        ("acquisition", "acquisition_price"),
+        ("institutional_investment", "amount"),
+        ("annotated_doc", "instrumentationInfo.runningTimeMS"),
+    ),
+    bins: int = 10,
+) -> DataFrame:
+    """Equal-width histogram of each numeric property (occupied bins only)."""
+    ds = Dataset(spark, root)
+    parts = []
+    for table, path in properties:
+        c = _column(ds, table, path)
+        h = estimates.equal_width_histogram(ds.table(table).select(c.cast("double").alias("v")), bins)
+        parts.append(h.select(F.lit(f"{table}_{path.split('.')[-1]}").alias("subtype"), "*"))
+    return _union(parts)
+
+
+def _bin_sql(table: str, expr: str, label: str, bins: int = 10) -> str:
+    return (
+        f"SELECT '{label}' AS subtype, bin, lo + bin * ((hi - lo) / {bins}) AS lower, "
+        f"lo + (bin + 1) * ((hi - lo) / {bins}) AS upper, count(*) AS count FROM ("
+        f"SELECT CASE WHEN hi = lo THEN 0 ELSE least(CAST(floor((x - lo) / (hi - lo) * {bins}) AS INTEGER), {bins - 1}) END AS bin, lo, hi "
+        f"FROM (SELECT CAST({expr} AS DOUBLE) AS x FROM {table} WHERE {expr} IS NOT NULL), "
+        f"(SELECT min(CAST({expr} AS DOUBLE)) AS lo, max(CAST({expr} AS DOUBLE)) AS hi FROM {table})"
+        f") GROUP BY bin, lo, hi"
+    )
+
+
+EQUAL_WIDTH_BINS_SQL = "\nUNION ALL ".join(
+    [
+        _bin_sql("funding_round", "amount", "funding_round_amount"),
+        _bin_sql("acquisition", "acquisition_price", "acquisition_acquisition_price"),
+        _bin_sql("institutional_investment", "amount", "institutional_investment_amount"),
+        _bin_sql("annotated_doc", "instrumentationInfo.runningTimeMS", "annotated_doc_runningTimeMS"),
+    ]
+)
