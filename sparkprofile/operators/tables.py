@@ -146,7 +146,7 @@ def numeric_stats(
 
     One aggregation computes all statistics of all properties in a single pass.
     ``variance`` is the population variance (divide by n). With ``nulls='zero'``
-    a null counts as 0.0, reproducing the original tool's observable behaviour.
+    a null counts as 0.0 (null-as-zero semantics, as in unboxed numeric readers).
     """
     as_types = list(as_types) if as_types is not None else [None] * len(properties)
     aggs = []

@@ -390,7 +390,7 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-# --- Reference SQL (DuckDB dialect) for the default arguments, used as test oracles ---
+# --- The same results stated in SQL (DuckDB dialect), used as test oracles ---
 
 STORED_YEARLY_RUNS_SQL = """
 WITH b AS (

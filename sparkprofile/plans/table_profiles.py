@@ -382,7 +382,7 @@ def amendment_report(spark: SparkSession, root: str) -> DataFrame:
     return versions.amendments(ds.table("funding_round"), "funding_round_id", "updated_at", "amount")
 
 
-# --- Reference SQL (DuckDB dialect) for the default arguments, used as test oracles ---
+# --- The same results stated in SQL (DuckDB dialect), used as test oracles ---
 
 
 def _q(name: str) -> str:
