@@ -594,7 +594,10 @@ FROM y
 """
 
 LATEST_VERSIONS_SQL = """
-SELECT DISTINCT * FROM (
+SELECT DISTINCT funding_round_id, company_id, type, round_date_quarter, amount, currency,
+       announced_on AT TIME ZONE 'UTC' AS announced_on, lead_investor_id, investor_count,
+       updated_at AT TIME ZONE 'UTC' AS updated_at
+FROM (
   SELECT * FROM funding_round
   QUALIFY updated_at = max(updated_at) OVER (PARTITION BY funding_round_id)
 )
@@ -602,7 +605,8 @@ SELECT DISTINCT * FROM (
 
 AMENDMENTS_SQL = """
 SELECT funding_round_id, count(DISTINCT updated_at) AS versions,
-       min(updated_at) AS first_updated_at, max(updated_at) AS last_updated_at,
+       min(updated_at) AT TIME ZONE 'UTC' AS first_updated_at,
+       max(updated_at) AT TIME ZONE 'UTC' AS last_updated_at,
        arg_min_null(amount, updated_at) AS first_amount, arg_max_null(amount, updated_at) AS last_amount
 FROM funding_round GROUP BY funding_round_id
 HAVING count(DISTINCT updated_at) >= 2
