@@ -124,11 +124,15 @@ def pair_histogram(df: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def numeric_value(df: DataFrame, prop: str, as_type: str | None, nulls: str) -> Column:
-    """The property cast to its declared type, then to double; nulls skipped or zeroed."""
+    """The property cast to its declared type, then to double; nulls skipped or zeroed.
+
+    A value that does not convert (for example text in a raw column) becomes
+    null instead of failing the whole profile.
+    """
     c = col(prop)
     if as_type is not None:
-        c = c.cast(declared_numeric_type(as_type))
-    c = c.cast("double")
+        c = c.try_cast(declared_numeric_type(as_type))
+    c = c.try_cast("double")
     if nulls == "zero":
         return F.coalesce(c, F.lit(0.0))
     if nulls != "skip":

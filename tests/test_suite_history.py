@@ -121,3 +121,14 @@ def test_partition_text_is_kept(spark, workdir):
     hist.write_history(m, root)
     (r,) = hist.read_history(spark, root).collect()
     assert r.subtype == "007" and str(r.run_date) == "2024-01-01" and r.run_time == "00-00-00"
+
+
+def test_backfill_twice_leaves_the_same_history(spark, sf0001, workdir):
+    from sparkprofile.plans.console import history_backfill
+
+    first = sorted(tuple(r) for r in history_backfill(spark, sf0001, out=workdir).collect())
+    second = sorted(tuple(r) for r in history_backfill(spark, sf0001, out=workdir).collect())
+    assert first == second and len(first) > 0
+    total = sum(r[-1] for r in first)
+    df = Dataset(spark, sf0001).table("funding_round")
+    assert total == df.where(F.col("announced_on").isNotNull() & F.col("type").isNotNull()).count()

@@ -119,3 +119,10 @@ def test_histogram_sums_to_non_null_count(spark, sf001):
     df = spark.read.parquet(f"{sf001}/funding_round.parquet")
     total = sum(r["count"] for r in histogram(df, "type").collect())
     assert total == df.where(F.col("type").isNotNull()).count()
+
+
+def test_malformed_numbers_count_as_missing(spark):
+    # Made-up raw text values: one number, one not.
+    df = spark.createDataFrame([("12",), ("n/a",), (None,)], "shares string")
+    (r,) = numeric_stats(df, ["shares"], ["Long"]).collect()
+    assert (r.n, r["min"], r["max"]) == (1, 12.0, 12.0)
