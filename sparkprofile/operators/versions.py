@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprofile.functions.columns import col
-from sparkprofile.sources.fs import list_children
+from sparkprofile.sources.fs import is_committed, list_children
 
 
 def latest_versions(df: DataFrame, key: str, order: str) -> DataFrame:
@@ -47,20 +47,26 @@ class CurrentTable:
     """A table kept as numbered version folders ``<path>/version=NNNNNN``.
 
     Each write adds a new version, so an upsert can read the current version
-    while writing the next one; readers always see the newest complete version.
+    while writing the next one; readers always see the newest complete version
+    (one with Spark's success marker), so a write cut short by a lost executor
+    or driver never becomes current.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _versions(self) -> list[int]:
+    def _folders(self) -> list[int]:
         out = []
         for name, is_dir in list_children(self.spark, self.path):
             if is_dir and name.startswith("version="):
                 out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
+    def _versions(self) -> list[int]:
+        """Versions whose write completed; a write interrupted by a failure is ignored."""
+        return [v for v in self._folders() if is_committed(self.spark, f"{self.path}/version={v:06d}")]
+
     def exists(self) -> bool:
         return bool(self._versions())
 
@@ -69,8 +75,8 @@ class CurrentTable:
         return self.spark.read.parquet(f"{self.path}/version={latest:06d}")
 
     def write(self, df: DataFrame) -> None:
-        versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 1
+        folders = self._folders()
+        nxt = (folders[-1] + 1) if folders else 1
         df.write.mode("errorifexists").parquet(f"{self.path}/version={nxt:06d}")
 
 

@@ -298,7 +298,7 @@ def profile_and_compare(
     h = hist.read_history(spark, history_root).where(F.col("metric") != hist.MARKER)
 
     def run(ts):
-        return h.where(F.col("run_ts") == hist.ts_literal(ts)).select(*_IDENTITY, "value_text")
+        return h.where(hist.run_filter(None, None, ts)).select(*_IDENTITY, "value_text")
 
     cmp = hist.compare_runs(run(before_ts), run(after_ts), _IDENTITY, value="value_text")
     return (

@@ -113,15 +113,16 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).option("basePath", root).parquet(root)
 
 
-def run_filter(query: str, subtype: str | None, run_ts: datetime | str) -> Column:
+def run_filter(query: str | None, subtype: str | None, run_ts: datetime | str) -> Column:
     """Predicate selecting one stored run; the partition columns let Spark prune."""
     ts = as_utc(run_ts)
     cond = (
-        (F.col("query") == query)
-        & (F.col("run_date") == F.lit(ts.strftime("%Y-%m-%d")).cast("date"))
+        (F.col("run_date") == F.lit(ts.strftime("%Y-%m-%d")).cast("date"))
         & (F.col("run_time") == ts.strftime("%H-%M-%S"))
         & (F.col("run_ts") == ts_literal(ts))
     )
+    if query is not None:
+        cond = cond & (F.col("query") == query)
     if subtype is not None:
         cond = cond & (F.col("subtype") == subtype)
     return cond

@@ -50,3 +50,8 @@ def total_size(spark: SparkSession, path: str, name_prefix: str | None = None) -
             continue
         size += int(status.getLen())
     return size
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write into ``folder`` completed (its _SUCCESS marker exists)."""
+    return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")

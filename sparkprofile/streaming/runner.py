@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkprofile.sources.fs import list_children
+from sparkprofile.sources.fs import is_committed, list_children
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -68,7 +68,12 @@ def upsert_sink(out: str) -> Callable[[DataFrame, int], None]:
 
 
 def _epochs(spark: SparkSession, out: str) -> list[str]:
-    return [name for name, is_dir in list_children(spark, out) if is_dir and name.startswith("epoch=")]
+    """Published epoch folders whose write completed."""
+    return [
+        name
+        for name, is_dir in list_children(spark, out)
+        if is_dir and name.startswith("epoch=") and is_committed(spark, f"{out.rstrip('/')}/{name}")
+    ]
 
 
 def read_snapshot(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
@@ -84,7 +89,9 @@ def read_upserts(spark: SparkSession, out: str, schema: T.StructType, keys: Sequ
     if not _epochs(spark, out):
         return spark.createDataFrame([], schema)
     full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
-    rows = spark.read.schema(full).parquet(out)
+    root = out.rstrip("/")
+    paths = [f"{root}/{name}" for name in _epochs(spark, out)]
+    rows = spark.read.schema(full).option("basePath", root).parquet(*paths)
     latest = rows.groupBy(*keys).agg(F.max("epoch").alias("epoch"))
     return rows.join(latest, [*keys, "epoch"], "left_semi").select(*schema.fieldNames())
 

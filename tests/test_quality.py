@@ -112,3 +112,17 @@ def test_column_profile_treats_signed_zero_as_one_value(spark):
     d = spark.createDataFrame([(0.0,), (-0.0,), (1.5,), (None,)], "v double")
     (r,) = quality.column_profile(d, "t").collect()
     assert (r.rows, r.non_null, r.distinct_values, r.max_value) == (4, 3, 2, 1.5)
+
+
+def test_interrupted_version_is_never_current(spark, workdir):
+    import os
+
+    rows = spark.createDataFrame(V, VERSION_SCHEMA)
+    table = versions.CurrentTable(spark, f"{workdir}/cur")
+    versions.upsert_latest(table, rows, "id", "updated_at")
+    # A version folder without a success marker, as a failed write would leave it.
+    os.makedirs(f"{workdir}/cur/version=000002")
+    assert table.read().count() == 3
+    versions.upsert_latest(table, rows, "id", "updated_at")
+    assert sorted(os.listdir(f"{workdir}/cur")) == ["version=000001", "version=000002", "version=000003"]
+    assert table.read().count() == 3
