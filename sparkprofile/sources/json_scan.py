@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sparkprofile.sources.fs import is_directory
+
 CORRUPT_COLUMN = "corrupt_record"
 
 
@@ -24,10 +26,12 @@ def read_json_lines(
 
     With a schema and a corrupt column, each malformed line becomes a row whose
     data columns are null and whose corrupt column holds the raw line.
-    Only ``part*`` files are read when ``path`` is a part-file folder, so markers,
-    log folders and stray files are ignored.
+    When ``path`` is a folder only its ``part*`` files are read, so markers, log
+    folders and stray files are ignored; a single file is read as it is.
     """
-    reader = spark.read.option("mode", "PERMISSIVE").option("pathGlobFilter", "part*")
+    reader = spark.read.option("mode", "PERMISSIVE")
+    if is_directory(spark, path):
+        reader = reader.option("pathGlobFilter", "part*")
     if schema is not None:
         if corrupt_column and corrupt_column not in schema.fieldNames():
             schema = T.StructType(
@@ -55,9 +59,7 @@ def read_documents(
 
 def infer_json_schema(spark: SparkSession, path: str) -> T.StructType:
     """Infer a schema from all lines of a JSON Lines folder (distributed inference)."""
-    return (
-        spark.read.option("pathGlobFilter", "part*")
-        .option("samplingRatio", "1.0")
-        .json(path)
-        .schema
-    )
+    reader = spark.read.option("samplingRatio", "1.0")
+    if is_directory(spark, path):
+        reader = reader.option("pathGlobFilter", "part*")
+    return reader.json(path).schema

@@ -86,3 +86,11 @@ def test_schema_report_and_drift(spark):
                          + [T.StructField("extra", T.StringType())])
     drift = {r.path: r.status for r in compare_schemas(spark, before, after).collect()}
     assert drift["source_file"] == "removed" and drift["extra"] == "added" and drift["doc_id"] == "same"
+
+
+def test_single_json_file_is_read_as_it_is(spark, workdir):
+    path = os.path.join(workdir, "rounds.json")
+    with open(path, "w") as fh:
+        fh.write('{"sentiment_id": 7}\n')
+    df = read_json_lines(spark, path, TABLE_SCHEMAS["market_sentiment"])
+    assert [r.sentiment_id for r in df.collect()] == [7]
