@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from sparkprofile.schemas import declared_schema
 from sparkprofile.sources.fs import path_exists
+from sparkprofile.sources.json_scan import read_json_lines
 
 
 class UnknownTableError(ValueError):
@@ -65,14 +66,16 @@ class Dataset:
             return self._cache[name]
         if not self.exists(name):
             raise UnknownTableError(f"table {name!r} not found under {self.root}")
-        reader = self.spark.read
         schema = self.schema_of(name)
-        if schema is not None:
-            reader = reader.schema(schema)
         if self.fmt == "parquet":
+            reader = self.spark.read
+            if schema is not None:
+                reader = reader.schema(schema)
             df = reader.parquet(self.path(name))
         else:
-            df = reader.json(self.path(name))
+            # Part-file folders or single files; a malformed line still counts
+            # as a (null) row.
+            df = read_json_lines(self.spark, self.path(name), schema, corrupt_column=None)
         self._cache[name] = df
         return df
 
