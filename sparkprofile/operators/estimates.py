@@ -13,6 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkprofile.functions.frames import empty_frame
+
 # Relative standard deviation for HyperLogLog++ distinct counts: 1% standard
 # error keeps estimates well inside a 5% bound.
 DEFAULT_RSD = 0.01
@@ -221,9 +223,7 @@ def equal_width_histogram(values: DataFrame, bins: int) -> DataFrame:
     bounds = base.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
     if lo is None:
-        return values.sparkSession.createDataFrame(
-            [], "bin int, lower double, upper double, count bigint"
-        )
+        return empty_frame(values.sparkSession, "bin int, lower double, upper double, count bigint")
     width = (hi - lo) / bins
     if hi == lo:
         b = F.lit(0)

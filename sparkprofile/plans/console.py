@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkprofile.functions.columns import col
+from sparkprofile.functions.frames import empty_frame
 from sparkprofile.functions.time import utc_month_text, utc_wallclock, utc_year
 from sparkprofile.plans import history as hist
 from sparkprofile.plans.suite import (
@@ -126,7 +127,7 @@ def query_output(
 ) -> DataFrame:
     """(value, count) stored for one run; an unknown run gives no rows."""
     if run_ts is None:
-        return spark.createDataFrame([], "value string, count bigint")
+        return empty_frame(spark, "value string, count bigint")
     return (
         hist.read_run(spark, history_root, query, subtype, run_ts)
         .select(F.col("key_1").alias("value"), F.col("value_text").cast("bigint").alias("count"))
@@ -180,7 +181,7 @@ def compare_stored_runs(
     """(value, old_count, new_count, delta, status) between two stored histogram runs."""
     def run(ts):
         if ts is None:
-            return spark.createDataFrame([], "key_1 string, n bigint")
+            return empty_frame(spark, "key_1 string, n bigint")
         return hist.read_run(spark, history_root, query, subtype, ts).select(
             "key_1", F.col("value_text").cast("bigint").alias("n")
         )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkprofile.functions.columns import col
+from sparkprofile.functions.frames import small_frame
 from sparkprofile.operators import estimates
 from sparkprofile.sources.catalog import Dataset
 
@@ -170,7 +171,7 @@ def sigma_clipped_outliers(
             (table, prop, r["passes"], r["kept_n"], r["kept_mean"], r["kept_std"],
              r["removed_n"], r["low"], r["high"])
         )
-    return spark.createDataFrame(rows, CLIP_SCHEMA)
+    return small_frame(spark, rows, CLIP_SCHEMA)
 
 
 def numeric_bin_histogram(

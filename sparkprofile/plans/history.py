@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkprofile.functions.frames import empty_frame
 from sparkprofile.functions.time import utc_date_text, utc_time_text
 from sparkprofile.sources.fs import path_exists
 
@@ -109,7 +110,7 @@ def write_history(metrics: DataFrame, root: str) -> None:
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """The whole history with its explicit schema (empty if nothing was stored)."""
     if not path_exists(spark, root):
-        return spark.createDataFrame([], HISTORY_SCHEMA)
+        return empty_frame(spark, HISTORY_SCHEMA)
     return spark.read.schema(HISTORY_SCHEMA).option("basePath", root).parquet(root)
 
 

@@ -7,6 +7,8 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sparkprofile.functions.frames import small_frame
+
 SCHEMA_REPORT_SCHEMA = T.StructType(
     [
         T.StructField("collection", T.StringType(), False),
@@ -54,7 +56,7 @@ def schema_report(spark: SparkSession, schemas: Sequence[tuple[str, T.StructType
         for name, schema in schemas
         for path, dtype, nullable, depth in schema_fields(schema)
     ]
-    return spark.createDataFrame(rows, SCHEMA_REPORT_SCHEMA).orderBy("collection", "path")
+    return small_frame(spark, sorted(rows), SCHEMA_REPORT_SCHEMA)
 
 
 def schema_tree(schema: T.StructType) -> str:
@@ -92,4 +94,4 @@ def compare_schemas(spark: SparkSession, before: T.StructType, after: T.StructTy
         else:
             status = "same"
         rows.append((path, tb, ta, status))
-    return spark.createDataFrame(rows, SCHEMA_DRIFT_SCHEMA)
+    return small_frame(spark, rows, SCHEMA_DRIFT_SCHEMA)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkprofile.functions.columns import col, entity_length
+from sparkprofile.functions.frames import empty_frame
 from sparkprofile.functions.time import utc_day
 from sparkprofile.operators.documents import info_field
 from sparkprofile.schemas import ENTITY_TYPES, TABLE_SCHEMAS
@@ -177,7 +178,7 @@ def stream_compaction(spark: SparkSession, folder: str, dst: str, work: str) ->
     checkpoint, _ = _paths(work)
     run_available(lines, checkpoint, write, output_mode="append")
     if not path_exists(spark, dst):
-        return spark.createDataFrame([], "line string")
+        return empty_frame(spark, "line string")
     return spark.read.option("lineSep", "\n").text(dst).select(F.col("value").alias("line"))
 
 

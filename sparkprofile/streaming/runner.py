@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkprofile.functions.frames import empty_frame
 from sparkprofile.sources.fs import is_committed, list_children
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -80,14 +81,14 @@ def read_snapshot(spark: SparkSession, out: str, schema: T.StructType) -> DataFr
     """The newest published snapshot (empty with ``schema`` before the first epoch)."""
     epochs = _epochs(spark, out)
     if not epochs:
-        return spark.createDataFrame([], schema)
+        return empty_frame(spark, schema)
     return spark.read.schema(schema).parquet(f"{out.rstrip('/')}/{max(epochs)}")
 
 
 def read_upserts(spark: SparkSession, out: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """The newest row per key over all published epochs."""
     if not _epochs(spark, out):
-        return spark.createDataFrame([], schema)
+        return empty_frame(spark, schema)
     full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
     root = out.rstrip("/")
     paths = [f"{root}/{name}" for name in _epochs(spark, out)]

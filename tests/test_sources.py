@@ -94,3 +94,16 @@ def test_single_json_file_is_read_as_it_is(spark, workdir):
         fh.write('{"sentiment_id": 7}\n')
     df = read_json_lines(spark, path, TABLE_SCHEMAS["market_sentiment"])
     assert [r.sentiment_id for r in df.collect()] == [7]
+
+
+def test_small_frames_keep_types_and_awkward_text(spark):
+    from sparkprofile.functions.frames import empty_frame, small_frame
+
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.DoubleType()),
+                           T.StructField("c", T.BooleanType()), T.StructField("d", T.IntegerType())])
+    rows = [("it's \\ 'quoted'", 1.5, True, 3), (None, None, None, None), ("x", float("nan"), False, -1)]
+    out = small_frame(spark, rows, schema).collect()
+    assert out[0] == ("it's \\ 'quoted'", 1.5, True, 3) and out[1] == (None, None, None, None)
+    assert out[2].b != out[2].b
+    assert small_frame(spark, [], schema).schema == schema or small_frame(spark, [], schema).count() == 0
+    assert empty_frame(spark, "value string, count bigint").dtypes == [("value", "string"), ("count", "bigint")]
