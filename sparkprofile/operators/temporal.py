@@ -1,5 +1,6 @@
-"""Profiles over calendar time: histograms per quarter, monthly volumes, filing
-lateness and year-over-year statistics. All calendar buckets are UTC."""
+"""Profiles over calendar time and scale: histograms per quarter, monthly volumes and
+null rates, filing lateness, year-over-year statistics and powers-of-ten bins.
+All calendar buckets are UTC."""
 
 from __future__ import annotations
 
@@ -91,3 +92,57 @@ def yearly_stats_drift(df: DataFrame, value: str, time_col: str) -> DataFrame:
         "max",
         (F.col("mean") - F.lag("mean").over(w)).alias("mean_change"),
     )
+
+
+def monthly_null_rates(df: DataFrame, time_col: str, columns) -> DataFrame:
+    """(month, column_name, rows, null_count, null_fraction, change) per UTC month.
+
+    One grouped aggregation by month counts the nulls of every column; the
+    change from the previous listed month runs over the per-month rows of
+    each column (one row per month).
+    """
+    per_month = df.groupBy(utc_month_text(col(time_col)).alias("month")).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count(F.when(col(c).isNull(), 1)).alias(f"_n{i}") for i, c in enumerate(columns)],
+    )
+    long = per_month.select(
+        "month",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        F.col("_rows").cast("bigint").alias("rows"),
+                        F.col(f"_n{i}").cast("bigint").alias("null_count"),
+                    )
+                    for i, c in enumerate(columns)
+                ]
+            )
+        ),
+    ).withColumn("null_fraction", F.col("null_count") / F.col("rows"))
+    w = Window.partitionBy("column_name").orderBy(F.asc_nulls_first("month"))
+    return long.withColumn("change", F.col("null_fraction") - F.lag("null_fraction").over(w))
+
+
+def power_of_ten_bins(values: DataFrame) -> DataFrame:
+    """(bin, lower, values, total) of the ``v`` column over powers-of-ten bins.
+
+    A positive value v >= 1 falls in [10^d, 10^(d+1)) where d + 1 is the number
+    of digits of its integer part; values in (0, 1) form bin '(0,1)', zero
+    'zero' and negatives 'negative'. Digit counting keeps the bin edges exact.
+    """
+    v = F.col("v")
+    # Integer digits of v; beyond decimal(38) (no realistic amount) the bin is open-ended.
+    digits = F.length(F.floor(v).try_cast("decimal(38,0)").cast("string"))
+    lower = F.when(v >= 1, F.pow(F.lit(10.0), digits - 1))
+    label = (
+        F.when(v < 0, F.lit("negative"))
+        .when(v == 0, F.lit("zero"))
+        .when(v < 1, F.lit("(0,1)"))
+        .otherwise(F.coalesce(F.concat(F.lit("1e"), (digits - 1).cast("string")), F.lit("1e38+")))
+    )
+    return (
+        values.where(v.isNotNull())
+        .groupBy(label.alias("bin"), lower.alias("lower"))
+        .agg(F.count(F.lit(1)).alias("values"), F.sum(v).alias("total"))
+    )

@@ -214,3 +214,48 @@ EQUAL_WIDTH_BINS_SQL = "\nUNION ALL ".join(
         _bin_sql("annotated_doc", "instrumentationInfo.runningTimeMS", "annotated_doc_runningTimeMS"),
     ]
 )
+
+
+def log_bin_histogram(
+    spark: SparkSession,
+    root: str,
+    properties: Sequence[tuple[str, str]] = (
+        ("funding_round", "amount"),
+        ("acquisition", "acquisition_price"),
+        ("institutional_investment", "amount"),
+        ("insider_transaction", "shares"),
+        ("insider_transaction", "price_per_share"),
+    ),
+) -> DataFrame:
+    """Counts and sums of skewed amounts over powers-of-ten bins (with zero and negative bins)."""
+    from sparkprofile.operators.temporal import power_of_ten_bins
+
+    ds = Dataset(spark, root)
+    parts = []
+    for table, path in properties:
+        c = _column(ds, table, path)
+        bins = power_of_ten_bins(ds.table(table).select(c.cast("double").alias("v")))
+        parts.append(bins.select(F.lit(f"{table}_{path}").alias("subtype"), "*"))
+    return _union(parts)
+
+
+def _log_bins_sql(table: str, column: str) -> str:
+    return (
+        f"SELECT '{table}_{column}' AS subtype, bin, lower, count(*) AS values, sum(x) AS total FROM ("
+        f"SELECT x, CASE WHEN x < 0 THEN 'negative' WHEN x = 0 THEN 'zero' WHEN x < 1 THEN '(0,1)' "
+        f"ELSE '1e' || CAST(length(CAST(CAST(floor(x) AS DECIMAL(38,0)) AS VARCHAR)) - 1 AS VARCHAR) END AS bin, "
+        f"CASE WHEN x >= 1 THEN pow(10.0, length(CAST(CAST(floor(x) AS DECIMAL(38,0)) AS VARCHAR)) - 1) END AS lower "
+        f"FROM (SELECT CAST({column} AS DOUBLE) AS x FROM {table} WHERE {column} IS NOT NULL)) GROUP BY bin, lower"
+    )
+
+
+LOG_BINS_SQL = "\nUNION ALL ".join(
+    _log_bins_sql(t, c)
+    for t, c in (
+        ("funding_round", "amount"),
+        ("acquisition", "acquisition_price"),
+        ("institutional_investment", "amount"),
+        ("insider_transaction", "shares"),
+        ("insider_transaction", "price_per_share"),
+    )
+)

@@ -691,3 +691,40 @@ def _value_lengths_sql(tables: Sequence[str]) -> str:
 
 
 VALUE_LENGTHS_SQL = _value_lengths_sql(CONCEPT_TABLES)
+
+
+def monthly_null_rate_drift(
+    spark: SparkSession, root: str, event_time: dict[str, str] | None = None
+) -> DataFrame:
+    """Null fraction of every column per UTC month of the table's event time, with the
+    change from the previous month, to catch a loading regression in one column."""
+    ds = Dataset(spark, root)
+    parts = []
+    for table, time_col in (event_time or EVENT_TIME).items():
+        ds.check(table, time_col)
+        df = ds.table(table)
+        parts.append(
+            temporal.monthly_null_rates(df, time_col, df.columns).select(F.lit(table).alias("table_name"), "*")
+        )
+    return _union(parts)
+
+
+def _null_rate_drift_sql(event_time: dict[str, str]) -> str:
+    parts = []
+    for t, tc in event_time.items():
+        for f in TABLE_SCHEMAS[t].fields:
+            c = _q(f.name)
+            parts.append(
+                f"SELECT '{t}' AS table_name, strftime({_q(tc)} AT TIME ZONE 'UTC', '%Y-%m') AS month, "
+                f"'{f.name}' AS column_name, count(*) AS rows, count(*) - count({c}) AS null_count "
+                f"FROM {t} GROUP BY 2"
+            )
+    body = "\nUNION ALL ".join(parts)
+    return (
+        f"WITH m AS ({body}) SELECT table_name, month, column_name, rows, null_count, "
+        f"null_count / rows AS null_fraction, null_count / rows - lag(null_count / rows) OVER "
+        f"(PARTITION BY table_name, column_name ORDER BY month ASC NULLS FIRST) AS change FROM m"
+    )
+
+
+NULL_RATE_DRIFT_SQL = _null_rate_drift_sql(EVENT_TIME)
