@@ -126,3 +126,25 @@ def test_interrupted_version_is_never_current(spark, workdir):
     versions.upsert_latest(table, rows, "id", "updated_at")
     assert sorted(os.listdir(f"{workdir}/cur")) == ["version=000001", "version=000002", "version=000003"]
     assert table.read().count() == 3
+
+
+def test_power_of_ten_bins_have_exact_edges(spark):
+    from sparkprofile.operators.temporal import power_of_ten_bins
+
+    vals = [0.5, 1.0, 9.999, 10.0, 999.0, 1000.0, 0.0, -3.0, None]
+    d = spark.createDataFrame([(v,) for v in vals], "v double")
+    out = {r.bin: (r.lower, r["values"]) for r in power_of_ten_bins(d).collect()}
+    assert out == {"(0,1)": (None, 1), "1e0": (1.0, 2), "1e1": (10.0, 1), "1e2": (100.0, 1),
+                   "1e3": (1000.0, 1), "zero": (None, 1), "negative": (None, 1)}
+
+
+def test_monthly_null_rates_and_change(spark):
+    from sparkprofile.operators.temporal import monthly_null_rates
+
+    d = spark.createDataFrame(
+        [(datetime(2015, 1, 3), "a"), (datetime(2015, 1, 9), None), (datetime(2015, 2, 1), None), (None, "b")],
+        "t timestamp, s string",
+    )
+    out = {(r.month, r.column_name): (r.rows, r.null_count, r.change) for r in monthly_null_rates(d, "t", ["s"]).collect()}
+    assert out[("2015-01", "s")][:2] == (2, 1) and out[("2015-02", "s")] == (1, 1, 0.5)
+    assert out[(None, "s")][:2] == (1, 0)
