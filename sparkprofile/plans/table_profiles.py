@@ -696,8 +696,10 @@ VALUE_LENGTHS_SQL = _value_lengths_sql(CONCEPT_TABLES)
 def monthly_null_rate_drift(
     spark: SparkSession, root: str, event_time: dict[str, str] | None = None
 ) -> DataFrame:
-    """Null fraction of every column per UTC month of the table's event time, with the
-    change from the previous month, to catch a loading regression in one column."""
+    """Null fraction of every column per UTC month of event time, and its monthly change.
+
+    A sudden change in one column's null fraction points at a loading regression.
+    """
     ds = Dataset(spark, root)
     parts = []
     for table, time_col in (event_time or EVENT_TIME).items():
