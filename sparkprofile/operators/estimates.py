@@ -110,60 +110,83 @@ def sigma_clip_many(values: DataFrame, k: float = 3.0, max_passes: int = 1000) -
     Each pass computes the mean m and population standard deviation s of the
     values still kept and removes those with |v - m| > k s (values exactly on a
     bound stay); passes repeat until one removes nothing. The values kept after
-    several passes are those inside the intersection of all bounds so far, so a
-    pass is one grouped aggregation over the persisted values, each label
-    filtered by its own interval; only three numbers per label and pass reach
-    the driver. Labels that have converged drop out of later passes.
+    several passes are those inside the intersection of all bounds so far.
+
+    The values are first reduced to a persisted histogram of distinct values
+    per label (one shuffle, partial aggregation), so every pass scans distinct
+    values with their counts rather than rows: amounts rounded to whole units
+    have far fewer distinct values than rows. Moments are weighted sums taken
+    about a shift close to the mean (the previous pass's mean), which keeps the
+    variance numerically stable. Only three numbers per label and pass reach
+    the driver; labels that have converged drop out of later passes.
 
     Returns {label: dict(passes, kept_n, kept_mean, kept_std, removed_n, low, high)}
     where low and high are the bounds of the last pass.
     """
-    v = F.col("v")
-    base = values.where(v.isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    v, c = F.col("v"), F.col("c")
+    hist = (
+        values.where(v.isNotNull())
+        .groupBy("label", "v")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
-        def stats(intervals: dict):
+        def moments(intervals: dict, shifts: dict):
+            """Per label: n, mean and population std of the values inside its interval."""
             if not intervals:
                 return {}
-            cond = None
+            cond, shift = None, F.lit(0.0)
             for label, (lo, hi) in intervals.items():
-                c = F.col("label") == F.lit(label)
+                is_label = F.col("label") == F.lit(label)
+                term = is_label
                 if lo is not None:
-                    c = c & (v >= F.lit(lo)) & (v <= F.lit(hi))
-                cond = c if cond is None else cond | c
+                    term = term & (v >= F.lit(lo)) & (v <= F.lit(hi))
+                cond = term if cond is None else cond | term
+                shift = F.when(is_label, F.lit(float(shifts.get(label, 0.0)))).otherwise(shift)
+            d = v - shift
             rows = (
-                base.where(cond)
+                hist.where(cond)
                 .groupBy("label")
-                .agg(F.count(v).alias("n"), F.avg(v).alias("m"), F.stddev_pop(v).alias("s"))
+                .agg(
+                    F.sum(c).alias("n"),
+                    F.sum(c * d).alias("s1"),
+                    F.sum(c * d * d).alias("s2"),
+                )
                 .collect()
             )
-            got = {r["label"]: (r["n"], r["m"], r["s"]) for r in rows}
-            return {label: got.get(label, (0, None, None)) for label in intervals}
+            out = {}
+            for r in rows:
+                n = int(r["n"])
+                base = float(shifts.get(r["label"], 0.0))
+                mean_d = r["s1"] / n
+                var = max(r["s2"] / n - mean_d * mean_d, 0.0)
+                out[r["label"]] = (n, base + mean_d, var ** 0.5)
+            return {label: out.get(label, (0, None, None)) for label in intervals}
 
-        labels = [r["label"] for r in base.select("label").distinct().collect()]
-        state = {label: dict(lo=None, hi=None, passes=0) for label in labels}
-        current = stats({label: (None, None) for label in labels})
+        labels = [r["label"] for r in hist.select("label").distinct().collect()]
+        everything = {label: (None, None) for label in labels}
+        # A first pass finds the means, a second takes moments about them.
+        rough = moments(everything, {})
+        current = moments(everything, {label: rough[label][1] or 0.0 for label in labels})
         totals = {label: current[label][0] for label in labels}
+        state = {label: dict(lo=None, hi=None, passes=0, low=None, high=None) for label in labels}
         results = {}
         active = {label for label in labels if current[label][0] > 0}
-        for label in labels:
-            if label not in active:
-                results[label] = dict(passes=0, kept_n=0, kept_mean=None, kept_std=None,
-                                      removed_n=0, low=None, high=None)
         while active:
             proposal = {}
             for label in active:
-                n, m, s = current[label]
-                low, high = m - k * s, m + k * s
+                n, m, sd = current[label]
+                low, high = m - k * sd, m + k * sd
                 st = state[label]
                 st["low"], st["high"] = low, high
                 proposal[label] = (low if st["lo"] is None else max(st["lo"], low),
                                    high if st["hi"] is None else min(st["hi"], high))
-            following = stats(proposal)
+            following = moments(proposal, {label: current[label][1] for label in active})
             for label in list(active):
                 st = state[label]
-                n, m, s = current[label]
+                n, m, sd = current[label]
                 if following[label][0] == n or st["passes"] >= max_passes:
-                    results[label] = dict(passes=st["passes"], kept_n=n, kept_mean=m, kept_std=s,
+                    results[label] = dict(passes=st["passes"], kept_n=n, kept_mean=m, kept_std=sd,
                                           removed_n=totals[label] - n, low=st["low"], high=st["high"])
                     active.discard(label)
                 else:
@@ -172,7 +195,7 @@ def sigma_clip_many(values: DataFrame, k: float = 3.0, max_passes: int = 1000) -
                     current[label] = following[label]
         return results
     finally:
-        base.unpersist()
+        hist.unpersist()
 
 
 def sigma_clip(values: DataFrame, k: float = 3.0, max_passes: int = 1000) -> dict:
