@@ -37,21 +37,6 @@ def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return sorted(out)
 
 
-def total_size(spark: SparkSession, path: str, name_prefix: str | None = None) -> int:
-    """Total bytes of the files directly inside a folder (optionally with a name prefix)."""
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return 0
-    size = 0
-    for status in fs.listStatus(hpath):
-        if status.isDirectory():
-            continue
-        if name_prefix and not status.getPath().getName().startswith(name_prefix):
-            continue
-        size += int(status.getLen())
-    return size
-
-
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` completed (its _SUCCESS marker exists)."""
     return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")

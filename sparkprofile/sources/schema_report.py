@@ -59,11 +59,6 @@ def schema_report(spark: SparkSession, schemas: Sequence[tuple[str, T.StructType
     return small_frame(spark, sorted(rows), SCHEMA_REPORT_SCHEMA)
 
 
-def schema_tree(schema: T.StructType) -> str:
-    """The schema as the indented tree Spark prints."""
-    return schema.treeString()
-
-
 SCHEMA_DRIFT_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType(), False),

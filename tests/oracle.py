@@ -7,8 +7,6 @@ import os
 
 import duckdb
 
-from sparkprofile.schemas import ALL_TABLES
-
 
 def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
@@ -45,4 +43,4 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str) -> None:
         assert g == w, (g, w)
 
 
-__all__ = ["ALL_TABLES", "assert_same_rows", "duckdb_rows", "normalise"]
+__all__ = ["assert_same_rows", "duckdb_rows", "normalise"]
