@@ -132,36 +132,37 @@ def sigma_clip_many(values: DataFrame, k: float = 3.0, max_passes: int = 1000) -
     )
     try:
         def moments(intervals: dict, shifts: dict):
-            """Per label: n, mean and population std of the values inside its interval."""
+            """Per label: n, mean and population std of the values inside its interval.
+
+            One global aggregation with conditional sums per label: each task
+            reduces its share to one row, so a pass shuffles nothing else.
+            """
             if not intervals:
                 return {}
-            cond, shift = None, F.lit(0.0)
-            for label, (lo, hi) in intervals.items():
-                is_label = F.col("label") == F.lit(label)
-                term = is_label
+            aggs, order = [], list(intervals)
+            for i, label in enumerate(order):
+                lo, hi = intervals[label]
+                inside = F.col("label") == F.lit(label)
                 if lo is not None:
-                    term = term & (v >= F.lit(lo)) & (v <= F.lit(hi))
-                cond = term if cond is None else cond | term
-                shift = F.when(is_label, F.lit(float(shifts.get(label, 0.0)))).otherwise(shift)
-            d = v - shift
-            rows = (
-                hist.where(cond)
-                .groupBy("label")
-                .agg(
-                    F.sum(c).alias("n"),
-                    F.sum(c * d).alias("s1"),
-                    F.sum(c * d * d).alias("s2"),
-                )
-                .collect()
-            )
+                    inside = inside & (v >= F.lit(lo)) & (v <= F.lit(hi))
+                d = v - F.lit(float(shifts.get(label, 0.0)))
+                aggs += [
+                    F.sum(F.when(inside, c)).alias(f"n{i}"),
+                    F.sum(F.when(inside, c * d)).alias(f"a{i}"),
+                    F.sum(F.when(inside, c * d * d)).alias(f"b{i}"),
+                ]
+            row = hist.agg(*aggs).first()
             out = {}
-            for r in rows:
-                n = int(r["n"])
-                base = float(shifts.get(r["label"], 0.0))
-                mean_d = r["s1"] / n
-                var = max(r["s2"] / n - mean_d * mean_d, 0.0)
-                out[r["label"]] = (n, base + mean_d, var ** 0.5)
-            return {label: out.get(label, (0, None, None)) for label in intervals}
+            for i, label in enumerate(order):
+                n = int(row[f"n{i}"] or 0)
+                if n == 0:
+                    out[label] = (0, None, None)
+                    continue
+                base = float(shifts.get(label, 0.0))
+                mean_d = row[f"a{i}"] / n
+                var = max(row[f"b{i}"] / n - mean_d * mean_d, 0.0)
+                out[label] = (n, base + mean_d, var ** 0.5)
+            return out
 
         labels = [r["label"] for r in hist.select("label").distinct().collect()]
         everything = {label: (None, None) for label in labels}
