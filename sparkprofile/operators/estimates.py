@@ -76,12 +76,11 @@ def heavy_hitters(df: DataFrame, label: str, column: Column, support: float = 0.
     counts = df.where(column.isNotNull()).groupBy(column.alias("value")).agg(
         F.count(F.lit(1)).alias("est_count")
     )
-    total = counts.agg(F.sum("est_count").alias("_n")).withColumn("_k", F.lit(1))
-    return (
-        counts.withColumn("_k", F.lit(1))
-        .join(F.broadcast(total), "_k")
-        .where(F.col("est_count") >= F.lit(support) * F.col("_n"))
-        .select(F.lit(label).alias("subtype"), "value", F.col("est_count").cast("bigint"))
+    # n as a scalar subquery over the same counts: computed once, and the
+    # counting shuffle is reused rather than repeated.
+    n = counts.agg(F.sum("est_count")).scalar()
+    return counts.where(F.col("est_count") >= F.lit(support) * n).select(
+        F.lit(label).alias("subtype"), "value", F.col("est_count").cast("bigint")
     )
 
 

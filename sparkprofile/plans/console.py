@@ -237,13 +237,13 @@ def share_drift(df: DataFrame, time_col: str, prop: str, before_year: int, after
         F.count(F.when(F.col("_y") == before_year, 1)).alias("_old"),
         F.count(F.when(F.col("_y") == after_year, 1)).alias("_new"),
     )
-    # Year totals over the per-value counts (one row per distinct value).
-    w = F.lit(1)
-    totals = counts.agg(F.sum("_old").alias("_to"), F.sum("_new").alias("_tn")).withColumn("_k", w)
-    shares = counts.withColumn("_k", w).join(F.broadcast(totals), "_k").select(
+    # Year totals as scalar subqueries over the per-value counts.
+    old_total = counts.agg(F.sum("_old")).scalar()
+    new_total = counts.agg(F.sum("_new")).scalar()
+    shares = counts.select(
         "value",
-        F.when(F.col("_to") > 0, F.col("_old") / F.col("_to")).otherwise(0.0).alias("old_share"),
-        F.when(F.col("_tn") > 0, F.col("_new") / F.col("_tn")).otherwise(0.0).alias("new_share"),
+        F.when(old_total > 0, F.col("_old") / old_total).otherwise(0.0).alias("old_share"),
+        F.when(new_total > 0, F.col("_new") / new_total).otherwise(0.0).alias("new_share"),
     )
     return shares.select(
         "value", "old_share", "new_share", (F.col("new_share") - F.col("old_share")).alias("share_change")

@@ -343,12 +343,14 @@ def dedupe_concept_tables(
         df = ds.table(t)
         path = f"{out}/{t}"
         df.distinct().write.mode("overwrite").parquet(path)
-        before = df.agg(F.count(F.lit(1)).alias("rows_before"))
-        after = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_after"))
+        before = df.agg(F.count(F.lit(1))).scalar()
+        after = spark.read.parquet(path).agg(F.count(F.lit(1))).scalar()
         parts.append(
-            before.withColumn("_k", F.lit(1))
-            .join(after.withColumn("_k", F.lit(1)), "_k")
-            .select(F.lit(t).alias("table_name"), "rows_before", "rows_after")
+            spark.range(1).select(
+                F.lit(t).alias("table_name"),
+                before.alias("rows_before"),
+                after.alias("rows_after"),
+            )
         )
     return _union(parts)
 
