@@ -27,20 +27,29 @@ def _is_atomic(dtype: T.DataType) -> bool:
     return not isinstance(dtype, (T.ArrayType, T.MapType, T.StructType))
 
 
-def _distinct_key(f: T.StructField):
-    """Text identifying a value of an atomic column exactly, with one text per value.
+def _typed_keys(f: T.StructField):
+    """(text, integer, floating) key fields identifying a value of a column exactly.
 
-    Numbers compare by value (0.0 and -0.0 are one value), timestamps as
-    instants (independent of the session time zone), binaries by their bytes.
+    Integers, dates and timestamps (as instants) group as bigint, floating
+    numbers as double (0.0 and -0.0 are one value, as in Spark's grouping),
+    everything else as text; numbers never go through text formatting.
+    Nested columns group on presence only.
     """
     c, t = col(f.name), f.dataType
-    if isinstance(t, (T.DoubleType, T.FloatType)):
-        return F.when(c == 0, F.lit("0")).otherwise(c.cast("double").cast("string"))
+    none_s, none_l, none_d = F.lit(None).cast("string"), F.lit(None).cast("bigint"), F.lit(None).cast("double")
+    if isinstance(t, T.IntegralType):
+        return none_s, c.cast("bigint"), none_d
     if isinstance(t, T.TimestampType):
-        return F.unix_micros(c).cast("string")
+        return none_s, F.unix_micros(c), none_d
+    if isinstance(t, T.DateType):
+        return none_s, F.unix_date(c).cast("bigint"), none_d
+    if isinstance(t, T.FractionalType) and not isinstance(t, T.DecimalType):
+        return none_s, none_l, F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))
     if isinstance(t, T.BinaryType):
-        return F.hex(c)
-    return c.cast("string")
+        return F.hex(c), none_l, none_d
+    if _is_atomic(t):
+        return c.cast("string"), none_l, none_d
+    return F.when(c.isNotNull(), F.lit("")), none_l, none_d
 
 
 def column_profile(df: DataFrame, table: str) -> DataFrame:
@@ -58,32 +67,34 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
     types = F.array(*[F.lit(f.dataType.simpleString()) for f in fields])
     elements, seeds = [], []
     for i, f in enumerate(fields):
-        if _is_atomic(f.dataType):
-            key = _distinct_key(f)
-        else:
-            key = F.when(col(f.name).isNotNull(), F.lit(""))
-        num = col(f.name).cast("double") if _is_number(f.dataType) else F.lit(None).cast("double")
-        elements.append(F.struct(F.lit(i).alias("i"), key.alias("k"), num.alias("x"), F.lit(1).alias("w")))
+        ks, kl, kd = _typed_keys(f)
+        elements.append(
+            F.struct(F.lit(i).alias("i"), ks.alias("ks"), kl.alias("kl"), kd.alias("kd"), F.lit(1).alias("w"))
+        )
         seeds.append(
-            F.struct(F.lit(i).alias("i"), F.lit(None).cast("string").alias("k"),
-                     F.lit(None).cast("double").alias("x"), F.lit(0).alias("w"))
+            F.struct(
+                F.lit(i).alias("i"), F.lit(None).cast("string").alias("ks"),
+                F.lit(None).cast("bigint").alias("kl"), F.lit(None).cast("double").alias("kd"),
+                F.lit(0).alias("w"),
+            )
         )
     stacked = df.select(F.inline(F.array(*elements))).unionByName(
         df.sparkSession.range(1).select(F.inline(F.array(*seeds)))
     )
-    per_value = stacked.groupBy("i", "k").agg(
-        F.sum("w").alias("c"), F.min("x").alias("lo"), F.max("x").alias("hi")
-    )
-    has_value = F.col("k").isNotNull()
+    per_value = stacked.groupBy("i", "ks", "kl", "kd").agg(F.sum("w").alias("c"))
+    has_value = F.col("ks").isNotNull() | F.col("kl").isNotNull() | F.col("kd").isNotNull()
+    number = F.coalesce(F.col("kd"), F.col("kl").cast("double"))
     atomic = F.array(*[F.lit(_is_atomic(f.dataType)) for f in fields])
+    numeric = F.array(*[F.lit(_is_number(f.dataType)) for f in fields])
     per_column = per_value.groupBy("i").agg(
         F.sum("c").alias("rows"),
         F.coalesce(F.sum(F.when(has_value, F.col("c"))), F.lit(0)).alias("non_null"),
         F.count(F.when(has_value & (F.col("c") > 0), 1)).alias("distinct_values"),
-        F.min("lo").alias("min_value"),
-        F.max("hi").alias("max_value"),
+        F.min(number).alias("min_value"),
+        F.max(number).alias("max_value"),
     )
     position = F.col("i") + 1
+    is_numeric = F.element_at(numeric, position)
     return per_column.select(
         F.lit(table).alias("table_name"),
         F.element_at(names, position).alias("column_name"),
@@ -91,8 +102,8 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
         F.col("rows").cast("bigint").alias("rows"),
         F.col("non_null").cast("bigint").alias("non_null"),
         F.when(F.element_at(atomic, position), F.col("distinct_values")).cast("bigint").alias("distinct_values"),
-        F.col("min_value").cast("double").alias("min_value"),
-        F.col("max_value").cast("double").alias("max_value"),
+        F.when(is_numeric, F.col("min_value")).cast("double").alias("min_value"),
+        F.when(is_numeric, F.col("max_value")).cast("double").alias("max_value"),
     )
 
 
