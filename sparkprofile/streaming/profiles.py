@@ -36,6 +36,24 @@ def _paths(work: str) -> tuple[str, str]:
     return f"{work}/checkpoint", f"{work}/out"
 
 
+def _publish(spark: SparkSession, agg: DataFrame, keys: Sequence[str], work: str, publish: str):
+    """Run a keyed streaming aggregation and return its newest published result.
+
+    ``publish='snapshot'`` writes the complete result after every micro-batch;
+    ``publish='changes'`` writes only the keys a micro-batch changed (update
+    mode), which keeps each batch's output proportional to what changed when
+    the state is very large; readers then keep the newest row per key.
+    """
+    checkpoint, out = _paths(work)
+    if publish == "snapshot":
+        run_available(agg, checkpoint, snapshot_sink(out))
+        return read_snapshot(spark, out, agg.schema)
+    if publish == "changes":
+        run_available(agg, checkpoint, upsert_sink(out), output_mode="update")
+        return read_upserts(spark, out, agg.schema, list(keys))
+    raise ValueError(f"publish must be 'snapshot' or 'changes', not {publish!r}")
+
+
 def stream_row_counts(
     spark: SparkSession, sources: dict[str, str], work: str, fmt: str = "parquet"
 ) -> DataFrame:
@@ -54,33 +72,31 @@ def stream_row_counts(
 
 
 def stream_histogram(
-    spark: SparkSession, folder: str, table: str, prop: str, work: str, fmt: str = "parquet"
+    spark: SparkSession, folder: str, table: str, prop: str, work: str, fmt: str = "parquet",
+    publish: str = "snapshot",
 ) -> DataFrame:
-    """(value, count): the exact histogram of ``prop``, updated per micro-batch."""
+    """(value, count): the exact histogram of ``prop``, published after every micro-batch."""
     s = read_stream(spark, folder, TABLE_SCHEMAS[table], fmt)
     h = (
         s.where(col(prop).isNotNull())
         .groupBy(col(prop).cast("string").alias("value"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    checkpoint, out = _paths(work)
-    run_available(h, checkpoint, snapshot_sink(out))
-    return read_snapshot(spark, out, h.schema)
+    return _publish(spark, h, ["value"], work, publish)
 
 
 def stream_pair_histogram(
-    spark: SparkSession, folder: str, table: str, a: str, b: str, work: str, fmt: str = "parquet"
+    spark: SparkSession, folder: str, table: str, a: str, b: str, work: str, fmt: str = "parquet",
+    publish: str = "snapshot",
 ) -> DataFrame:
-    """(value_1, value_2, count): the exact pair histogram, updated per micro-batch."""
+    """(value_1, value_2, count): the exact pair histogram, published after every micro-batch."""
     s = read_stream(spark, folder, TABLE_SCHEMAS[table], fmt)
     h = (
         s.where(col(a).isNotNull() & col(b).isNotNull())
         .groupBy(col(a).cast("string").alias("value_1"), col(b).cast("string").alias("value_2"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    checkpoint, out = _paths(work)
-    run_available(h, checkpoint, snapshot_sink(out))
-    return read_snapshot(spark, out, h.schema)
+    return _publish(spark, h, ["value_1", "value_2"], work, publish)
 
 
 def stream_entity_totals(
@@ -142,7 +158,7 @@ def stream_instrumentation_summary(
 
 
 def stream_annotation_totals(
-    spark: SparkSession, folder: str, work: str, fmt: str = "parquet"
+    spark: SparkSession, folder: str, work: str, fmt: str = "parquet", publish: str = "snapshot"
 ) -> DataFrame:
     """(annotation_type, instances): running sums per exact annotation type (null a group)."""
     s = read_stream(spark, folder, TABLE_SCHEMAS["annotated_doc"], fmt)
@@ -151,9 +167,7 @@ def stream_annotation_totals(
         .groupBy(F.col("annotationType").alias("annotation_type"))
         .agg(F.coalesce(F.sum("numAnnotations"), F.lit(0).cast("bigint")).alias("instances"))
     )
-    checkpoint, out = _paths(work)
-    run_available(totals, checkpoint, snapshot_sink(out))
-    return read_snapshot(spark, out, totals.schema)
+    return _publish(spark, totals, ["annotation_type"], work, publish)
 
 
 def stream_compaction(spark: SparkSession, folder: str, dst: str, work: str) -> DataFrame:

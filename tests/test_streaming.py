@@ -66,3 +66,14 @@ def test_stream_compaction_keeps_every_line_once(spark, workdir):
     spark.createDataFrame([(x,) for x in lines[20:]], "value string").write.mode("append").text(src)
     out = profiles.stream_compaction(spark, src, dst, f"{workdir}/run")
     assert sorted(r.line for r in out.collect()) == sorted(lines)
+
+
+def test_stream_histogram_publishing_only_changes(spark, sf0001, workdir):
+    df = spark.read.schema(TABLE_SCHEMAS["insider_transaction"]).parquet(f"{sf0001}/insider_transaction.parquet")
+    src = f"{workdir}/src"
+    for wave in _waves(df, 3):
+        wave.write.mode("append").parquet(src)
+        result = profiles.stream_histogram(spark, src, "insider_transaction", "transaction_code",
+                                           f"{workdir}/run", publish="changes")
+    want = sorted(tuple(r) for r in histogram(df, "transaction_code").collect())
+    assert sorted(tuple(r) for r in result.collect()) == want
