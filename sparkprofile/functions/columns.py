@@ -58,12 +58,6 @@ def normal_form_simple(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
-def normal_form_nfkc(c: Column) -> Column:
-    """NFKC, lower case, trimmed, inner white-space runs collapsed to one space."""
-    normalised = F.lower(F.call_function("unicode_normalize", c, F.lit("NFKC")))
-    trimmed = F.regexp_replace(normalised, r"^\s+|\s+$", "")
-    return F.regexp_replace(trimmed, r"\s+", " ")
-
 
 def number_text(c: Column) -> Column:
     """A double as the shortest text that reads back as the same value.
