@@ -58,7 +58,6 @@ def normal_form_simple(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
-
 def number_text(c: Column) -> Column:
     """A double as the shortest text that reads back as the same value.
 
