@@ -11,6 +11,12 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _final_plan(df):
+    """The adaptive plan as executed (shared shuffles show up as reused exchanges)."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def test_single_histogram_pushes_not_null_to_the_scan(spark, sf001):
     df = Dataset(spark, sf001).table("funding_round")
     plan = _plan(histograms(df, ["type"]))
@@ -68,3 +74,28 @@ def test_plans_stay_in_the_jvm_and_never_cross_join(spark, sf0001, name):
     plan = _plan(getattr(modules[module], fn)(spark, sf0001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, (name, node)
+
+
+def test_instrumentation_report_scans_once(spark, sf001):
+    from sparkprofile.operators.documents import instrumentation_report
+
+    df = Dataset(spark, sf001).table("annotated_doc")
+    assert _final_plan(instrumentation_report(df)).count("FileScan parquet") == 1
+
+
+def test_suite_scan_counts(spark, sf001):
+    from sparkprofile.plans.suite import profile
+
+    suite = Suite(
+        histograms=(HistogramRequest("funding_round", "type"), HistogramRequest("education_record", "degree")),
+        pairs=(PairRequest("funding_round", "type", "round_date_quarter"),),
+        stats=(StatsRequest("funding_round", "amount"), StatsRequest("acquisition", "acquisition_price")),
+        row_counts=("funding_round", "company"),
+    )
+    plan = _final_plan(profile(Dataset(spark, sf001), suite, "2024-01-01T00:00:00Z"))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    per_table = {t: sum(f"/{t}.parquet" in line for line in scans)
+                 for t in ("funding_round", "education_record", "acquisition", "company")}
+    # One shared scan per table, plus one column-pruned scan for top values
+    # where a table has statistics requests.
+    assert per_table == {"funding_round": 2, "education_record": 1, "acquisition": 2, "company": 1}
