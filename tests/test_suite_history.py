@@ -132,3 +132,22 @@ def test_backfill_twice_leaves_the_same_history(spark, sf0001, workdir):
     total = sum(r[-1] for r in first)
     df = Dataset(spark, sf0001).table("funding_round")
     assert total == df.where(F.col("announced_on").isNotNull() & F.col("type").isNotNull()).count()
+
+
+def test_metric_anomalies_flag_only_outlying_runs(spark):
+    from datetime import datetime
+
+    from sparkprofile.plans.console import metric_anomalies
+
+    # Made-up monthly counts of one value: stable around 10, then a spike.
+    counts = [10, 11, 9, 10, 10, 11, 9, 10, 100, 10]
+    rows = []
+    for month, value in enumerate(counts, start=1):
+        ts = datetime(2020, month, 1)
+        rows.append(("Histogram", "t_p", ts, "t", "p", "count", "a", None, float(value), str(value)))
+        rows.append(("Histogram", "t_p", ts, None, None, "run", None, None, None, None))
+    history = spark.createDataFrame(rows, hist.METRICS_SCHEMA)
+    out = [(r.run_ts.month, r.direction, r.baseline_runs) for r in metric_anomalies(history, min_runs=6).collect()]
+    assert out == [(9, "above", 8)]
+    # With fewer earlier runs than required nothing is flagged.
+    assert metric_anomalies(history, min_runs=9).count() == 0
