@@ -72,26 +72,28 @@ def filing_lateness(df: DataFrame, event: str, filed: str) -> DataFrame:
     )
 
 
-def yearly_stats_drift(df: DataFrame, value: str, time_col: str) -> DataFrame:
-    """(year, n, mean, max, mean_change) per UTC year of ``time_col`` (null times dropped).
-
-    ``mean_change`` is this year's mean minus the previous listed year's mean;
-    the window runs over the per-year aggregate (one row per year).
-    """
+def yearly_stats(df: DataFrame, value: str, time_col: str) -> DataFrame:
+    """(year, n, mean, max) per UTC year of ``time_col``; null times dropped, null values skipped."""
     v = col(value).cast("double")
-    per_year = (
+    return (
         df.where(col(time_col).isNotNull())
-        .groupBy(utc_year(col(time_col)).alias("year"))
+        .groupBy(utc_year(col(time_col)).cast("int").alias("year"))
         .agg(F.count(v).cast("bigint").alias("n"), F.avg(v).alias("mean"), F.max(v).alias("max"))
     )
-    w = Window.orderBy("year")
-    return per_year.select(
-        F.col("year").cast("int").alias("year"),
-        "n",
-        "mean",
-        "max",
-        (F.col("mean") - F.lag("mean").over(w)).alias("mean_change"),
-    )
+
+
+def with_mean_change(per_year: DataFrame, keys) -> DataFrame:
+    """Add ``mean_change``: this year's mean minus the previous listed year's, per ``keys``.
+
+    The window runs over the per-year rows of each key (one row per year).
+    """
+    w = Window.partitionBy(*keys).orderBy("year")
+    return per_year.withColumn("mean_change", F.col("mean") - F.lag("mean").over(w))
+
+
+def yearly_stats_drift(df: DataFrame, value: str, time_col: str) -> DataFrame:
+    """(year, n, mean, max, mean_change) per UTC year of ``time_col`` for one property."""
+    return with_mean_change(yearly_stats(df, value, time_col).withColumn("_one", F.lit(1)), ["_one"]).drop("_one")
 
 
 def monthly_null_rates(df: DataFrame, time_col: str, columns) -> DataFrame:

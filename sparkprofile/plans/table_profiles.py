@@ -226,11 +226,13 @@ def stats_drift(
     for table, value, time_col in requests:
         ds.check(table, value, time_col)
         parts.append(
-            temporal.yearly_stats_drift(ds.table(table), value, time_col).select(
+            temporal.yearly_stats(ds.table(table), value, time_col).select(
                 F.lit(table).alias("concept"), F.lit(value).alias("property"), "*"
             )
         )
-    return _union(parts)
+    return temporal.with_mean_change(_union(parts), ["concept", "property"]).select(
+        "concept", "property", "year", "n", "mean", "max", "mean_change"
+    )
 
 
 TOP_VALUE_TABLES = (
