@@ -91,11 +91,6 @@ def with_mean_change(per_year: DataFrame, keys) -> DataFrame:
     return per_year.withColumn("mean_change", F.col("mean") - F.lag("mean").over(w))
 
 
-def yearly_stats_drift(df: DataFrame, value: str, time_col: str) -> DataFrame:
-    """(year, n, mean, max, mean_change) per UTC year of ``time_col`` for one property."""
-    return with_mean_change(yearly_stats(df, value, time_col).withColumn("_one", F.lit(1)), ["_one"]).drop("_one")
-
-
 def monthly_null_rates(df: DataFrame, time_col: str, columns) -> DataFrame:
     """(month, column_name, rows, null_count, null_fraction, change) per UTC month.
 
