@@ -2,8 +2,10 @@
 
 Implements the alternating large-star / small-star algorithm of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014). Each round is a
-few joins and aggregations over the edge list; the number of rounds grows with
-the logarithm of the graph size. Lineage is cut after every round by
+few joins and aggregations over the edge list, until the edges stop changing;
+the number of rounds grows with the logarithm of the graph size. Each round's
+least neighbours are stored before they are joined back: both join inputs are
+then plain shuffles, which Spark can split where one node is a hub. Lineage is cut after every round by
 checkpointing into the shared checkpoint folder, so a lost executor only
 repeats the current round and the plan never grows.
 
@@ -50,7 +52,7 @@ def _canonical(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect each node's strictly larger neighbours to its least neighbour (or itself)."""
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    m = cut_lineage(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     return (
         both.join(m, "u")
         .where(F.col("v") > F.col("u"))
@@ -63,7 +65,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect each node and its smaller neighbours to the least of them."""
     # Canonical edges have u > v: v is a smaller neighbour of u.
-    m = edges.groupBy("u").agg(F.min("v").alias("m"))
+    m = cut_lineage(edges.groupBy("u").agg(F.min("v").alias("m")))
     moved = edges.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     hub = m.select("u", F.col("m").alias("v"))
     return _canonical(
@@ -71,7 +73,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): the least node of each node's connected component.
 
     ``nodes`` has a ``node`` column (isolated nodes are their own component);
@@ -79,7 +81,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     node of a component labels it.
     """
     current = cut_lineage(_canonical(edges))
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         nxt = cut_lineage(_small_star(_large_star(current)))
         # Converged when the edge set no longer changes: one full outer join
         # finds any edge present on one side only.
@@ -91,10 +94,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
             .count()
         )
         current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # After convergence every edge points from a node to its component's least node.
     labels = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return (
