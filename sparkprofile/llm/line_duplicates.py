@@ -154,11 +154,11 @@ def surviving_lines(docs: DataFrame) -> DataFrame:
     )
     variants = stored(texts.mapInArrow(_neighbourhoods, f"place {texts.schema['place'].dataType.simpleString()}, variant long"), "line-variants")
     heads = stored(
-        variants.groupBy("variant").agg(F.min("place").alias("earlier"), F.max("place").alias("latest"))
-        .where("earlier < latest").select("variant", "earlier"),
+        variants.groupBy("variant").agg(F.min("place").alias("earlier"), F.count("*").alias("n"))
+        .where("n > 1").select("variant", "earlier"),
         "line-heads",
     )
-    pairs = variants.join(heads, "variant").where("earlier < place").select("place", "earlier").distinct()
+    pairs = likely_in(variants, heads, "variant").join(heads, "variant").where("earlier < place").select("place", "earlier").distinct()
     dropped = (
         pairs.join(texts, "place")
         .join(texts.select(F.col("place").alias("earlier"), F.col("text").alias("earlier_text")), "earlier")
