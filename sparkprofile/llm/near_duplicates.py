@@ -20,9 +20,11 @@ Groups of copies never meet as all pairs:
 * documents with equal sets are one node from the start;
 * in each posting list, every node is first compared with two heads only, which
   joins groups of near copies;
-* lists whose nodes are all connected by then are done. In the others, nodes
-  outside the list's largest component are compared with the nodes of other
-  components, so no link between different texts is lost.
+* lists whose nodes are all connected by then are done. In the others, the nodes
+  outside the list's largest component are attached to that component, and
+  counted against its nodes and each other by merging the posting lists of their
+  shingles, in blocks of bounded size. This gives exact similarities and emits
+  links only, so no link between different texts is lost.
 """
 
 from __future__ import annotations
@@ -42,6 +44,8 @@ COORDINATES = 48
 MATCHES = 27
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
+#: Texts on either side of a block in which shingles are counted.
+BLOCK_TEXTS = 2000
 
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(1001, COORDINATES + 1001, dtype=np.uint64))
@@ -152,11 +156,7 @@ def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, min_p
         "near-candidates",
     )
     wanted = candidates.select(F.explode(F.array("loc_src", "loc_dst")).alias("locator")).distinct()
-    located = docs.select(row_locator("doc_id", "text").alias("locator"), "text")
-    texts = stored(
-        likely_in(located, wanted, "locator").join(wanted, "locator", "left_semi").dropDuplicates(["locator"]),
-        "near-texts",
-    )
+    texts = stored(_texts(docs, wanted), "near-texts")
     text = lambda of, name: texts.select(F.col("locator").alias(of), F.col("text").alias(name))
     return stored(
         candidates.join(text("loc_src", "text_a"), "loc_src").join(text("loc_dst", "text_b"), "loc_dst")
@@ -192,20 +192,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
     )
     lists = _posting_lists(nodes)
     heads = stored(
-        lists.groupBy("post").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high"),
+        lists.groupBy("post").agg(
+            F.max_by("node", F.struct("weight", "node")).alias("central"),
+            F.min_by("node", F.struct(F.xxhash64("node", F.col("post") % 4), "node")).alias("drawn"),
+            F.count("*").alias("posted"),
+        ).where("posted > 1").drop("posted"),
         "near-heads",
     )
     sizes = nodes.select(F.col("node").alias("dst"), F.col("n").alias("n_dst"))
     starred = (
         lists.join(heads, "post")
-        .select("n", F.col("node").alias("src"), F.explode(F.array("low", "high")).alias("dst"))
+        .select("n", F.col("node").alias("src"), F.explode(F.array("central", "drawn")).alias("dst"))
         .where("src != dst").distinct()
         .join(sizes, "dst").where(_comparable("n", "n_dst", min_percent)).select("src", "dst")
     )
     links = _links(docs, nodes, starred, shingle_words, min_percent)
     components = stored(connected_components(nodes.select("node"), links), "near-components")
-    rest = _across_components(lists, components, min_percent)
-    more = _links(docs, nodes, rest, shingle_words, min_percent)
+    more = stored(_links_across(docs, nodes, lists, components, shingle_words, min_percent), "near-more-links")
     if not more.isEmpty():
         components = connected_components(nodes.select("node"), links.unionByName(more))
     labels = components.join(nodes.select("node", "least_id"), "node")
@@ -218,7 +221,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
 
 
 def _posting_lists(nodes: DataFrame) -> DataFrame:
-    """(post, node, n): each node under the rarest of its coordinate-value pairs, as many as the prefix needs."""
+    """(post, node, n, weight): each node under the rarest of its coordinate-value pairs, as many as the prefix needs."""
     posts = nodes.select(
         "node", "n",
         F.explode(F.transform("signature", lambda v, c: F.shiftleft(c.cast("long"), 32) + v.cast("long"))).alias("post"),
@@ -231,31 +234,85 @@ def _posting_lists(nodes: DataFrame) -> DataFrame:
         posts.join(counts, "post").groupBy("node", "n")
         .agg(F.sort_array(F.collect_list(F.struct("posted", "post"))).alias("ranked"))
         .where(places > 0)
-        .select("node", "n", F.explode(F.slice("ranked", F.lit(1), places)).alias("p"))
-        .select(F.col("p.post").alias("post"), "node", "n"),
+        .withColumn("weight", F.aggregate("ranked", F.lit(0).cast("long"), lambda sum, p: sum + p["posted"]))
+        .select("node", "n", "weight", F.explode(F.slice("ranked", F.lit(1), places)).alias("p"))
+        .select(F.col("p.post").alias("post"), "node", "n", "weight"),
         "near-lists",
     )
 
 
-def _across_components(lists: DataFrame, components: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs (src, dst) of one posting list that are not connected yet."""
-    labelled = lists.join(components, "node")
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(locator, text) for the distinct locators in ``wanted``."""
+    located = docs.select(row_locator("doc_id", "text").alias("locator"), "text")
+    return likely_in(located, wanted, "locator").join(wanted, "locator", "left_semi").dropDuplicates(["locator"])
+
+
+def _counted(size: int, min_percent: int):
+    """Links between the attached texts of a block and its other texts, by merging the texts' posting lists."""
+
+    def count(block: pa.Table) -> pa.Table:
+        sets = [s for group in shingle_sets(block.column("text").to_pylist(), size) for s in group]
+        sizes = np.array([len(s) for s in sets])
+        shingles, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(shingles, kind="stable")
+        rows, (values, firsts) = rows[order], np.unique(shingles[order], return_index=True)
+        bounds = np.append(firsts, len(rows))
+        _, components = np.unique(np.array(block.column("component").to_pylist(), dtype=object), return_inverse=True)
+        src, dst = [], []
+        for i in np.flatnonzero(block.column("attached").to_numpy()):
+            at = np.searchsorted(values, sets[i])
+            common = np.zeros(len(sets), np.int64)
+            for part in range(0, len(at), 4096):
+                lists = [rows[bounds[a] : bounds[a + 1]] for a in at[part : part + 4096]]
+                common += np.bincount(np.concatenate(lists), minlength=len(sets))
+            linked = (100 * common >= min_percent * (sizes + sizes[i] - common)) & (components != components[i])
+            dst.append(np.flatnonzero(linked))
+            src.append(np.full(len(dst[-1]), i))
+        take = lambda found: block.column("node").take(pa.array(np.concatenate(found) if found else np.zeros(0, np.int64)))
+        return pa.table({"src": take(src), "dst": take(dst)})
+
+    return count
+
+
+def _links_across(
+    docs: DataFrame, nodes: DataFrame, lists: DataFrame, components: DataFrame, size: int, min_percent: int
+) -> DataFrame:
+    """Links (src, dst) between nodes of one posting list that are not connected yet."""
+    labelled = stored(lists.select("post", "node").join(components, "node"), "near-labelled")
     sizes = labelled.groupBy("post", "component").agg(F.count("*").alias("members"))
     open_lists = stored(
         sizes.groupBy("post").agg(F.count("*").alias("n_components"), F.max_by("component", F.struct("members", "component")).alias("largest"))
         .where("n_components > 1").select("post", "largest"),
         "near-open",
     )
-    rows = stored(labelled.join(open_lists, "post"), "near-open-lists")
-    outside = rows.where("component != largest").select(
-        "post", F.col("node").alias("src"), F.col("n").alias("n_src"), F.col("component").alias("from_component")
+    # A component's texts in open lists, and the texts attached to it, meet in its blocks.
+    texts = (
+        labelled.join(open_lists, "post")
+        .groupBy("largest", "node", "component").agg(F.lit(1).alias("_"))
+        .select("largest", "node", "component", (F.col("component") != F.col("largest")).alias("attached"))
+    )
+    texts = stored(texts, "near-attached")
+    blocks = stored(
+        texts.groupBy("largest").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("parts"), F.count("*").alias("n")), "near-blocks"
+    )
+    shared = int(max(1, (blocks.where("parts = 1").agg(F.sum("n")).first()[0] or 0) // BLOCK_TEXTS))
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    all_parts = F.sequence(F.lit(0), F.col("parts") - 1)
+    row = lambda: texts.join(blocks, "largest").withColumn("part", part)
+    # Every part of the attached texts is counted against every part of all texts.
+    asking = row().where("attached").withColumn("own", F.col("part")).withColumn("other", F.explode(all_parts))
+    asked = row().withColumn("other", F.col("part")).withColumn("own", F.explode(all_parts)).withColumn("attached", F.lit(False))
+    cell = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("largest"), F.lit(shared))).otherwise(F.xxhash64("largest", "own", "other"))
+    rows = (
+        asking.unionByName(asked).withColumn("cell", cell)
+        .groupBy("cell", "node", "component").agg(F.max("attached").alias("attached"))
+        .join(nodes.select("node", "locator"), "node")
     )
+    rows = stored(rows, "near-cells")
+    found = _texts(docs, rows.select("locator").distinct())
     return (
-        outside.join(rows, "post")
-        .where(F.col("component") != F.col("from_component"))
-        .where((F.col("component") == F.col("largest")) | (F.col("src") < F.col("node")))
-        .where(_comparable("n", "n_src", min_percent))
-        .select("src", F.col("node").alias("dst")).distinct()
+        rows.join(found, "locator").select("cell", "node", "component", "attached", "text")
+        .groupBy("cell").applyInArrow(_counted(size, min_percent), "src binary, dst binary").distinct()
     )
 
 
