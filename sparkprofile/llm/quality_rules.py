@@ -145,8 +145,11 @@ def apply_quality_rules(docs: DataFrame, vocabulary: str | None = None) -> DataF
         .withColumn("band", F.coalesce("lang", F.concat(F.lit("script "), F.col("script")))),
         "quality-measures",
     )
-    bands = rows.where("not base_failed").groupBy("band").agg(
-        *(F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(f"{m}_band") for m in MEASURES)
+    bands = stored(
+        rows.where("not base_failed").groupBy("band").agg(
+            *(F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(f"{m}_band") for m in MEASURES)
+        ),
+        "quality-bands",
     )
     width = BAND_WIDTH[0] + BAND_WIDTH[1] / F.sqrt("n_words")
     inside = []
