@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkprofile.llm.storage import likely_in, row_locator, stored
+from sparkprofile.llm.storage import likely_in, located_rows, row_locator, stored
 from sparkprofile.llm.text_arrays import Runs, joined, mix, word_hashes
 
 MIN_FUZZY_WORDS = 10
@@ -182,25 +182,18 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     pass through; existing columns of the two names are replaced.
     """
     names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    kept = stored(surviving_lines(docs), "line-kept").select(
-        F.col("locator").alias("_locator"), F.col("lines").alias("_lines")
-    )
-    rows = docs.select(*names).withColumn("_locator", row_locator("doc_id", "text")).join(kept, "_locator", "left")
-    repeat = F.expr("row_number() over (partition by _locator order by _locator)")
+    rows = located_rows(docs.select(*(f"`{c}`" for c in names))).join(stored(surviving_lines(docs), "line-kept"), "locator", "left")
     has_word = lambda line: line.rlike(r"[^\x20\x09-\x0D]")
-    lines = F.split("text", "\n")
-    stay = F.coalesce(F.when(F.col("_copy") == 1, F.col("_lines")), F.array().cast("array<int>"))
-    text = F.when(F.col("n_lines") == 0, F.col("text")).when(F.size("_stay") == 0, F.lit("")).when(
-        F.size("_stay") == F.col("n_lines"), F.col("text")
-    ).otherwise(
-        F.array_join(F.filter("_split", lambda line, i: F.array_contains("_stay", i) | ~has_word(line)), "\n")
-    )
+    stay = F.when(F.expr("row_number() over (partition by locator order by locator)") == 1, F.col("lines"))
+    text, n_stay = F.col("row.text"), F.size("stay")
+    shorter = F.array_join(F.filter("split", lambda line, i: F.array_contains("stay", i) | ~has_word(line)), "\n")
     return (
-        rows.withColumn("_copy", repeat)
-        .withColumns({"_stay": stay, "_split": lines})
-        .withColumn("n_lines", F.coalesce(F.size(F.filter("_split", has_word)), F.lit(0)).cast("long"))
+        rows.withColumns({"stay": F.coalesce(stay, F.array().cast("array<int>")), "split": F.split("row.text", "\n")})
+        .withColumn("n_lines", F.coalesce(F.size(F.filter("split", has_word)), F.lit(0)))
         .withColumn("n_lines", F.greatest("n_lines", F.lit(0)).cast("long"))
-        .withColumn("n_dropped", F.col("n_lines") - F.size("_stay"))
-        .withColumn("text", text)
-        .select(*names, "n_lines", "n_dropped")
+        .withColumn("new_text", F.when((F.col("n_lines") == n_stay), text).when(n_stay == 0, F.lit("")).otherwise(shorter))
+        .select(
+            *(F.col("new_text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in names),
+            "n_lines", (F.col("n_lines") - n_stay).alias("n_dropped"),
+        )
     )

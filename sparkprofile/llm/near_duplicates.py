@@ -36,7 +36,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkprofile.llm.storage import likely_in, row_locator, stored
+from sparkprofile.llm.storage import likely_in, located_rows, row_locator, stored
 from sparkprofile.llm.text_arrays import Runs, joined, mix, word_hashes
 from sparkprofile.operators.graph import connected_components
 
@@ -244,7 +244,8 @@ def _posting_lists(nodes: DataFrame) -> DataFrame:
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """(locator, text) for the distinct locators in ``wanted``."""
     located = docs.select(row_locator("doc_id", "text").alias("locator"), "text")
-    return likely_in(located, wanted, "locator").join(wanted, "locator", "left_semi").dropDuplicates(["locator"])
+    # An inner join: a semi join would be moved below the filter and shuffle every text.
+    return likely_in(located, wanted, "locator").join(wanted, "locator").dropDuplicates(["locator"])
 
 
 def _counted(size: int, min_percent: int):
@@ -323,11 +324,11 @@ def representatives(docs: DataFrame, **options) -> DataFrame:
     one stays. Documents without words belong to no group and all stay.
     """
     found = near_duplicates(docs, **options).where("kept")
-    single = found.where("n_shingles > 0").groupBy("component_id").agg(F.min("locator").alias("_locator"), F.lit(False).alias("_empty"))
-    empty = found.where("n_shingles = 0").groupBy(F.col("locator").alias("_locator")).agg(F.lit(True).alias("_empty"))
+    single = found.where("n_shingles > 0").groupBy("component_id").agg(F.min("locator").alias("locator"), F.lit(False).alias("all"))
+    empty = found.where("n_shingles = 0").groupBy("locator").agg(F.lit(True).alias("all"))
     kept = stored(single.drop("component_id").unionByName(empty), "near-kept")
-    copy = F.expr("row_number() over (partition by _locator order by _locator)")
     return (
-        docs.withColumn("_locator", row_locator("doc_id", "text")).join(kept, "_locator")
-        .withColumn("_copy", copy).where("_empty or _copy = 1").select(*docs.columns)
+        located_rows(docs).join(kept, "locator")
+        .withColumn("copy", F.expr("row_number() over (partition by locator order by locator)"))
+        .where(F.col("all") | (F.col("copy") == 1)).select("row.*")
     )

@@ -151,7 +151,7 @@ def apply_quality_rules(docs: DataFrame, vocabulary: str | None = None) -> DataF
         ),
         "quality-bands",
     )
-    width = BAND_WIDTH[0] + BAND_WIDTH[1] / F.sqrt("n_words")
+    width = BAND_WIDTH[0] + BAND_WIDTH[1] / F.sqrt(F.greatest("n_words", F.lit(1)))
     inside = []
     for m in MEASURES:
         low, mid, high = (F.get(f"{m}_band", F.lit(i)) for i in range(3))

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkprofile.llm.storage import row_locator, stored
+from sparkprofile.llm.storage import located_rows, row_locator, stored
 
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
@@ -160,13 +160,12 @@ def mixing_plan(
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as :func:`mixing_plan` takes it, with the columns of ``docs``."""
     plan = mixing_plan(docs, **options).where("repeats > 0").groupBy("locator").agg(
-        F.sort_array(F.collect_list("repeats"), asc=False).alias("_repeats")
+        F.sort_array(F.collect_list("repeats"), asc=False).alias("repeats")
     )
-    copy = F.expr("row_number() over (partition by _locator order by _locator)")
+    times = "coalesce(get(repeats, row_number() over (partition by locator order by locator) - 1), 0)"
     return (
-        docs.withColumn("_locator", row_locator("doc_id", "text"))
-        .join(stored(plan, "mix-plan").withColumnRenamed("locator", "_locator"), "_locator")
-        .withColumn("_copy", copy)
-        .withColumn("_again", F.expr("explode(array_repeat(0, coalesce(get(_repeats, _copy - 1), 0)))"))
-        .select(*docs.columns)
+        located_rows(docs).join(stored(plan, "mix-plan"), "locator")
+        .withColumn("times", F.expr(times))
+        .select("row", F.explode(F.array_repeat(F.lit(0), F.col("times"))))
+        .select("row.*")
     )

@@ -28,6 +28,11 @@ def row_locator(*columns: str) -> Column:
     return F.xxhash64(*columns)
 
 
+def located_rows(docs: DataFrame) -> DataFrame:
+    """(locator, row): every row of ``docs`` (doc_id, text and any others) packed, so that no name can clash."""
+    return docs.select(row_locator("doc_id", "text").alias("locator"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+
+
 def likely_in(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` (long) may be in ``keys``; none that is in ``keys`` is lost.
 
