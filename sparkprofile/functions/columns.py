@@ -54,8 +54,8 @@ def entity_length(df: DataFrame, entity_type: str) -> Column:
 
 
 def normal_form_simple(c: Column) -> Column:
-    """Lower case with leading and trailing white space removed."""
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    """Lower case with leading and trailing white space removed, no-break spaces included."""
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def number_text(c: Column) -> Column:

@@ -103,12 +103,13 @@ def sampled_histogram(df: DataFrame, column: Column, fraction: float, seed: int)
     )
 
 
-def sigma_clip_many(values: DataFrame, k: float = 3.0, max_passes: int = 1000) -> dict:
+def sigma_clip_many(values: DataFrame, k: float = 3.0) -> dict:
     """Repeated k-sigma clipping of the ``v`` values of every ``label``, all labels at once.
 
     Each pass computes the mean m and population standard deviation s of the
     values still kept and removes those with |v - m| > k s (values exactly on a
-    bound stay); passes repeat until one removes nothing. The values kept after
+    bound stay); passes repeat until one removes nothing, which must happen since
+    every other pass removes a value. The values kept after
     several passes are those inside the intersection of all bounds so far.
 
     The values are first reduced to a persisted histogram of distinct values
@@ -185,7 +186,7 @@ def sigma_clip_many(values: DataFrame, k: float = 3.0, max_passes: int = 1000) -
             for label in list(active):
                 st = state[label]
                 n, m, sd = current[label]
-                if following[label][0] == n or st["passes"] >= max_passes:
+                if following[label][0] == n:
                     results[label] = dict(passes=st["passes"], kept_n=n, kept_mean=m, kept_std=sd,
                                           removed_n=totals[label] - n, low=st["low"], high=st["high"])
                     active.discard(label)
@@ -198,10 +199,10 @@ def sigma_clip_many(values: DataFrame, k: float = 3.0, max_passes: int = 1000) -
         hist.unpersist()
 
 
-def sigma_clip(values: DataFrame, k: float = 3.0, max_passes: int = 1000) -> dict:
+def sigma_clip(values: DataFrame, k: float = 3.0) -> dict:
     """Repeated k-sigma clipping of the single ``v`` column of ``values`` (see sigma_clip_many)."""
     labelled = values.select(F.lit("v").alias("label"), F.col("v"))
-    result = sigma_clip_many(labelled, k, max_passes)
+    result = sigma_clip_many(labelled, k)
     return result.get("v", dict(passes=0, kept_n=0, kept_mean=None, kept_std=None,
                                 removed_n=0, low=None, high=None))
 

@@ -66,13 +66,11 @@ class Dataset:
             return self._cache[name]
         if not self.exists(name):
             raise UnknownTableError(f"table {name!r} not found under {self.root}")
-        schema = self.schema_of(name)
         if self.fmt == "parquet":
-            reader = self.spark.read
-            if schema is not None:
-                reader = reader.schema(schema)
-            df = reader.parquet(self.path(name))
+            # As stored: undeclared columns stay, and missing ones are seen before any computing.
+            df = self.spark.read.parquet(self.path(name))
         else:
+            schema = self.schema_of(name)
             # Part-file folders or single files; a malformed line still counts
             # as a (null) row.
             df = read_json_lines(self.spark, self.path(name), schema, corrupt_column=None)
@@ -80,9 +78,6 @@ class Dataset:
         return df
 
     def columns_of(self, name: str) -> list[str]:
-        schema = self.schema_of(name)
-        if schema is not None:
-            return schema.fieldNames()
         return self.table(name).columns
 
     def check(self, name: str, *properties: str) -> None:
@@ -96,5 +91,5 @@ class Dataset:
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """One table of a dataset, with its declared schema when known."""
+    """One table of a dataset; JSON is read with its declared schema when known."""
     return Dataset(spark, root, fmt).table(name)

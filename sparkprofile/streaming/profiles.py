@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sparkprofile.functions.columns import col, entity_length
 from sparkprofile.functions.frames import empty_frame
@@ -54,6 +53,12 @@ def _publish(spark: SparkSession, agg: DataFrame, keys: Sequence[str], work: str
     raise ValueError(f"publish must be 'snapshot' or 'changes', not {publish!r}")
 
 
+def _with_every(spark: SparkSession, result: DataFrame, key: str, names: Sequence[str], value: str) -> DataFrame:
+    """One row per listed name; names without rows count 0."""
+    listed = spark.range(1).select(F.explode(F.array(*map(F.lit, names))).alias(key))
+    return listed.join(result, key, "left").select(key, F.coalesce(value, F.lit(0).cast("bigint")).alias(value))
+
+
 def stream_row_counts(
     spark: SparkSession, sources: dict[str, str], work: str, fmt: str = "parquet"
 ) -> DataFrame:
@@ -68,7 +73,7 @@ def stream_row_counts(
     counts = union.groupBy("concept").agg(F.count(F.lit(1)).alias("row_count"))
     checkpoint, out = _paths(work)
     run_available(counts, checkpoint, snapshot_sink(out))
-    return read_snapshot(spark, out, counts.schema)
+    return _with_every(spark, read_snapshot(spark, out, counts.schema), "concept", list(sources), "row_count")
 
 
 def stream_histogram(
@@ -118,7 +123,7 @@ def stream_entity_totals(
     totals = per_row.groupBy("entity_type").agg(F.sum("n").cast("bigint").alias("instances"))
     checkpoint, out = _paths(work)
     run_available(totals, checkpoint, snapshot_sink(out))
-    return read_snapshot(spark, out, totals.schema)
+    return _with_every(spark, read_snapshot(spark, out, totals.schema), "entity_type", types, "instances")
 
 
 def stream_instrumentation_summary(
@@ -203,47 +208,38 @@ def stream_daily_filings(
     spark: SparkSession,
     folder: str,
     work: str,
-    allowed_lateness: str = "1000 days",
     late_after_days: int = LATE_AFTER_DAYS,
     fmt: str = "parquet",
 ) -> DataFrame:
     """(trade_day, on_time, late): trades per UTC trade day, split by filing delay.
 
-    A watermark on the trade date bounds the state: a day's counters are
-    dropped once trades that old can no longer arrive (``allowed_lateness``
-    behind the newest trade seen, which must exceed the longest filing delay).
-    Each micro-batch publishes the days it changed; readers keep the newest row
-    per day.
+    Every micro-batch writes its own counts by day (replaced if it is retried),
+    and reading adds them up. So the result is exact in any order of arrival,
+    however late a trade is, and no state grows with the days seen.
     """
     s = read_stream(spark, folder, TABLE_SCHEMAS["insider_transaction"], fmt)
     late = (
         F.unix_micros(F.col("filed_at")) - F.unix_micros(F.col("transaction_date"))
     ) > F.lit(late_after_days * 86_400_000_000)
-    daily = (
-        s.withWatermark("transaction_date", allowed_lateness)
-        .groupBy(F.window("transaction_date", "1 day").alias("day"))
-        .agg(
-            F.count(F.when(~late, 1)).cast("bigint").alias("on_time"),
-            F.count(F.when(late, 1)).cast("bigint").alias("late"),
-        )
+    trades = s.where(F.col("transaction_date").isNotNull()).select(
+        utc_day(F.col("transaction_date")).alias("trade_day"), late.alias("is_late")
     )
     checkpoint, out = _paths(work)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        upsert_sink(out)(
-            batch.select(utc_day(F.col("day.start")).alias("trade_day"), "on_time", "late"),
-            epoch_id,
-        )
-
-    run_available(daily, checkpoint, write, output_mode="update")
-    schema = T.StructType(
-        [
-            T.StructField("trade_day", T.DateType()),
-            T.StructField("on_time", T.LongType()),
-            T.StructField("late", T.LongType()),
-        ]
+        batch.groupBy("trade_day").agg(
+            F.count(F.when(~F.col("is_late"), 1)).alias("on_time"),
+            F.count(F.when(F.col("is_late"), 1)).alias("late"),
+        ).write.mode("overwrite").parquet(f"{out}/epoch={epoch_id:012d}")
+
+    run_available(trades, checkpoint, write, output_mode="append")
+    schema = "trade_day date, on_time bigint, late bigint"
+    if not path_exists(spark, out):
+        return empty_frame(spark, schema)
+    return (
+        spark.read.schema(schema).parquet(out).groupBy("trade_day")
+        .agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late"))
     )
-    return read_upserts(spark, out, schema, ["trade_day"])
 
 
 def stream_dedup(

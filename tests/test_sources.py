@@ -3,6 +3,7 @@
 import gzip
 import os
 
+import pytest
 from pyspark.sql import types as T
 
 from sparkprofile.schemas import TABLE_SCHEMAS
@@ -107,3 +108,15 @@ def test_small_frames_keep_types_and_awkward_text(spark):
     assert out[2].b != out[2].b
     assert small_frame(spark, [], schema).schema == schema or small_frame(spark, [], schema).count() == 0
     assert empty_frame(spark, "value string, count bigint").dtypes == [("value", "string"), ("count", "bigint")]
+
+
+def test_stored_columns_decide_what_a_table_has(spark, workdir):
+    from sparkprofile.plans.jobs import print_schema_job
+    from sparkprofile.sources.catalog import Dataset, UnknownPropertyError
+
+    spark.sql("select 1 ipo_id, 'x' undeclared").write.parquet(f"{workdir}/ipo_event.parquet")
+    dataset = Dataset(spark, workdir)
+    assert dataset.table("ipo_event").columns == ["ipo_id", "undeclared"]
+    with pytest.raises(UnknownPropertyError):
+        dataset.check("ipo_event", "ipo_status")
+    assert [r.path for r in print_schema_job(spark, workdir, ["ipo_event"]).collect()] == ["ipo_id", "undeclared"]

@@ -77,3 +77,14 @@ def test_stream_histogram_publishing_only_changes(spark, sf0001, workdir):
                                            f"{workdir}/run", publish="changes")
     want = sorted(tuple(r) for r in histogram(df, "transaction_code").collect())
     assert sorted(tuple(r) for r in result.collect()) == want
+
+
+def test_daily_filings_do_not_depend_on_arrival_order(spark, workdir):
+    schema = TABLE_SCHEMAS["insider_transaction"]
+    src, out = f"{workdir}/src", None
+    for year in (2016, 2016, 2012):
+        day = spark.createDataFrame([(datetime(year, 1, 1), datetime(year, 1, 2))], "transaction_date timestamp, filed_at timestamp")
+        day.select(*[F.col(f.name) if f.name in day.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                     for f in schema.fields]).write.mode("append").parquet(src)
+        out = profiles.stream_daily_filings(spark, src, f"{workdir}/run")
+    assert sorted((r.trade_day.year, r.on_time, r.late) for r in out.collect()) == [(2012, 1, 0), (2016, 2, 0)]
