@@ -25,7 +25,7 @@ from sparkprofile.plans.suite import (
     Suite,
     profile,
 )
-from sparkprofile.session import fresh_dir
+from sparkprofile.session import cut_lineage, fresh_dir
 from sparkprofile.sources.catalog import Dataset
 
 
@@ -43,6 +43,7 @@ def yearly_histogram_runs(
     and is stamped with the period's latest ``time_col`` (optionally truncated to
     whole seconds). Rows with a null time are left out. Every period with a row
     gets a marker, so a period whose values are all null is still an (empty) run.
+    The table is read once: values and run times both come from stored counts.
     """
     t = col(time_col)
     bucket = utc_year(t) if period == "year" else utc_month_text(t)
@@ -52,13 +53,13 @@ def yearly_histogram_runs(
     stamp = F.max("_t")
     if truncate_to_seconds:
         stamp = F.date_trunc("second", stamp)
-    runs = base.groupBy("_year").agg(stamp.alias("run_ts"))
-    counts = base.where(F.col("_v").isNotNull()).groupBy("_year", "_v").agg(
-        F.count(F.lit(1)).alias("_n")
+    counts = cut_lineage(
+        base.groupBy("_year", "_v").agg(F.count(F.lit(1)).alias("_n"), F.max("_t").alias("_t"))
     )
+    runs = counts.groupBy("_year").agg(stamp.alias("run_ts"))
     subtype = f"{table}_{prop}"
     # One row per calendar year: a small side that adaptive execution broadcasts.
-    values = counts.join(runs, "_year").select(
+    values = counts.where(F.col("_v").isNotNull()).join(runs, "_year").select(
         F.lit(HISTOGRAM).alias("query"),
         F.lit(subtype).alias("subtype"),
         "run_ts",

@@ -146,15 +146,17 @@ def latest_runs(history: DataFrame) -> DataFrame:
     The newest run is the greatest ``run_ts`` as an instant, found from the
     marker rows (one per run), so an empty newest run is still newest and hides
     older ones. The per-subtype maxima are a small table joined back by a
-    semi-join that adaptive execution broadcasts when its measured size allows.
+    semi-join on the partition columns, so that only the newest runs are read.
     """
+    run = ["run_ts", "run_date", "run_time"]
     newest = (
         history.where(F.col("metric") == MARKER)
         .groupBy("query", "subtype")
-        .agg(F.max("run_ts").alias("run_ts"))
+        .agg(F.max(F.struct(*run)).alias("newest"))
+        .select("query", "subtype", "newest.*")
     )
     return history.where(F.col("metric") != MARKER).join(
-        newest, ["query", "subtype", "run_ts"], "left_semi"
+        newest, ["query", "subtype", *run], "left_semi"
     )
 
 

@@ -2,9 +2,10 @@
 
 A dataset is one folder holding every input table. A table is either a Parquet
 table ``<root>/<name>.parquet`` or a JSON Lines table (``<root>/<name>_table.json``
-for a concept table, ``<root>/<name>.json`` for a document collection). Tables
-are read with their declared schema when one is known, so that requests can be
-validated against the schema before any data is scanned.
+for a concept table, ``<root>/<name>.json`` for a document collection). Unless a
+format is asked for, each table is read in the one it is stored in. JSON is read
+with the declared schema when one is known, so that requests can be validated
+against the schema before any data is scanned.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from sparkprofile.schemas import declared_schema
 from sparkprofile.sources.fs import path_exists
 from sparkprofile.sources.json_scan import read_json_lines
 
+# What follows a table's name in each format, in the order of preference.
+FILE_ENDINGS = {"parquet": ".parquet", "json": "_table.json", "documents": ".json"}
+
 
 class UnknownTableError(ValueError):
     """A request names a table that does not exist in the dataset."""
@@ -33,7 +37,7 @@ class Dataset:
 
     spark: SparkSession
     root: str
-    fmt: str = "parquet"
+    fmt: str | None = None
     schemas: dict[str, T.StructType] = field(default_factory=dict)
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
@@ -45,14 +49,11 @@ class Dataset:
         return ds
 
     def path(self, name: str) -> str:
-        root = self.root.rstrip("/")
-        if self.fmt == "parquet":
-            return f"{root}/{name}.parquet"
-        if self.fmt == "json":
-            return f"{root}/{name}_table.json"
-        if self.fmt == "documents":
-            return f"{root}/{name}.json"
-        raise ValueError(f"unknown table format {self.fmt!r}")
+        """Where the table is, or would be as Parquet if it does not exist."""
+        paths = {fmt: f"{self.root.rstrip('/')}/{name}{end}" for fmt, end in FILE_ENDINGS.items()}
+        if self.fmt is not None:
+            return paths[self.fmt]
+        return next((p for p in paths.values() if path_exists(self.spark, p)), paths["parquet"])
 
     def schema_of(self, name: str) -> T.StructType | None:
         return self.schemas.get(name) or declared_schema(name)
@@ -66,14 +67,15 @@ class Dataset:
             return self._cache[name]
         if not self.exists(name):
             raise UnknownTableError(f"table {name!r} not found under {self.root}")
-        if self.fmt == "parquet":
+        path = self.path(name)
+        if path.endswith(FILE_ENDINGS["parquet"]):
             # As stored: undeclared columns stay, and missing ones are seen before any computing.
-            df = self.spark.read.parquet(self.path(name))
+            df = self.spark.read.parquet(path)
         else:
             schema = self.schema_of(name)
             # Part-file folders or single files; a malformed line still counts
             # as a (null) row.
-            df = read_json_lines(self.spark, self.path(name), schema, corrupt_column=None)
+            df = read_json_lines(self.spark, path, schema, corrupt_column=None)
         self._cache[name] = df
         return df
 
@@ -90,6 +92,6 @@ class Dataset:
                 raise UnknownPropertyError(f"table {name!r} has no property {prop!r}")
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, fmt: str | None = None) -> DataFrame:
     """One table of a dataset; JSON is read with its declared schema when known."""
     return Dataset(spark, root, fmt).table(name)

@@ -40,3 +40,8 @@ def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` completed (its _SUCCESS marker exists)."""
     return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+
+
+def is_unfinished(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write into ``folder`` broke off: its working folder is there, the marker of success is not."""
+    return path_exists(spark, f"{folder.rstrip('/')}/_temporary") and not is_committed(spark, folder)

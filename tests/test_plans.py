@@ -96,6 +96,5 @@ def test_suite_scan_counts(spark, sf001):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     per_table = {t: sum(f"/{t}.parquet" in line for line in scans)
                  for t in ("funding_round", "education_record", "acquisition", "company")}
-    # One shared scan per table, plus one column-pruned scan for top values
-    # where a table has statistics requests.
-    assert per_table == {"funding_round": 2, "education_record": 1, "acquisition": 2, "company": 1}
+    assert per_table == {"funding_round": 1, "education_record": 1, "acquisition": 1, "company": 1}
+    assert "Window" not in plan
