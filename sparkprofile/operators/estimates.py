@@ -65,32 +65,50 @@ def approx_quantiles(
     return wide.select(F.inline(F.array(*rows)))
 
 
-def heavy_hitters(df: DataFrame, label: str, column: Column, support: float = 0.01) -> DataFrame:
+def heavy_hitters(df: DataFrame, columns: dict[str, str], support: float = 0.01) -> DataFrame:
     """(subtype, value, est_count): values holding at least ``support`` of the non-null rows.
 
-    Counts come from a partial + final aggregation (each task combines its own
-    rows first, so a value holding a third of the data costs one row per task in
-    the shuffle); the reported counts are exact, which is within any stated
-    error. The threshold uses n taken from the same aggregated counts.
+    ``columns`` maps labels to SQL expressions of one type. One pass finds all of
+    them with a frequent-items sketch per expression. The sketch tracks so many
+    values that a count is off by at most a hundredth of the threshold; values
+    that this error could hide are reported too. A sketch holds a million values,
+    so ``support`` must be 0.0003 or more.
     """
-    counts = df.where(column.isNotNull()).groupBy(column.alias("value")).agg(
-        F.count(F.lit(1)).alias("est_count")
+    if support < 0.0003:
+        raise ValueError(f"support must be 0.0003 or more, not {support}")
+    # The sketch's error is below 3.5 rows in as many as its table has places (4/3 of the tracked values or more).
+    tracked = max(10_000, int(300 / support))
+    most = int(1.1 / support) + 1
+    wide = df.agg(
+        *[F.expr(f"approx_top_k({c}, {most}, {tracked})").alias(f"top{i}") for i, c in enumerate(columns.values())],
+        *[F.expr(f"count({c})").alias(f"n{i}") for i, c in enumerate(columns.values())],
     )
-    # n as a scalar subquery over the same counts: computed once, and the
-    # counting shuffle is reused rather than repeated.
-    n = counts.agg(F.sum("est_count")).scalar()
-    return counts.where(F.col("est_count") >= F.lit(support) * n).select(
-        F.lit(label).alias("subtype"), "value", F.col("est_count").cast("bigint")
+    found = F.array(*[
+        F.struct(F.lit(label).alias("subtype"), F.col(f"top{i}").alias("top"), F.col(f"n{i}").alias("n"))
+        for i, label in enumerate(columns)
+    ])
+    return (
+        wide.select(F.inline(found))
+        .select("subtype", "n", F.inline("top").alias("value", "est_count"))
+        .where(F.col("value").isNotNull() & (F.col("est_count") >= F.lit(0.99 * support) * F.col("n")))
+        .select("subtype", "value", F.col("est_count").cast("bigint").alias("est_count"))
     )
 
 
-def sampled_histogram(df: DataFrame, column: Column, fraction: float, seed: int) -> DataFrame:
+def sampled_histogram(
+    df: DataFrame, column: Column, fraction: float, seed: int, row_id: Sequence[Column] | None = None
+) -> DataFrame:
     """(value, sampled, est_count): histogram of a Bernoulli row sample scaled up.
 
-    Each row enters the sample independently with probability ``fraction``; the
-    same seed on the same input gives the same sample.
+    Each row enters the sample independently with probability ``fraction``. With
+    ``row_id``, columns that identify a row, the seed alone decides the sample;
+    without, the way Spark splits the input has a part in it.
     """
-    sample = df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    if row_id is None:
+        sample = df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    else:
+        draw = F.pmod(F.xxhash64(F.lit(seed), *row_id), F.lit(1 << 32)) / F.lit(float(1 << 32))
+        sample = df.where(draw < fraction)
     return (
         sample.where(column.isNotNull())
         .groupBy(column.alias("value"))
@@ -211,7 +229,9 @@ def least_squares(df: DataFrame, y: str, x1: str, x2: str) -> DataFrame:
     """One row (n, intercept, coef_1, coef_2, r2): OLS fit of y on x1 and x2.
 
     Solved from centred second moments (variances and covariances), which one
-    numerically stable aggregation provides; no rows reach the driver.
+    numerically stable aggregation provides; no rows reach the driver. If x1 and
+    x2 depend on each other linearly, y is fitted on the one that varies (x1 if
+    both do) and the other's coefficient is 0.
     """
     m = df.agg(
         F.count(F.lit(1)).alias("n"),
@@ -222,8 +242,16 @@ def least_squares(df: DataFrame, y: str, x1: str, x2: str) -> DataFrame:
         F.var_pop(y).alias("syy"),
     )
     det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
-    b1 = F.try_divide(F.col("s22") * F.col("s1y") - F.col("s12") * F.col("s2y"), det)
-    b2 = F.try_divide(F.col("s11") * F.col("s2y") - F.col("s12") * F.col("s1y"), det)
+    # Rounding leaves a determinant near 0 where the exact one is 0.
+    dependent = det <= F.lit(1e-12) * F.col("s11") * F.col("s22")
+    alone_1 = F.when(F.col("s11") > 0, F.col("s1y") / F.col("s11")).otherwise(0.0)
+    alone_2 = F.when(F.col("s11") > 0, 0.0).when(F.col("s22") > 0, F.col("s2y") / F.col("s22")).otherwise(0.0)
+    b1 = F.when(dependent, alone_1).otherwise(
+        F.try_divide(F.col("s22") * F.col("s1y") - F.col("s12") * F.col("s2y"), det)
+    )
+    b2 = F.when(dependent, alone_2).otherwise(
+        F.try_divide(F.col("s11") * F.col("s2y") - F.col("s12") * F.col("s1y"), det)
+    )
     fitted = m.select(
         F.col("n").cast("bigint").alias("n"),
         (F.col("my") - b1 * F.col("m1") - b2 * F.col("m2")).alias("intercept"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkprofile.functions.columns import col
+from sparkprofile.session import cut_lineage
 
 
 def _is_number(dtype: T.DataType) -> bool:
@@ -132,11 +133,11 @@ def column_null_rates(df: DataFrame, table: str) -> DataFrame:
 def value_shares(histograms: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``share`` = count / total count of the rows with the same ``keys``.
 
-    Totals are a small aggregate (one row per key) joined back; adaptive
-    execution broadcasts it when small and splits skewed keys otherwise, so a
-    key with very many values is never gathered into one task.
+    Totals (one row per key) are joined back. Both sides are stored first: Spark
+    splits a hot key only if neither side of the join is an aggregate on it.
     """
-    totals = histograms.groupBy(*keys).agg(F.sum("count").alias("_total"))
+    histograms = cut_lineage(histograms)
+    totals = cut_lineage(histograms.groupBy(*keys).agg(F.sum("count").alias("_total")))
     return histograms.join(totals, list(keys)).withColumn(
         "share", F.col("count") / F.col("_total")
     ).drop("_total")

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from sparkprofile.functions.columns import col
 from sparkprofile.functions.frames import small_frame
 from sparkprofile.operators import estimates
-from sparkprofile.sources.catalog import Dataset
+from sparkprofile.sources.catalog import FILE_ENDINGS, Dataset
 
 # Fraction and seed of the sampled histogram.
 SAMPLE_FRACTION = 0.05
@@ -101,15 +101,13 @@ def approx_heavy_hitters(
     ),
     support: float = 0.01,
 ) -> DataFrame:
-    """Values holding at least ``support`` of a property's non-null rows, with counts."""
+    """Values holding about ``support`` of a property's non-null rows or more, one pass per table."""
     ds = Dataset(spark, root)
-    parts = []
-    for table, path in properties:
-        c = _column(ds, table, path)
-        parts.append(
-            estimates.heavy_hitters(ds.table(table), f"{table}_{path}", c.cast("bigint"), support)
-        )
-    return _union(parts)
+    grouped: dict[str, dict[str, str]] = {}
+    for table, prop in properties:
+        ds.check(table, prop)
+        grouped.setdefault(table, {})[f"{table}_{prop}"] = f"CAST(`{prop}` AS BIGINT)"
+    return _union([estimates.heavy_hitters(ds.table(t), columns, support) for t, columns in grouped.items()])
 
 
 def sampled_histogram(
@@ -120,10 +118,17 @@ def sampled_histogram(
     fraction: float = SAMPLE_FRACTION,
     seed: int = SAMPLE_SEED,
 ) -> DataFrame:
-    """Histogram estimated from a seeded Bernoulli sample of rows."""
+    """Histogram estimated from a seeded Bernoulli sample of rows.
+
+    Rows of a Parquet table are drawn by file name and place in the file, so the
+    same seed gives the same sample however Spark splits the files.
+    """
     ds = Dataset(spark, root)
     c = _column(ds, table, prop)
-    return estimates.sampled_histogram(ds.table(table), c.cast("string"), fraction, seed)
+    row_id = None
+    if ds.path(table).endswith(FILE_ENDINGS["parquet"]):
+        row_id = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    return estimates.sampled_histogram(ds.table(table), c.cast("string"), fraction, seed, row_id)
 
 
 CLIP_SCHEMA = T.StructType(

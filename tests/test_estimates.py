@@ -53,11 +53,19 @@ def test_least_squares_matches_numpy(spark):
     assert abs(r.r2 - r2) < 1e-9 and r.n == 500
 
 
+def test_least_squares_with_dependent_columns_fits_the_varying_one(spark):
+    rows = [(3.0 + 2.0 * x, 0.1 * x, 0.7 * x, 4.0) for x in range(1, 50)]
+    df = spark.createDataFrame(rows, "y double, x1 double, x2 double, c double")
+    for x1, x2, expected in (("x1", "x2", (3, 20, 0)), ("c", "x1", (3, 0, 20)), ("x1", "c", (3, 20, 0))):
+        (r,) = estimates.least_squares(df, "y", x1, x2).collect()
+        assert np.allclose([r.intercept, r.coef_1, r.coef_2, r.r2], [*expected, 1])
+
+
 def test_heavy_hitters_report_exactly_the_frequent_values(spark):
     # One value holds a third of the rows: the skewed case.
     values = [1] * 3400 + [2] * 150 + [3] * 90 + list(range(100, 6460))
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v bigint")
-    out = {r.value: r.est_count for r in estimates.heavy_hitters(df, "t", F.col("v")).collect()}
+    out = {r.value: r.est_count for r in estimates.heavy_hitters(df, {"t": "v"}).collect()}
     n = len(values)
     assert out == {v: c for v, c in {1: 3400, 2: 150, 3: 90}.items() if c >= 0.01 * n}
 

@@ -87,6 +87,19 @@ def test_heavy_hitters_bounds(spark, root):
             assert abs(est - counts[value]) <= 0.001 * n
 
 
+def test_sample_does_not_depend_on_how_files_are_split(spark, root):
+    setting = "spark.sql.files.maxPartitionBytes"
+    whole = spark.conf.get(setting)
+    found = []
+    try:
+        for size in (whole, "64k"):
+            spark.conf.set(setting, size)
+            found.append(sorted(tuple(r) for r in estimates.sampled_histogram(spark, root).collect()))
+    finally:
+        spark.conf.set(setting, whole)
+    assert found[0] and found[0] == found[1]
+
+
 def test_sampled_histogram_scales_its_sample(spark, root):
     a = sorted(tuple(r) for r in estimates.sampled_histogram(spark, root).collect())
     b = sorted(tuple(r) for r in estimates.sampled_histogram(spark, root).collect())

@@ -53,7 +53,7 @@ def test_latest_versions_with_hot_key(spark, skewed):
 
 
 def test_heavy_hitter_and_top_values_with_hot_key(spark, skewed):
-    hh = {r.value: r.est_count for r in heavy_hitters(skewed, "k", F.col("k")).collect()}
+    hh = {r.value: r.est_count for r in heavy_hitters(skewed, {"k": "k"}).collect()}
     assert hh == {7: N // 3}
     tops = [r.value for r in top_values(skewed, ["v"]).orderBy("rank").collect()]
     assert tops == [96.0] * 10
@@ -69,3 +69,32 @@ def test_components_with_a_giant_component(spark):
     sizes = {r.component: r["count"] for r in labels.groupBy("component").count().collect()}
     assert sizes["g00000"] == len({n for g in giant for n in g})
     assert len(sizes) == 501
+
+
+def test_shares_split_a_dominant_key(spark):
+    from sparkprofile.operators.quality import value_shares
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = spark.range(60000, numPartitions=8).selectExpr(
+            "IF(id < 50000, 'hot', concat('k', id % 50)) AS key", "uuid() AS value", "1L AS count"
+        )
+        shares = value_shares(rows, ["key"])
+        hot = shares.where("key = 'hot'")
+        assert shares.count() == 60000 and hot.where("abs(share - 1 / 50000) < 1e-12").count() == 50000
+        shares.collect()
+        assert "skew=true" in shares._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
