@@ -21,15 +21,17 @@ Groups of copies never meet as all pairs:
 * in each posting list, every node is first compared with two heads only, which
   joins groups of near copies;
 * lists whose nodes are all connected by then are done. In the others, the nodes
-  outside the list's largest component are attached to that component, and
-  counted against its nodes and each other by merging the posting lists of their
-  shingles, in blocks of bounded size. This gives exact similarities and emits
-  links only, so no link between different texts is lost.
+  outside the list's largest component are attached to that component. Their
+  agreeing coordinates with its nodes and each other are counted by merging
+  posting lists, in blocks of bounded size, which tells the nodes that have a
+  candidate. Those are counted again on their full shingle sets. This gives exact
+  similarities and emits links only, so no link between different texts is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, groupby, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +46,7 @@ COORDINATES = 48
 MATCHES = 27
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-#: Texts on either side of a block in which shingles are counted.
+#: Nodes on either side of a block in which coordinates or shingles are counted.
 BLOCK_TEXTS = 2000
 
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -124,8 +126,10 @@ def _similar(size: int, min_percent: int):
             at = 0
             lefts, rights = batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()
             left = (s for sets in shingle_sets(lefts, size) for s in sets)
-            right = (s for sets in shingle_sets(rights, size) for s in sets)
-            for a, b in zip(left, right):
+            # Heads of posting lists come many times in a row; their sets are made once.
+            runs = [(text, len(list(same))) for text, same in groupby(rights)]
+            right = (s for sets in shingle_sets([text for text, _ in runs], size) for s in sets)
+            for a, b in zip(left, chain.from_iterable(repeat(s, n) for s, (_, n) in zip(right, runs))):
                 common = len(np.intersect1d(a, b, assume_unique=True))
                 if 100 * common >= min_percent * (len(a) + len(b) - common):
                     kept.append(at)
@@ -248,31 +252,78 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return likely_in(located, wanted, "locator").join(wanted, "locator").dropDuplicates(["locator"])
 
 
-def _counted(size: int, min_percent: int):
-    """Links between the attached texts of a block and its other texts, by merging the texts' posting lists."""
+def _merged(block: pa.Table, sets: list[np.ndarray], enough) -> tuple[np.ndarray, np.ndarray]:
+    """Row pairs of a block: an attached row and one of another component that has ``enough`` in common with it.
 
-    def count(block: pa.Table) -> pa.Table:
+    The elements' posting lists are merged for each attached row; ``enough(common, i)``
+    judges the counts of all rows against row i.
+    """
+    _, elements = np.unique(np.concatenate(sets), return_inverse=True)
+    ends = np.cumsum([len(s) for s in sets])
+    order = np.argsort(elements, kind="stable")
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order]
+    bounds = np.append(0, np.cumsum(np.bincount(elements)))
+    _, components = np.unique(np.array(block.column("component").to_pylist(), dtype=object), return_inverse=True)
+    src, dst = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i in np.flatnonzero(block.column("attached").to_numpy()):
+        own = elements[ends[i] - len(sets[i]) : ends[i]]
+        common = np.zeros(len(sets), np.int64)
+        for part in range(0, len(own), 4096):
+            lists = [rows[bounds[e] : bounds[e + 1]] for e in own[part : part + 4096]]
+            common += np.bincount(np.concatenate(lists), minlength=len(sets))
+        dst.append(np.flatnonzero(enough(common, i) & (components != components[i])))
+        src.append(np.full(len(dst[-1]), i))
+    return np.concatenate(src), np.concatenate(dst)
+
+
+def _colliding(min_percent: int):
+    """Nodes of a block that agree with another component's node in enough coordinates."""
+
+    def colliding(block: pa.Table) -> pa.Table:
+        signatures = np.array(block.column("signature").to_pylist(), np.int32).view(np.uint32)
+        sets = list((np.arange(COORDINATES, dtype=np.uint64) << np.uint64(32)) + signatures)
+        n = block.column("n").to_numpy()
+        comparable = lambda i: np.minimum(n, n[i]) * 100 >= np.maximum(n, n[i]) * min_percent
+        pairs = _merged(block, sets, lambda common, i: (common >= MATCHES) & comparable(i))
+        return pa.table({"node": block.column("node").take(pa.array(np.unique(np.concatenate(pairs))))})
+
+    return colliding
+
+
+def _linked(size: int, min_percent: int):
+    """Links of a block's attached texts to its other texts, from the full shingle sets."""
+
+    def linked(block: pa.Table) -> pa.Table:
         sets = [s for group in shingle_sets(block.column("text").to_pylist(), size) for s in group]
         sizes = np.array([len(s) for s in sets])
-        shingles, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-        order = np.argsort(shingles, kind="stable")
-        rows, (values, firsts) = rows[order], np.unique(shingles[order], return_index=True)
-        bounds = np.append(firsts, len(rows))
-        _, components = np.unique(np.array(block.column("component").to_pylist(), dtype=object), return_inverse=True)
-        src, dst = [], []
-        for i in np.flatnonzero(block.column("attached").to_numpy()):
-            at = np.searchsorted(values, sets[i])
-            common = np.zeros(len(sets), np.int64)
-            for part in range(0, len(at), 4096):
-                lists = [rows[bounds[a] : bounds[a + 1]] for a in at[part : part + 4096]]
-                common += np.bincount(np.concatenate(lists), minlength=len(sets))
-            linked = (100 * common >= min_percent * (sizes + sizes[i] - common)) & (components != components[i])
-            dst.append(np.flatnonzero(linked))
-            src.append(np.full(len(dst[-1]), i))
-        take = lambda found: block.column("node").take(pa.array(np.concatenate(found) if found else np.zeros(0, np.int64)))
-        return pa.table({"src": take(src), "dst": take(dst)})
-
-    return count
+        src, dst = _merged(block, sets, lambda common, i: 100 * common >= min_percent * (sizes + sizes[i] - common))
+        return pa.table({"src": block.column("node").take(pa.array(src)), "dst": block.column("node").take(pa.array(dst))})
+
+    return linked
+
+
+def _cells(members: DataFrame) -> DataFrame:
+    """(cell, node, component, attached): every attached node of a group meets each node of the group in some cell.
+
+    ``members`` is (largest, node, component, attached). A cell takes up to about
+    BLOCK_TEXTS attached nodes and as many others; small groups share cells.
+    """
+    blocks = stored(
+        members.groupBy("largest").agg(F.count("*").alias("n"), F.count_if("attached").alias("n_attached"))
+        .select("largest", "n", *(F.ceil(F.col(c) / BLOCK_TEXTS).cast("int").alias(p) for c, p in (("n_attached", "owns"), ("n", "others")))),
+        "near-blocks",
+    )
+    shared = int(max(1, (blocks.where("others = 1").agg(F.sum("n")).first()[0] or 0) // BLOCK_TEXTS))
+    part = lambda parts: F.pmod(F.xxhash64("node"), F.col(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    rows = members.join(blocks, "largest")
+    asking = rows.where("attached").withColumn("own", part("owns")).withColumn("other", every("others"))
+    asked = rows.withColumn("attached", F.lit(False)).withColumn("other", part("others")).withColumn("own", every("owns"))
+    cell = F.when(F.col("others") == 1, F.pmod(F.xxhash64("largest"), F.lit(shared))).otherwise(F.xxhash64("largest", "own", "other"))
+    return (
+        asking.unionByName(asked).withColumn("cell", cell)
+        .groupBy("cell", "node", "component").agg(F.max("attached").alias("attached"))
+    )
 
 
 def _links_across(
@@ -286,34 +337,24 @@ def _links_across(
         .where("n_components > 1").select("post", "largest"),
         "near-open",
     )
-    # A component's texts in open lists, and the texts attached to it, meet in its blocks.
-    texts = (
-        labelled.join(open_lists, "post")
-        .groupBy("largest", "node", "component").agg(F.lit(1).alias("_"))
-        .select("largest", "node", "component", (F.col("component") != F.col("largest")).alias("attached"))
+    # A component's nodes in open lists, and the nodes attached to it, meet in its cells.
+    members = stored(
+        labelled.join(open_lists, "post").select("largest", "node", "component").distinct()
+        .withColumn("attached", F.col("component") != F.col("largest")),
+        "near-attached",
     )
-    texts = stored(texts, "near-attached")
-    blocks = stored(
-        texts.groupBy("largest").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("parts"), F.count("*").alias("n")), "near-blocks"
-    )
-    shared = int(max(1, (blocks.where("parts = 1").agg(F.sum("n")).first()[0] or 0) // BLOCK_TEXTS))
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    all_parts = F.sequence(F.lit(0), F.col("parts") - 1)
-    row = lambda: texts.join(blocks, "largest").withColumn("part", part)
-    # Every part of the attached texts is counted against every part of all texts.
-    asking = row().where("attached").withColumn("own", F.col("part")).withColumn("other", F.explode(all_parts))
-    asked = row().withColumn("other", F.col("part")).withColumn("own", F.explode(all_parts)).withColumn("attached", F.lit(False))
-    cell = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("largest"), F.lit(shared))).otherwise(F.xxhash64("largest", "own", "other"))
-    rows = (
-        asking.unionByName(asked).withColumn("cell", cell)
-        .groupBy("cell", "node", "component").agg(F.max("attached").alias("attached"))
-        .join(nodes.select("node", "locator"), "node")
+    # Most nodes share single coordinates only: the signatures tell which texts are worth reading.
+    colliding = stored(
+        _cells(members).join(nodes.select("node", "n", "signature"), "node")
+        .groupBy("cell").applyInArrow(_colliding(min_percent), "node binary").distinct(),
+        "near-colliding",
     )
-    rows = stored(rows, "near-cells")
+    close = stored(members.join(colliding, "node"), "near-close")
+    rows = stored(_cells(close).join(nodes.select("node", "locator"), "node"), "near-cells")
     found = _texts(docs, rows.select("locator").distinct())
     return (
         rows.join(found, "locator").select("cell", "node", "component", "attached", "text")
-        .groupBy("cell").applyInArrow(_counted(size, min_percent), "src binary, dst binary").distinct()
+        .groupBy("cell").applyInArrow(_linked(size, min_percent), "src binary, dst binary").distinct()
     )
 
 
