@@ -208,7 +208,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
         lists.join(heads, "post")
         .select("n", F.col("node").alias("src"), F.explode(F.array("central", "drawn")).alias("dst"))
         .where("src != dst").distinct()
-        .join(sizes, "dst").where(_comparable("n", "n_dst", min_percent)).select("src", "dst")
+        .join(sizes, "dst").where(_comparable("n", "n_dst", min_percent))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
     )
     links = _links(docs, nodes, starred, shingle_words, min_percent)
     components = stored(connected_components(nodes.select("node"), links), "near-components")
