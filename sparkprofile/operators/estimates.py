@@ -21,6 +21,9 @@ DEFAULT_RSD = 0.01
 # Accuracy parameter of the quantile sketch: rank error at most 1/accuracy of n.
 DEFAULT_QUANTILE_ACCURACY = 10_000
 
+#: Blocks of values between a number and its double, when values are clipped.
+BLOCKS_PER_OCTAVE = 256
+
 
 def approx_distinct(df: DataFrame, columns: dict[str, Column], rsd: float = DEFAULT_RSD) -> DataFrame:
     """(subtype, approx_distinct) for labelled columns of one table, one pass."""
@@ -121,6 +124,28 @@ def sampled_histogram(
     )
 
 
+def _value_blocks(hist: DataFrame) -> dict:
+    """{label: one row per block of close values} for a histogram (label, v, c).
+
+    A block has its ``least`` and ``most`` value, the count ``n``, and the sums ``a`` of
+    the differences from ``centre`` and ``b`` of their squares.
+    """
+    v, c = F.col("v"), F.col("c")
+    block = F.signum(v) * F.floor(F.log2(F.abs(v) + 1) * BLOCKS_PER_OCTAVE)
+    centre = F.signum("block") * (F.pow(F.lit(2.0), F.abs("block") / BLOCKS_PER_OCTAVE) - 1)
+    d = v - F.col("centre")
+    found = (
+        hist.withColumn("block", block).withColumn("centre", centre)
+        .groupBy("label", "centre")
+        .agg(
+            F.min("v").alias("least"), F.max("v").alias("most"), F.sum("c").alias("n"),
+            F.sum(c * d).alias("a"), F.sum(c * d * d).alias("b"),
+        )
+        .toPandas()
+    )
+    return dict(iter(found.groupby("label")))
+
+
 def sigma_clip_many(values: DataFrame, k: float = 3.0) -> dict:
     """Repeated k-sigma clipping of the ``v`` values of every ``label``, all labels at once.
 
@@ -130,59 +155,73 @@ def sigma_clip_many(values: DataFrame, k: float = 3.0) -> dict:
     every other pass removes a value. The values kept after
     several passes are those inside the intersection of all bounds so far.
 
-    The values are first reduced to a persisted histogram of distinct values
-    per label (one shuffle, partial aggregation), so every pass scans distinct
-    values with their counts rather than rows: amounts rounded to whole units
-    have far fewer distinct values than rows. Moments are weighted sums taken
-    about a shift close to the mean (the previous pass's mean), which keeps the
-    variance numerically stable. Only three numbers per label and pass reach
-    the driver; labels that have converged drop out of later passes.
+    The values are first reduced to a persisted histogram of distinct values per
+    label (one shuffle, partial aggregation), and the histogram to blocks of close
+    values with their count, sum and sum of squares. A pass adds up the blocks that
+    lie inside the bounds and only rereads the distinct values of the blocks that a
+    bound cuts; the histogram is sorted, so Spark skips the rest of it. Blocks are
+    ranges of a fixed relative width: there are at most BLOCKS_PER_OCTAVE * 2048 a
+    label, whatever the number of rows, and they are kept on the driver. Sums are
+    taken about a shift close to the mean (the previous pass's mean), which keeps
+    the variance numerically stable. Labels that have converged drop out of later
+    passes. Nulls and values that are not finite take no part.
 
     Returns {label: dict(passes, kept_n, kept_mean, kept_std, removed_n, low, high)}
     where low and high are the bounds of the last pass.
     """
     v, c = F.col("v"), F.col("c")
     hist = (
-        values.where(v.isNotNull())
+        values.where(F.abs(v) < float("inf"))
         .groupBy("label", "v")
         .agg(F.count(F.lit(1)).alias("c"))
+        .sortWithinPartitions("label", "v")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
+        blocks = _value_blocks(hist)
+
         def moments(intervals: dict, shifts: dict):
-            """Per label: n, mean and population std of the values inside its interval.
-
-            One global aggregation with conditional sums per label: each task
-            reduces its share to one row, so a pass shuffles nothing else.
-            """
-            if not intervals:
-                return {}
-            aggs, order = [], list(intervals)
-            for i, label in enumerate(order):
-                lo, hi = intervals[label]
-                inside = F.col("label") == F.lit(label)
-                if lo is not None:
-                    inside = inside & (v >= F.lit(lo)) & (v <= F.lit(hi))
-                d = v - F.lit(float(shifts.get(label, 0.0)))
-                aggs += [
-                    F.sum(F.when(inside, c)).alias(f"n{i}"),
-                    F.sum(F.when(inside, c * d)).alias(f"a{i}"),
-                    F.sum(F.when(inside, c * d * d)).alias(f"b{i}"),
+            """Per label: n, mean and population std of the values inside its interval."""
+            sums, aggs, cut_values = {}, [], F.lit(False)
+            for i, (label, (lo, hi)) in enumerate(intervals.items()):
+                shift = float(shifts.get(label, 0.0))
+                own = blocks[label]
+                whole = own if lo is None else own[(own["least"] >= lo) & (own["most"] <= hi)]
+                off = whole["centre"] - shift
+                sums[label] = [
+                    int(whole["n"].sum()),
+                    float((whole["a"] + whole["n"] * off).sum()),
+                    float((whole["b"] + 2 * off * whole["a"] + whole["n"] * off * off).sum()),
                 ]
-            row = hist.agg(*aggs).first()
+                if lo is None:
+                    continue
+                cut = own[(own["least"] <= hi) & (own["most"] >= lo) & ((own["least"] < lo) | (own["most"] > hi))]
+                for j, (least, most) in enumerate(zip(cut["least"], cut["most"])):
+                    inside = (F.col("label") == F.lit(label)) & v.between(max(float(least), lo), min(float(most), hi))
+                    d = v - F.lit(shift)
+                    cut_values = cut_values | inside
+                    aggs += [
+                        F.struct(
+                            F.lit(label).alias("label"),
+                            F.sum(F.when(inside, c)).alias("n"),
+                            F.sum(F.when(inside, c * d)).alias("a"),
+                            F.sum(F.when(inside, c * d * d)).alias("b"),
+                        ).alias(f"cut_{i}_{j}")
+                    ]
+            if aggs:
+                for part in hist.where(cut_values).agg(*aggs).first():
+                    for at, figure in enumerate(("n", "a", "b")):
+                        sums[part["label"]][at] += part[figure] or 0
             out = {}
-            for i, label in enumerate(order):
-                n = int(row[f"n{i}"] or 0)
+            for label, (n, a, b) in sums.items():
                 if n == 0:
                     out[label] = (0, None, None)
                     continue
-                base = float(shifts.get(label, 0.0))
-                mean_d = row[f"a{i}"] / n
-                var = max(row[f"b{i}"] / n - mean_d * mean_d, 0.0)
-                out[label] = (n, base + mean_d, var ** 0.5)
+                mean_d = a / n
+                out[label] = (n, float(shifts.get(label, 0.0)) + mean_d, max(b / n - mean_d * mean_d, 0.0) ** 0.5)
             return out
 
-        labels = [r["label"] for r in hist.select("label").distinct().collect()]
+        labels = list(blocks)
         everything = {label: (None, None) for label in labels}
         # A first pass finds the means, a second takes moments about them.
         rough = moments(everything, {})

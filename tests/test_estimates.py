@@ -33,6 +33,17 @@ def test_sigma_clip_matches_brute_force(spark):
     assert r["removed_n"] == 2004 - n
 
 
+def test_sigma_clip_of_skewed_values_takes_many_passes(spark):
+    rng = random.Random(11)
+    values = [round(rng.lognormvariate(3, 2), 2) * rng.choice((1, 1, 1, -1)) for _ in range(3000)] + [0.0] * 40
+    df = spark.createDataFrame([(v,) for v in values + [float("inf"), float("nan"), None]], "v double")
+    r = estimates.sigma_clip(df)
+    passes, n, m, s, low, high = _brute_clip(values)
+    assert passes > 10 and (r["passes"], r["kept_n"], r["removed_n"]) == (passes, n, len(values) - n)
+    assert abs(r["kept_mean"] - m) < 1e-9 * s and abs(r["kept_std"] - s) < 1e-9 * s
+    assert abs(r["low"] - low) < 1e-8 * s and abs(r["high"] - high) < 1e-8 * s
+
+
 def test_sigma_clip_of_no_values(spark):
     r = estimates.sigma_clip(spark.createDataFrame([(None,)], "v double"))
     assert r["kept_n"] == 0 and r["kept_mean"] is None

@@ -83,6 +83,13 @@ def test_instrumentation_report_scans_once(spark, sf001):
     assert _final_plan(instrumentation_report(df)).count("FileScan parquet") == 1
 
 
+def test_annotation_shares_reuse_the_totals(spark, sf001):
+    from sparkprofile.operators.documents import annotation_type_shares
+
+    df = Dataset(spark, sf001).table("annotated_doc")
+    assert "ReusedExchange" in _final_plan(annotation_type_shares(df))
+
+
 def test_suite_scan_counts(spark, sf001):
     from sparkprofile.plans.suite import profile
 
