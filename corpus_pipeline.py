@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprofile.llm.compression_quality import fit_quality, score_quality
+from sparkprofile.llm.compression_quality import fit_quality, labelled_texts, score_quality
 from sparkprofile.llm.line_duplicates import drop_repeated_lines
 from sparkprofile.llm.near_duplicates import representatives
 from sparkprofile.llm.packing import pack_documents
@@ -25,8 +25,7 @@ from sparkprofile.llm.storage import stored
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score 0.5 or more with a classifier fitted on the labelled ones."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
-    model = fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_quality(labelled_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
     return score_quality(docs, model).where("quality_score >= 0.5").select(*docs.columns)
 
 

@@ -103,6 +103,15 @@ def _dictionary(blocks: list[bytes]) -> bytes:
         return b"\n".join(sorted(blocks))[-DICTIONARY_BYTES:] or b"\n"
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """(doc_id, text, quality) of about ``rows`` documents of each label, for :func:`fit_quality`.
+
+    The labels are sampled before the join, so they can be broadcast and no text is shuffled.
+    """
+    drawn = sampled(labels.select("doc_id", "quality"), "doc_id", rows, by="quality")
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+
+
 def fit_quality(labelled: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
     """Learn from rows (doc_id, text, quality 0 or 1), at most about ``rows`` of each label.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprofile.llm.compression_quality import fit_quality, score_quality
+from sparkprofile.llm.compression_quality import fit_quality, labelled_texts, score_quality
 from sparkprofile.llm.language import fit_prototypes, identify_languages
 from sparkprofile.llm.line_duplicates import drop_repeated_lines
 from sparkprofile.llm.near_duplicates import near_duplicates
@@ -68,7 +68,7 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A quality score for every document; a third of them is held out from fitting."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
-    labelled = docs.where(~_held_out(3, 1)).join(_table(spark, sf_dir, "labels").select("doc_id", "quality"), "doc_id")
+    labelled = labelled_texts(docs, _table(spark, sf_dir, "labels").where(~_held_out(3, 1)))
     return score_quality(docs, fit_quality(labelled)).select(
         "doc_id", _held_out(3, 1).alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.5).cast("int").alias("predicted"),
