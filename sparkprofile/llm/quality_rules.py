@@ -4,8 +4,11 @@ Ordinary text of one language has steady characters per token, hardly any bytes
 that the vocabulary lacks, and a steady variety of tokens. A text that passes the
 base rules is rejected if one of the three lies far outside the band of its
 language, or of its script where the language is not known. The bands come from
-the quartiles over all texts that pass the base rules, so no table of languages
-is needed. Measures of short texts vary more, so their bands are wider.
+the quartiles over the distinct texts that pass the base rules, so no table of
+languages is needed and a text with many copies does not set the band. Texts with
+the same least hash of three words in a row count as one: copies always share it,
+near copies mostly, others hardly ever. Measures of short texts vary more, so
+their bands are wider.
 """
 
 from __future__ import annotations
@@ -25,9 +28,9 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 #: A band ends so many interquartile ranges beyond the quartiles: the first, and the second over the root of the words.
 BAND_WIDTH = (1.5, 12.0)
-#: The least interquartile range, as a share of the median, and for the share of bytes.
-LEAST_RANGE, LEAST_BYTE_RANGE = 0.01, 0.01
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
+#: The least interquartile range, about that of ordinary texts: as a share of the median, but for the share of bytes.
+LEAST_RANGES = {"chars_per_token": 0.02, "byte_share": 0.01, "token_entropy": 0.05}
 
 #: First code points of runs of letters and the script they belong to.
 SCRIPTS = (
@@ -38,7 +41,7 @@ SCRIPTS = (
 )
 _FIRSTS = np.array([f for f, _ in SCRIPTS])
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-_MEASURED = "script string, n_tokens long, chars_per_token double, byte_share double, token_entropy double"
+_MEASURED = "least_window long, script string, n_tokens long, chars_per_token double, byte_share double, token_entropy double"
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -106,6 +109,7 @@ def _measured(path: str):
                 bounds = np.append(np.searchsorted(firsts, starts), len(words))
                 at = np.arange(max(0, len(words) - 2))
                 windows = Runs(words)(at, at + 3)
+                signed = windows.view(np.int64)
                 ends = np.append(starts[1:], len(data) + 1) - 1
                 for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
                     text, own = texts[first + i], data[starts[i] : ends[i]]
@@ -115,11 +119,11 @@ def _measured(path: str):
                     share = np.bincount(ids)[np.unique(ids)] / n if n else np.ones(1)
                     rows.append((
                         int(b - a), chars, int(_SYMBOL[own].sum()), repeated_lines(text), repeated_words(windows[a : max(a, b - 2)]),
-                        main_script(text), n, chars / n if n else 0.0, float(tokens.is_byte[ids].mean()) if n else 0.0,
+                        int(signed[a : b - 2].min()) if b - a > 2 else 0, main_script(text), n, chars / n if n else 0.0, float(tokens.is_byte[ids].mean()) if n else 0.0,
                         float(-(share * np.log2(share)).sum() / np.log2(max(n, 2))),
                     ))
-            columns = list(zip(*rows)) or [()] * 10
-            kinds = [pa.int64()] * 5 + [pa.string(), pa.int64()] + [pa.float64()] * 3
+            columns = list(zip(*rows)) or [()] * 11
+            kinds = [pa.int64()] * 6 + [pa.string(), pa.int64()] + [pa.float64()] * 3
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("lang"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
                 names=["doc_id", "lang", *(c.split()[0] for c in f"{_COUNTS}, {_MEASURED}".split(", "))],
@@ -145,8 +149,12 @@ def apply_quality_rules(docs: DataFrame, vocabulary: str | None = None) -> DataF
         .withColumn("band", F.coalesce("lang", F.concat(F.lit("script "), F.col("script")))),
         "quality-measures",
     )
+    distinct = (
+        rows.where("not base_failed").groupBy("band", "least_window")
+        .agg(F.min(F.struct(F.xxhash64(*MEASURES), *MEASURES)).alias("drawn")).select("band", "drawn.*")
+    )
     bands = stored(
-        rows.where("not base_failed").groupBy("band").agg(
+        distinct.groupBy("band").agg(
             *(F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(f"{m}_band") for m in MEASURES)
         ),
         "quality-bands",
@@ -155,10 +163,10 @@ def apply_quality_rules(docs: DataFrame, vocabulary: str | None = None) -> DataF
     inside = []
     for m in MEASURES:
         low, mid, high = (F.get(f"{m}_band", F.lit(i)) for i in range(3))
-        room = width * F.greatest(high - low, F.lit(LEAST_BYTE_RANGE) if m == "byte_share" else mid * LEAST_RANGE)
+        room = width * F.greatest(high - low, F.lit(LEAST_RANGES[m]) * (1 if m == "byte_share" else mid))
         inside.append(F.col(m).between(low - room, high + room))
     return (
         rows.join(bands, "band", "left")
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(reduce(lambda a, b: a & b, inside), F.lit(True)))
-        .drop(*(f"{m}_band" for m in MEASURES))
+        .drop("least_window", *(f"{m}_band" for m in MEASURES))
     )

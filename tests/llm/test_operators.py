@@ -219,6 +219,19 @@ def test_rules_count_words_and_lines(odd, none):
     assert apply_quality_rules(none).count() == 0
 
 
+def test_copies_do_not_set_the_band_of_a_language(spark, sf001):
+    german = spark.read.parquet(f"{sf001}/documents.parquet").where("lang = 'de'").select("doc_id", "lang", "text")
+    alone = {r.doc_id for r in apply_quality_rules(german).where("kept").collect()}
+    text = german.where(F.col("doc_id").isin(list(alone))).orderBy("doc_id").first().text
+    # Made-up near copies: one word of the text is another in each.
+    words = text.split(" ")
+    near = [(-i, "de", " ".join([*words[: i % len(words)], f"neu{i}", *words[i % len(words) + 1 :]])) for i in range(1, 501)]
+    copies = spark.createDataFrame([(-i, "de", text) for i in range(501, 1001)] + near, german.schema)
+    for group in (copies.where("doc_id < -500"), copies.where("doc_id >= -500"), copies):
+        kept = {r.doc_id for r in apply_quality_rules(german.unionByName(group)).where("kept").collect()}
+        assert len(alone - kept) <= 0.05 * len(alone)
+
+
 def test_vectors_against_all_pairs(spark, data_dir):
     table = spark.read.parquet(f"{data_dir}/sf0.01/embeddings.parquet").select("vec_id", "embedding")
     odd_rows = [(20, None), (40, [0.0] * 64), (60, [float("nan")] * 64), (61, [1.0, None] * 32), (None, [1.0] * 64), (62, [1.0])]
