@@ -180,6 +180,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
     doc_id link like others but never name a component; one whose component
     has no doc_id at all is kept. Other columns are ignored.
     """
+    return _grouped(docs, shingle_words, min_percent).drop("component")
+
+
+def _grouped(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """The rows of :func:`near_duplicates` with ``component``, which tells groups apart whatever their doc_ids; null without words."""
     docs = docs.select("doc_id", "text")
     sketches = stored(
         docs.withColumn("locator", row_locator("doc_id", "text")).mapInArrow(
@@ -218,10 +223,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_per
         components = connected_components(nodes.select("node"), links.unionByName(more))
     labels = components.join(nodes.select("node", "least_id"), "node")
     least = stored(labels.groupBy("component").agg(F.min("least_id").alias("component_id")), "near-least")
-    labels = stored(labels.join(least, "component").select("node", "component_id"), "near-labels")
+    labels = stored(labels.join(least, "component").select("node", "component", "component_id"), "near-labels")
     own = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return sketches.drop("signature").join(labels, "node", "left").select(
-        "doc_id", "locator", "n_shingles", own.alias("component_id"), F.col("doc_id").eqNullSafe(own).alias("kept")
+        "doc_id", "locator", "n_shingles", own.alias("component_id"), F.col("doc_id").eqNullSafe(own).alias("kept"), "component"
     )
 
 
@@ -365,10 +370,10 @@ def representatives(docs: DataFrame, **options) -> DataFrame:
     Of repeated rows, and of several kept rows of one group that share a doc_id,
     one stays. Documents without words belong to no group and all stay.
     """
-    found = near_duplicates(docs, **options).where("kept")
-    single = found.where("n_shingles > 0").groupBy("component_id").agg(F.min("locator").alias("locator"), F.lit(False).alias("all"))
+    found = _grouped(docs, **options).where("kept")
+    single = found.where("n_shingles > 0").groupBy("component").agg(F.min("locator").alias("locator"), F.lit(False).alias("all"))
     empty = found.where("n_shingles = 0").groupBy("locator").agg(F.lit(True).alias("all"))
-    kept = stored(single.drop("component_id").unionByName(empty), "near-kept")
+    kept = stored(single.drop("component").unionByName(empty), "near-kept")
     return (
         located_rows(docs).join(kept, "locator")
         .withColumn("copy", F.expr("row_number() over (partition by locator order by locator)"))

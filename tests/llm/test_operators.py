@@ -109,6 +109,13 @@ def test_near_duplicates_of_odd_rows(odd, none):
     assert representatives(none).count() == 0
 
 
+def test_unrelated_documents_stay_whatever_their_ids(spark):
+    text = lambda word: " ".join(f"{word}{i}" for i in range(40))
+    rows = [(None, text("a")), (None, text("b")), (None, text("b")), (5, text("c")), (5, text("d")), (6, text("d"))]
+    kept = representatives(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in kept) == [(0, "a"), (0, "b"), (5, "c"), (5, "d")]
+
+
 def test_budgets_are_met_exactly():
     assert knapsack([7, 5], [2, 1], 12) == [1, 1]
     assert knapsack([7, 5], [2, 1], 13) == [1, 1]
