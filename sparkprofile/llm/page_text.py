@@ -5,7 +5,8 @@ the page, text inside menus, footers, forms, adverts, reader comments and the li
 does not. What stands outside both is decided by a suffix array for each host: the
 pages' words outside the article are laid end to end, and a run of ``MIN_RUN``
 words or more that occurs on ``MIN_PAGES`` distinct pages is boilerplate. The runs
-that are unique stay.
+that are unique stay. Pages without an article count once if their open text is the
+same, since copies of a page under several addresses do not make its text boilerplate.
 
 The suffix array is only sorted to the depth that counts: suffixes that agree in
 their first ``MIN_RUN`` words are neighbours in it, so grouping them by host and
@@ -147,9 +148,9 @@ def _suffixes(min_run: int):
                 keys.append(Runs(words)(at, at + min_run).view(np.int64))
             take = pa.array(np.concatenate(rows) if rows else np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("page").take(take), batch.column("host").take(take),
+                [*(batch.column(c).take(take) for c in ("page", "host", "witness")),
                  pa.array(np.concatenate(places).astype(np.int32) if rows else []), pa.array(np.concatenate(keys) if rows else [])],
-                names=["page", "host", "place", "suffix"],
+                names=["page", "host", "witness", "place", "suffix"],
             )
 
     return suffixes
@@ -180,8 +181,9 @@ def main_text(pages: DataFrame, min_run: int = MIN_RUN, min_pages: int = MIN_PAG
     """(page_id, url, text, n_chars) for every row of ``pages`` (page_id, url, html).
 
     Blocks are joined by line feeds; a page without main text has an empty text,
-    as has null html. Pages without url count as one host. Repeated rows are one
-    page when runs are counted, and each has its text. Other columns are ignored.
+    as has null html. Pages without url count as one host. Repeated rows, and pages
+    without an article whose open text is the same, are one page when runs are
+    counted, and each has its text. Other columns are ignored.
     """
     page = F.struct("page_id", "url", row_locator("page_id", "url", "html").alias("locator"))
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
@@ -194,13 +196,16 @@ def main_text(pages: DataFrame, min_run: int = MIN_RUN, min_pages: int = MIN_PAG
     )
     # Only pages with text that the markup leaves open need the runs; every page is evidence for them.
     undecided = F.exists("blocks", lambda b: b["kind"] == UNMARKED)
+    open_texts = F.transform(F.filter("blocks", lambda b: b["kind"] == UNMARKED), lambda b: b["text"])
+    copied = undecided & ~F.exists("blocks", lambda b: b["kind"] == MAIN)
     suffixes = stored(
         parsed.where(F.exists("blocks", lambda b: b["kind"] != MAIN))
-        .mapInArrow(_suffixes(min_run), f"page {kind}, host string, place int, suffix long"),
+        .withColumn("witness", F.when(copied, F.xxhash64(open_texts)).otherwise(F.col("page.locator")))
+        .mapInArrow(_suffixes(min_run), f"page {kind}, host string, witness long, place int, suffix long"),
         "page-suffixes",
     )
     runs = stored(
-        suffixes.select("host", "suffix", "page.locator").distinct().groupBy("host", "suffix").count()
+        suffixes.select("host", "suffix", "witness").distinct().groupBy("host", "suffix").count()
         .where(F.col("count") >= min_pages).select("host", "suffix"),
         "page-runs",
     )

@@ -154,6 +154,14 @@ def test_pages_keep_the_article_only(spark, sf0001):
         assert texts[r.page_id] == "\n".join(b for b in blocks if b)
 
 
+def test_copies_of_a_page_without_an_article_keep_their_text(spark):
+    text, site = " ".join(WORDS[:30]), "every page of this site says so"
+    rows = [(i, f"http://h.example/{i}", f"<nav>menu {i}</nav><p>{text}</p><p>{site}</p>") for i in range(3)]
+    rows += [(i, f"http://h.example/{i}", f"<p>page {i}</p><p>{site}</p>") for i in range(3, 6)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: text if i < 3 else f"page {i}" for i in range(6)}
+
+
 def test_packing_is_gapless_and_keeps_the_ids(documents, odd, none):
     from tokenizers import Tokenizer
 
