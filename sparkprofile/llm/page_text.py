@@ -38,6 +38,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp", "noembed", "noframes"}
 _MAIN_TAGS = {"article", "main"}
+_MAIN_START = re.compile(r"<(?:article|main)[\s/>]", re.IGNORECASE)
 #: Elements that never hold the article's text.
 _BOILERPLATE_TAGS = {
     "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "template", "svg", "canvas", "object", "audio", "video",
@@ -50,6 +51,15 @@ _BOILERPLATE_WORDS = {
     "pagination", "pager", "contentinfo", "complementary", "search", "alert", "notice", "notices", "widget",
 }
 _OUTER_WORDS = {"header", "masthead", "topbar", "toolbar", "login", "legal", "copyright"}
+#: Words that stand beside these in the names of such elements; any other word makes it a name of the text's own.
+_FURNITURE_WORDS = {
+    "area", "article", "articles", "bar", "block", "box", "btn", "button", "buttons", "container", "entry", "feed", "form", "group",
+    "icons", "inline", "inner", "item", "items", "links", "list", "media", "module", "panel", "post", "posts", "reader", "readers",
+    "section", "signup", "slot", "stories", "thread", "unit", "user", "widgets", "wrap", "wrapper",
+}
+#: Elements whose id counts in the text; those of headings, sections and phrases are made from titles.
+_NAMED_TAGS = {"div", "ul", "ol", "table"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
     "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
@@ -58,15 +68,22 @@ _INLINE = {
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 
-def _is_boilerplate(tag: str, attributes: str, inside_main: bool) -> bool:
+def _words(name: str) -> set[str]:
+    return {w for w in re.split(r"[^a-z]+", name) if len(w) > 1}
+
+
+def _is_boilerplate(tag: str, attributes: str, inside_main: bool, in_text: bool) -> bool:
+    """Whether an element is boilerplate; ``in_text``: the article's text may stand around it, so names must match whole."""
     if tag in _BOILERPLATE_TAGS or (tag == "header" and not inside_main):
         return True
     if tag in ("html", "body") or "=" not in attributes:
         return False
-    words = {
-        w for m in _ATTRIBUTE.finditer(attributes) for w in re.split(r"[^a-z]+", (m[2] or m[3] or m[4] or "").lower())
-    }
-    return bool(words & _BOILERPLATE_WORDS) or (not inside_main and bool(words & _OUTER_WORDS))
+    found = [(m[1].lower(), (m[2] or m[3] or m[4] or "").lower().split()) for m in _ATTRIBUTE.finditer(attributes)]
+    titled = tag in _HEADINGS or in_text and (tag not in _NAMED_TAGS or any(k == "class" and "section" in names for k, names in found))
+    names = [_words(name) for kind, own in found if kind != "id" or not titled for name in own]
+    if not inside_main and any(words & _OUTER_WORDS for words in names):
+        return True
+    return any(words & _BOILERPLATE_WORDS and (not in_text or words <= _BOILERPLATE_WORDS | _FURNITURE_WORDS) for words in names)
 
 
 def page_blocks(page: str) -> list[tuple[int, str]]:
@@ -76,6 +93,7 @@ def page_blocks(page: str) -> list[tuple[int, str]]:
     element left open ends with the article, main or body element around it.
     """
     blocks, held = [], []
+    no_main = not _MAIN_START.search(page)
     main = 0  # article and main elements around the text
     left, depth, inner = "", 0, 0  # the boilerplate element we are in, how deep, and article elements open inside it
 
@@ -115,7 +133,7 @@ def page_blocks(page: str) -> list[tuple[int, str]]:
             if left:
                 depth += tag == left
                 inner += tag in _MAIN_TAGS
-            elif _is_boilerplate(tag, found[3], main > 0):
+            elif _is_boilerplate(tag, found[3], main > 0, main > 0 or no_main):
                 close()
                 left, depth, inner = tag, 1, 0
             elif tag in _MAIN_TAGS:

@@ -18,7 +18,7 @@ from sparkprofile.llm.language import fit_prototypes, identify_languages
 from sparkprofile.llm.near_duplicates import near_duplicates, representatives
 from sparkprofile.llm.nearest_vectors import nearest_vectors
 from sparkprofile.llm.packing import BestFit, pack_documents
-from sparkprofile.llm.page_text import main_text
+from sparkprofile.llm.page_text import MARKED, main_text, page_blocks
 from sparkprofile.llm.quality_rules import apply_quality_rules
 from sparkprofile.llm.source_mix import fit_budget, knapsack, mix_sources, mixing_plan
 
@@ -162,6 +162,15 @@ def test_copies_of_a_page_without_an_article_keep_their_text(spark):
     assert got == {i: text if i < 3 else f"page {i}" for i in range(6)}
 
 
+@pytest.mark.parametrize("around", ["<article>%s</article>", "<main>%s</main>", "<body>%s</body>"])
+def test_names_made_from_titles_are_no_boilerplate(around):
+    text = """<h2 id="related-work">A</h2><section id="search-methods"><p>B</p></section><section id="social-impact">C</section>
+      <div class="section" id="comments">D</div><div class="notice-periods">E</div><h3><span id="Search">F</span></h3>"""
+    rest = """<div class="ad">1</div><div class="reader-comments">2</div><div id="related-posts">3</div><ul class="x share-buttons">4</ul>"""
+    blocks = page_blocks(around % (text + rest))
+    assert [t for kind, t in blocks if kind != MARKED] == list("ABCDEF") and [t for kind, t in blocks if kind == MARKED] == list("1234")
+
+
 def test_packing_is_gapless_and_keeps_the_ids(documents, odd, none):
     from tokenizers import Tokenizer
 
