@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprofile.llm.compression_quality import fit_quality, labelled_texts, score_quality
+from sparkprofile.llm.hidden_markov import score_texts
 from sparkprofile.llm.language import fit_prototypes, identify_languages
 from sparkprofile.llm.line_duplicates import drop_repeated_lines
 from sparkprofile.llm.near_duplicates import near_duplicates
@@ -78,3 +79,11 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return nearest_vectors(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def text_log_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log10 probability of every document, by word counts and by hidden states; a fifth is held out from fitting."""
+    held_out = _held_out(5, 1)
+    return score_texts(_table(spark, sf_dir, "documents"), ~held_out).select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
