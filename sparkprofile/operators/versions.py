@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkprofile.functions.columns import col
 from sparkprofile.sources.fs import is_committed, list_children
@@ -70,14 +71,16 @@ class CurrentTable:
     def exists(self) -> bool:
         return bool(self._versions())
 
-    def read(self) -> DataFrame:
+    def read(self, schema: T.StructType | None = None) -> DataFrame:
+        """The current version; a partitioned table without rows can only be read with its ``schema``."""
         latest = self._versions()[-1]
-        return self.spark.read.parquet(f"{self.path}/version={latest:06d}")
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.path}/version={latest:06d}")
 
-    def write(self, df: DataFrame) -> None:
+    def write(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
         folders = self._folders()
         nxt = (folders[-1] + 1) if folders else 1
-        df.write.mode("errorifexists").parquet(f"{self.path}/version={nxt:06d}")
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{self.path}/version={nxt:06d}")
 
 
 def upsert_latest(table: CurrentTable, batch: DataFrame, key: str, order: str) -> None:

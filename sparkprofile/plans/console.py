@@ -36,12 +36,14 @@ def yearly_histogram_runs(
     prop: str,
     truncate_to_seconds: bool = False,
     period: str = "year",
+    stamp_at_end: bool = False,
 ) -> DataFrame:
     """Metrics of one histogram run per UTC calendar year (or month) of ``time_col``.
 
     A period's run holds the exact histogram of ``prop`` over that period's rows
     and is stamped with the period's latest ``time_col`` (optionally truncated to
-    whole seconds). Rows with a null time are left out. Every period with a row
+    whole seconds), or with ``stamp_at_end`` with the first instant after its month.
+    Rows with a null time are left out. Every period with a row
     gets a marker, so a period whose values are all null is still an (empty) run.
     The table is read once: values and run times both come from stored counts.
     """
@@ -53,6 +55,9 @@ def yearly_histogram_runs(
     stamp = F.max("_t")
     if truncate_to_seconds:
         stamp = F.date_trunc("second", stamp)
+    if stamp_at_end:
+        following = F.add_months(F.to_date(F.date_format(utc_wallclock(stamp), "yyyy-MM-01")), 1)
+        stamp = F.to_timestamp(F.concat(following.cast("string"), F.lit("T00:00:00Z")))
     counts = cut_lineage(
         base.groupBy("_year", "_v").agg(F.count(F.lit(1)).alias("_n"), F.max("_t").alias("_t"))
     )

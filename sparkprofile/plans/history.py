@@ -1,8 +1,10 @@
 """The result history: every run's metrics, partitioned by query, sub-type, date and time.
 
-Runs are stored as Parquet partitioned ``query/subtype/run_date/run_time`` with
-dynamic partition overwrite, so rewriting a run replaces exactly that run and
-nothing else. Each (query, sub-type) of a run carries one marker row
+Each filing writes its metrics as Parquet to a folder of its own and then adds a
+small commit record that names the runs in it. A run's current version is the one
+in its newest committed filing, so filing a run again replaces exactly that run,
+results that were opened before stay readable as they were, and a filing that
+breaks off is never seen. Each (query, sub-type) of a run carries one marker row
 (``metric = 'run'``), so an empty run still exists, replaces an older version of
 itself and is found as the newest run. The history is always read back with an
 explicit schema, so partition values such as '007' keep their text.
@@ -10,6 +12,7 @@ explicit schema, so partition values such as '007' keep their text.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +21,7 @@ from pyspark.sql import types as T
 
 from sparkprofile.functions.frames import empty_frame
 from sparkprofile.functions.time import utc_date_text, utc_time_text
-from sparkprofile.sources.fs import path_exists
+from sparkprofile.sources.fs import is_committed, list_children
 
 METRIC_FIELDS = [
     T.StructField("query", T.StringType(), True),
@@ -47,6 +50,10 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 
+COMMIT_SCHEMA = T.StructType(
+    [f for f in HISTORY_SCHEMA if f.name in PARTITION_COLUMNS + ["run_ts"]] + [T.StructField("filing", T.StringType(), True)]
+)
+
 MARKER = "run"
 
 
@@ -85,11 +92,9 @@ def marker_rows(metrics: DataFrame) -> DataFrame:
     )
 
 
-def write_history(metrics: DataFrame, root: str) -> None:
-    """Store the metrics of one or more runs, replacing those runs if they exist.
-
-    ``metrics`` must already hold its marker rows (see :func:`marker_rows`).
-    """
+def write_filing(metrics: DataFrame, root: str) -> str:
+    """Write the metrics of one or more runs as a new filing, not yet visible; returns its name."""
+    filing = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
     out = metrics.select(*METRIC_COLUMNS).select(
         "*",
         utc_date_text(F.col("run_ts")).alias("run_date"),
@@ -98,20 +103,61 @@ def write_history(metrics: DataFrame, root: str) -> None:
     # Rebalance by the partition columns: adaptive execution packs each run
     # folder's rows into few right-sized files and splits a very large
     # sub-type over several tasks instead of one.
-    (
-        out.hint("rebalance", *PARTITION_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(root)
-    )
+    out.hint("rebalance", *PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS).parquet(f"{root}/runs/filing={filing}")
+    return filing
+
+
+def commit_filing(spark: SparkSession, root: str, filing: str) -> None:
+    """Make the runs of a filing the current ones, all at once."""
+    written = spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/runs/filing={filing}")
+    runs = written.groupBy(*PARTITION_COLUMNS).agg(F.max("run_ts").alias("run_ts"))
+    runs.coalesce(1).write.parquet(f"{root}/commits/filing={filing}")
 
 
-def read_history(spark: SparkSession, root: str) -> DataFrame:
-    """The whole history with its explicit schema (empty if nothing was stored)."""
-    if not path_exists(spark, root):
+def write_history(metrics: DataFrame, root: str) -> None:
+    """Store the metrics of one or more runs, replacing those runs if they exist.
+
+    ``metrics`` must already hold its marker rows (see :func:`marker_rows`).
+    """
+    commit_filing(metrics.sparkSession, root, write_filing(metrics, root))
+
+
+def newest_filing(spark: SparkSession, root: str) -> str | None:
+    """The name of the last filing that was committed; names ascend with time."""
+    folders = [name for name, _ in list_children(spark, f"{root}/commits") if name.startswith("filing=")]
+    return next((f.removeprefix("filing=") for f in reversed(folders) if is_committed(spark, f"{root}/commits/{f}")), None)
+
+
+def _up_to(spark: SparkSession, path: str, schema: T.StructType, filing: str) -> DataFrame:
+    # Spark takes two scans of one folder for the same, whatever files they found; the condition keeps
+    # results apart that were opened at different times and meet in one query.
+    return spark.read.schema(schema).option("basePath", path).parquet(path).where(F.col("filing") <= filing)
+
+
+def current_runs(spark: SparkSession, root: str) -> DataFrame:
+    """(query, subtype, run_date, run_time, run_ts, filing) of every run's current version."""
+    newest = newest_filing(spark, root)
+    if newest is None:
+        return empty_frame(spark, COMMIT_SCHEMA)
+    # Two runs within a second share a folder name, and the later filing replaces both.
+    commits = _up_to(spark, f"{root}/commits", COMMIT_SCHEMA, newest)
+    latest = commits.groupBy(*PARTITION_COLUMNS).agg(F.max(F.struct("filing", "run_ts")).alias("latest"))
+    return latest.select(*PARTITION_COLUMNS, "latest.run_ts", "latest.filing")
+
+
+def read_history(spark: SparkSession, root: str, runs: DataFrame | None = None) -> DataFrame:
+    """The current version of all runs, or of ``runs``, with the explicit schema (empty if nothing was stored).
+
+    The commit records are a small table, so the join with them only opens the
+    folders of current filings.
+    """
+    newest = newest_filing(spark, root)
+    if newest is None:
         return empty_frame(spark, HISTORY_SCHEMA)
-    return spark.read.schema(HISTORY_SCHEMA).option("basePath", root).parquet(root)
+    keys = [*PARTITION_COLUMNS, "filing"]
+    stored = _up_to(spark, f"{root}/runs", T.StructType([*HISTORY_SCHEMA.fields, COMMIT_SCHEMA["filing"]]), newest)
+    current = (current_runs(spark, root) if runs is None else runs).select(*keys)
+    return stored.join(current, keys, "left_semi").select(*HISTORY_SCHEMA.fieldNames())
 
 
 def run_filter(query: str | None, subtype: str | None, run_ts: datetime | str) -> Column:

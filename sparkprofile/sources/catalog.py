@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from sparkprofile.schemas import declared_schema
 from sparkprofile.sources.fs import path_exists
-from sparkprofile.sources.json_scan import read_json_lines
+from sparkprofile.sources.json_scan import infer_json_schema, read_json_lines
 
 # What follows a table's name in each format, in the order of preference.
 FILE_ENDINGS = {"parquet": ".parquet", "json": "_table.json", "documents": ".json"}
@@ -79,6 +79,12 @@ class Dataset:
         self._cache[name] = df
         return df
 
+    def stored_schema(self, name: str) -> T.StructType:
+        """The table's schema as its files hold it; for JSON it is inferred from every line, declared types aside."""
+        if name in self._cache or not self.exists(name) or self.path(name).endswith(FILE_ENDINGS["parquet"]):
+            return self.table(name).schema
+        return infer_json_schema(self.spark, self.path(name))
+
     def columns_of(self, name: str) -> list[str]:
         return self.table(name).columns
 

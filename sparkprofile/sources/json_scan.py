@@ -63,3 +63,11 @@ def infer_json_schema(spark: SparkSession, path: str) -> T.StructType:
     if is_directory(spark, path):
         reader = reader.option("pathGlobFilter", "part*")
     return reader.json(path).schema
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(value): the raw lines of a JSON Lines file, or of the ``part*`` files of a folder; blank ones are left out."""
+    reader = spark.read
+    if is_directory(spark, path):
+        reader = reader.option("pathGlobFilter", "part*")
+    return reader.text(path).where("trim(value) <> ''")

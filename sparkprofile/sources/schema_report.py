@@ -1,10 +1,14 @@
-"""Schema discovery: a collection's schema as one row per field at every depth."""
+"""Schema discovery: a collection's schema as one row per field at every depth, from metadata or from every stored line."""
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkprofile.functions.frames import small_frame
@@ -90,3 +94,64 @@ def compare_schemas(spark: SparkSession, before: T.StructType, after: T.StructTy
             status = "same"
         rows.append((path, tb, ta, status))
     return small_frame(spark, rows, SCHEMA_DRIFT_SCHEMA)
+
+
+_KINDS = {dict: "object", list: "array", str: "string", bool: "boolean", int: "number", float: "number"}
+#: Paths a task counts before it hands them on; only data used as field names gets there.
+_COUNTED_PATHS = 100_000
+
+
+def _count_values(value, path: str, found: Counter) -> None:
+    """Count what lies below an object or array by (path, kind); elements share the path of their array."""
+    open_ = [(value, path)]
+    while open_:
+        value, path = open_.pop()
+        if isinstance(value, list):
+            open_ += [(v, path) for v in value if isinstance(v, (dict, list))]
+            continue
+        for name, inner in value.items():
+            if inner is not None:
+                own = f"{path}.{name}" if path else name
+                found[own, _KINDS[type(inner)]] += 1
+                if isinstance(inner, (dict, list)):
+                    open_.append((inner, own))
+
+
+def _counted_kinds(batches):
+    columns = ["path", "kind", "occurrences", "documents"]
+    rows = lambda occurrences, documents: pa.RecordBatch.from_pylist(
+        [dict(zip(columns, (*key, n, documents[key]))) for key, n in occurrences.items()],
+        pa.schema([("path", pa.string()), ("kind", pa.string()), ("occurrences", pa.int64()), ("documents", pa.int64())]),
+    )
+    occurrences, documents = Counter(), Counter()
+    for batch in batches:
+        for line in batch.column(0).to_pylist():
+            try:
+                document = json.loads(line)
+            except (ValueError, RecursionError):
+                continue
+            if isinstance(document, dict):
+                found = Counter()
+                _count_values(document, "", found)
+                occurrences.update(found)
+                documents.update(found.keys())
+        if len(occurrences) > _COUNTED_PATHS:
+            yield rows(occurrences, documents)
+            occurrences, documents = Counter(), Counter()
+    yield rows(occurrences, documents)
+
+
+def discover_json_fields(lines: DataFrame) -> DataFrame:
+    """(path, kind, occurrences, documents) of every field in ``lines``, a table of one column with a JSON object in each row.
+
+    No schema is assumed: a path that holds several kinds of value has a row for
+    each. Fields of objects in an array stand under the array's path; array elements
+    have no row of their own, nor have nulls. ``documents`` counts the lines with at
+    least one such value. Lines that are no JSON object count for nothing; of a
+    repeated field name in one object the last value counts. Every task adds up its
+    own lines, so little more than the schema itself is shuffled.
+    """
+    return (
+        lines.mapInArrow(_counted_kinds, "path string, kind string, occurrences long, documents long")
+        .groupBy("path", "kind").agg(F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
+    )
