@@ -25,8 +25,6 @@ DICTIONARY_BYTES = 65_536
 LEVEL = 3
 #: Labelled rows of each label to learn from, at most: half for the dictionaries, half for the curve.
 TRAINING_ROWS = 3_000
-#: Blocks of a training text that go into a dictionary's sample.
-TRAINING_BLOCKS = 2
 #: Added to the sum of sizes, so that a few words are weak evidence.
 _PRIOR_BYTES = 100
 
@@ -81,9 +79,8 @@ def _sampled_blocks(batches):
         blocks, labels = [], []
         for text, quality in zip(batch.column("text").to_pylist(), batch.column("quality").to_pylist()):
             own = _blocks(text)
-            picked = {int(i) for i in np.linspace(0, len(own) - 1, TRAINING_BLOCKS)} if own else ()
-            blocks += [own[i] for i in sorted(picked)]
-            labels += [quality] * len(picked)
+            blocks += own
+            labels += [quality] * len(own)
         yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.binary()), pa.array(labels, pa.int32())], names=["block", "quality"])
 
 

@@ -11,7 +11,8 @@ same, since copies of a page under several addresses do not make its text boiler
 The suffix array is only sorted to the depth that counts: suffixes that agree in
 their first ``MIN_RUN`` words are neighbours in it, so grouping them by host and
 the hash of these words finds the same runs, and a host with most of the pages is
-spread over all tasks.
+spread over all tasks. Only hosts with a page that the markup leaves open need one;
+all other pages are done after one look at them.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkprofile.llm.storage import row_locator, stored
+from sparkprofile.llm.storage import likely_in, row_locator, stored
 from sparkprofile.llm.text_arrays import Runs, word_hashes
 
 MIN_RUN = 6
@@ -152,6 +153,16 @@ def _parsed(batches):
         yield pa.RecordBatch.from_arrays([batch.column("page"), batch.column("host"), blocks], names=["page", "host", "blocks"])
 
 
+def _decided(batches):
+    """The text of every page that the markup decides; null for the others."""
+    for batch in batches:
+        texts = []
+        for page in batch.column("html").to_pylist():
+            blocks = page_blocks(page or "")
+            texts.append(None if any(k == UNMARKED for k, _ in blocks) else "\n".join(t for k, t in blocks if k == MAIN))
+        yield pa.RecordBatch.from_arrays([*batch.select(["page", "host"]).columns, pa.array(texts, pa.string())], names=["page", "host", "text"])
+
+
 def _suffixes(min_run: int):
     def suffixes(batches):
         """The first words of every suffix of the page's words outside the article."""
@@ -206,8 +217,15 @@ def main_text(pages: DataFrame, min_run: int = MIN_RUN, min_pages: int = MIN_PAG
     page = F.struct("page_id", "url", row_locator("page_id", "url", "html").alias("locator"))
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     kind = "struct<page_id:%s,url:%s,locator:bigint>" % tuple(dict(pages.dtypes)[c] for c in ("page_id", "url"))
+    located = pages.select(page.alias("page"), host.alias("host"), "html")
+    decided = stored(located.mapInArrow(_decided, f"page {kind}, host string, text string"), "page-decided")
+    result = lambda texts: texts.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+    hosts = decided.where("text is null").select(F.xxhash64("host").alias("host_key"))
+    if hosts.isEmpty():
+        return result(decided)
+    of_hosts = likely_in(located.withColumn("host_key", F.xxhash64("host")), hosts, "host_key").select("page", "host", "html")
     parsed = stored(
-        pages.select(page.alias("page"), host.alias("host"), "html").mapInArrow(
+        of_hosts.mapInArrow(
             _parsed, f"page {kind}, host string, blocks array<struct<kind:int,text:string>>"
         ),
         "page-blocks",
@@ -231,8 +249,8 @@ def main_text(pages: DataFrame, min_run: int = MIN_RUN, min_pages: int = MIN_PAG
         suffixes.join(parsed.where(undecided).select("page.locator").distinct(), F.col("page.locator") == F.col("locator"), "left_semi")
         .join(runs, ["host", "suffix"]).groupBy("page.locator").agg(F.collect_set("place").alias("repeated"))
     )
-    return (
-        parsed.withColumn("locator", F.col("page.locator")).join(repeated, "locator", "left")
+    joined = (
+        parsed.where(undecided).withColumn("locator", F.col("page.locator")).join(repeated, "locator", "left")
         .select("page", "blocks", "repeated").mapInArrow(_joined(min_run), f"page {kind}, text string")
-        .select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
     )
+    return result(decided.where("text is not null").select("page", "text").unionByName(joined))

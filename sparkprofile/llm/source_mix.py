@@ -3,7 +3,8 @@
 Sources share as many words as the corpus has, by weight; a source's target
 stops at ``max_repeats`` times its size and the excess goes to the others. A
 target is met by taking every document of the source as often as it fits whole,
-and one more copy of some documents for the rest. Which documents only depends
+and one more copy of some documents for the rest, or several where single ones
+don't add up to it. Which documents only depends
 on their exact lengths, so the choice is made on the counts by length: most of
 the rest goes to the lengths in proportion to their counts, and the last
 ``EXACT_WORDS`` words are fitted by a bounded knapsack over what is left. Within
@@ -76,8 +77,12 @@ def fit_budget(sizes: list[int], counts: list[int], budget: int) -> list[int]:
 
 def _fit(group: pd.DataFrame) -> pd.DataFrame:
     group = group.sort_values("size", ascending=False)
-    extra = fit_budget(group["size"].tolist(), group["n"].tolist(), int(group["budget"].iloc[0]))
-    return group.assign(extra=extra)[["source_key", "size", "extra"]]
+    sizes, counts, budget = group["size"].tolist(), group["n"].tolist(), int(group["budget"].iloc[0])
+    extra = fit_budget(sizes, counts, budget)
+    if group["room"].iloc[0] > 1 and sum(s * n for s, n in zip(sizes, extra)) < budget:
+        extra = fit_budget(sizes, [n * int(group["room"].iloc[0]) for n in counts], budget)
+    group = group.assign(extra=extra)
+    return group.assign(each=group["extra"] // group["n"], extra=group["extra"] % group["n"])[["source_key", "size", "each", "extra"]]
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -131,8 +136,8 @@ def mixing_plan(
     )
     extra = stored(
         cells.where("size > 0").groupBy("source_key", "size").agg(F.sum("n").alias("n"))
-        .join(targets.where("budget > 0 and whole < %d" % max_repeats).select("source_key", "budget"), "source_key")
-        .groupBy("source_key").applyInPandas(_fit, "source_key string, size long, extra long").where("extra > 0"),
+        .join(targets.where("budget > 0 and whole < %d" % max_repeats).selectExpr("source_key", "budget", f"{max_repeats} - whole as room"), "source_key")
+        .groupBy("source_key").applyInPandas(_fit, "source_key string, size long, each long, extra long").where("each > 0 or extra > 0"),
         "mix-extra",
     )
     upto = F.sum("n").over(Window.partitionBy("source_key", "size").orderBy("part"))
@@ -149,10 +154,11 @@ def mixing_plan(
     copy = F.row_number().over(Window.partitionBy("locator").orderBy("draw"))
     return (
         rows.withColumn("copy", copy).join(stored(chosen, "mix-chosen"), "locator", "left").join(targets, "source_key")
-        .withColumn("more", (F.col("copy") <= F.coalesce("copies", F.lit(0))).cast("int"))
+        .join(extra.where("each > 0").select("source_key", "size", "each"), ["source_key", "size"], "left")
+        .withColumn("more", (F.col("copy") <= F.coalesce("copies", F.lit(0))).cast("int") + F.coalesce("each", F.lit(0)))
         .select(
             "doc_id", "locator", "copy", "size", "source_size", "target",
-            F.when(F.col("size") > 0, F.col("whole") + F.col("more")).otherwise(0).alias("repeats"),
+            F.when(F.col("size") > 0, F.col("whole") + F.col("more")).otherwise(0).cast("int").alias("repeats"),
         )
     )
 

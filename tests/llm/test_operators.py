@@ -194,7 +194,42 @@ def test_packing_is_gapless_and_keeps_the_ids(documents, odd, none):
 
 def test_the_fullest_sequence_closes_first():
     fit = BestFit(10, 2)
-    assert [fit.add(n) for n in (6, 8, 7, 2, 3, 4)] == [(0, 0), (1, 0), (2, 0), (3, 0), (3, 2), (0, 6)] or fit.used <= 4
+    assert [fit.add(n) for n in (6, 8, 7, 2, 3, 4)] == [(0, 0), (1, 0), (2, 0), (2, 7), (0, 6), (3, 0)]
+
+
+def test_best_fit_matches_a_search_through_all_open_sequences():
+    draw = np.random.default_rng(4)
+    for limit in (1, 3, 50):
+        fit, free, open_ = BestFit(30, limit), [], set()
+        for length in draw.integers(1, 31, 400).tolist():
+            sequence, offset = fit.add(length)
+            best = min((free[i] for i in open_ if free[i] >= length), default=30)
+            if sequence == len(free):
+                free.append(30)
+            assert (free[sequence], offset) == (best, 30 - best)
+            free[sequence] -= length
+            open_.discard(sequence)
+            if free[sequence]:
+                if len(open_) == limit:
+                    open_.remove(next(i for i in open_ if free[i] == min(free[j] for j in open_)))
+                open_.add(sequence)
+            # Sequences as full as the one that closes may stand in for it.
+            open_ = {i for found in fit._by_free.values() for i in found}
+            assert len(open_) <= limit
+
+
+def test_small_sources_come_as_near_to_their_targets_as_any_choice(spark):
+    """Every source against all sums of up to three copies of its documents, each as often as the target holds the whole source."""
+    sizes = {"a": [5, 5, 7], "b": [4, 9], "c": [3], "d": [11, 2, 2, 2], "e": [40]}
+    rows = [(i, " ".join(["w"] * n), s) for i, (s, n) in enumerate((s, n) for s, own in sizes.items() for n in own)]
+    plan = mixing_plan(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source, own in sizes.items():
+        taken = [r for r in plan if rows[r.doc_id][2] == source]
+        target = taken[0].target
+        often = range(min(3, round(target) // sum(own)), 4)
+        sums = {sum(n * k for n, k in zip(own, times)) for times in itertools.product(often, repeat=len(own))}
+        assert all(0 <= r.repeats <= 3 for r in taken)
+        assert sum(r.size * r.repeats for r in taken) == max(x for x in sums if x <= round(target))
 
 
 def test_chat_round_trip(spark):
