@@ -79,6 +79,12 @@ class Dataset:
         self._cache[name] = df
         return df
 
+    def files(self, name: str, files: list[str]) -> DataFrame:
+        """Only these files of a table that is a folder, with the table's columns."""
+        path, schema = self.path(name), self.table(name).schema
+        reader, paths = self.spark.read.schema(schema), [f"{path}/{f}" for f in files]
+        return reader.parquet(*paths) if path.endswith(FILE_ENDINGS["parquet"]) else reader.json(paths)
+
     def stored_schema(self, name: str) -> T.StructType:
         """The table's schema as its files hold it; for JSON it is inferred from every line, declared types aside."""
         if name in self._cache or not self.exists(name) or self.path(name).endswith(FILE_ENDINGS["parquet"]):

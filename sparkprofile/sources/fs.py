@@ -37,6 +37,13 @@ def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return sorted(out)
 
 
+def list_data_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
+    """(name, bytes, modification time in ms) of a folder's own files, hidden ones and markers left out."""
+    fs, hpath = _fs_and_path(spark, folder)
+    found = [(s.getPath().getName(), int(s.getLen()), int(s.getModificationTime())) for s in fs.listStatus(hpath) if not s.isDirectory()]
+    return sorted(f for f in found if f[0][0] not in "._")
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` completed (its _SUCCESS marker exists)."""
     return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
