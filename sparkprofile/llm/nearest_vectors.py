@@ -36,6 +36,8 @@ RECALL = 0.97
 CELL_ENTRIES = 64
 MAX_CENTROIDS = 1024
 SHARD_ENTRIES, SHARD_QUERIES = 4096, 20_000
+#: Queries that look up their cells in one task, at least.
+LOOKUP_QUERIES = 200
 
 
 @dataclass(frozen=True)
@@ -96,18 +98,16 @@ def _codebook(vectors: np.ndarray, centroids: int, rounds: int = 12) -> np.ndarr
 
 def _visited_share(index: MultiIndex, sample: np.ndarray, neighbours: int) -> float:
     """Share of the sample that searches must visit to find RECALL of the exact neighbours."""
-    cells = index.cells(sample)
-    local = MultiIndex(index.first, index.second, np.bincount(cells, minlength=len(index.first) * len(index.second)), 1.0)
-    queries = np.linspace(0, len(sample) - 1, min(SAMPLE_QUERIES, len(sample))).astype(int)
+    halves = (sample[:, : index.half], index.first), (sample[:, index.half :], index.second)
+    cells = [_closest(part, book) for part, book in halves]
     needed = []
-    for q in np.unique(queries):
+    for q in np.unique(np.linspace(0, len(sample) - 1, min(SAMPLE_QUERIES, len(sample))).astype(int)):
         scores = sample @ sample[q]
         scores[q] = -np.inf
         best = np.argsort(-scores)[: min(neighbours, len(sample) - 1)]
-        order = local.visits(sample[q], np.inf)
-        before = np.zeros(len(local.counts))
-        before[order] = np.cumsum(local.counts[order])
-        needed.extend(before[cells[best]] / len(sample))
+        # Cells are visited by this sum, so what a search sees first are the entries with smaller ones.
+        far = sum(_distances(part[q][None], book)[0][own] for (part, book), own in zip(halves, cells))
+        needed.extend(np.searchsorted(np.sort(far), far[best], side="right") / len(sample))
     return float(np.quantile(needed, RECALL)) if needed else 1.0
 
 
@@ -193,7 +193,10 @@ def nearest_vectors(
     total = int(index.counts.sum())
     wanted = max(index.share * total, 4 * neighbours)
     asked = rows.where("is_query").groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    parts = int(max(1, -(-asked.count() * index.share // SHARD_QUERIES)))
+    n_asked, cores = asked.count(), table.sparkSession.sparkContext.defaultParallelism
+    parts = int(max(1, -(-n_asked * index.share // SHARD_QUERIES)))
+    # The walk through the cells is the work here, not the few bytes of a query: a number keeps the tasks apart.
+    asked = asked.repartition(max(1, min(n_asked // LOOKUP_QUERIES, 4 * cores)), "vec_id")
 
     def place(batches):
         for b in batches:
