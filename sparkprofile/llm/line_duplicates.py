@@ -1,9 +1,12 @@
 """Repeated lines across documents, up to one edited word, by a deletion-neighbourhood join.
 
-A line is its sequence of words. Two lines are duplicates if they are equal, or
+A line is its sequence of words; in scripts written without spaces, such as
+Chinese or Thai, every character is a word. Two lines are duplicates if they are equal, or
 if both have ``MIN_FUZZY_WORDS`` words or more and one word inserted, deleted
 or replaced turns one into the other. Of duplicates the earliest line stays;
-the order is that of doc_id (null last), then of the lines in a document.
+the order is that of doc_id (null last), then of the lines in a document. A line
+also goes if the earlier one it resembles goes itself, so of a chain of lines that
+change word by word only the first stays.
 
 The deletion neighbourhood of a line holds, for every place, the line without
 the word at that place, and the line itself with a gap there. Two lines are
@@ -16,6 +19,8 @@ one edit leaves either the first or the second half of a line as it was.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +34,15 @@ MIN_FUZZY_WORDS = 10
 _LINE = "doc_id long, locator long, line int, hash_a long, hash_b long, halves array<long>"
 
 
+#: Characters of scripts without spaces: Thai, Lao, Myanmar, Khmer, kana and Chinese characters.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+def spaced(text: str | None) -> str:
+    """``text`` with white space around every character that is a word of its own."""
+    return text or "" if text is None or text.isascii() else _UNSPACED.sub(r" \g<0> ", text)
+
+
 def _longs(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
@@ -63,7 +77,7 @@ def _half_keys(runs: Runs, lo: np.ndarray, hi: np.ndarray, cell: np.ndarray) ->
 def _scan_lines(batches):
     for batch in batches:
         ids, locators = batch.column("doc_id"), batch.column("locator")
-        for first, data, starts in joined(batch.column("text").to_pylist()):
+        for first, data, starts in joined([spaced(t) for t in batch.column("text").to_pylist()]):
             words, text, number, lo, hi = _lines_of(data, starts)
             runs, other = Runs(words), Runs(words, 1)
             n = hi - lo
@@ -87,7 +101,7 @@ def _scan_lines(batches):
 def _neighbourhoods(batches):
     """Every variant of each line (one text a row) as a hashed key."""
     for batch in batches:
-        for first, data, starts in joined(batch.column("text").to_pylist(), 1 << 16):
+        for first, data, starts in joined([spaced(t) for t in batch.column("text").to_pylist()], 1 << 16):
             words, firsts = word_hashes(data)
             bounds = np.append(np.searchsorted(firsts, starts), len(words))
             runs = Runs(words)
@@ -118,7 +132,7 @@ def one_edit_apart(a: list[str], b: list[str]) -> bool:
 
 
 def _verified(batches):
-    split = lambda text: text.encode("utf-8", "surrogatepass").split()
+    split = lambda text: spaced(text).encode("utf-8", "surrogatepass").split()
     for batch in batches:
         a, b = batch.column("text").to_pylist(), batch.column("earlier_text").to_pylist()
         yield pa.RecordBatch.from_arrays(

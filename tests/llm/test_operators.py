@@ -197,6 +197,13 @@ def test_the_fullest_sequence_closes_first():
     assert [fit.add(n) for n in (6, 8, 7, 2, 3, 4)] == [(0, 0), (1, 0), (2, 0), (2, 7), (0, 6), (3, 0)]
 
 
+def test_near_copies_of_lines_in_scripts_without_spaces(spark):
+    """Made-up lines: the second and the fourth differ from the line before in one character, the fifth in two."""
+    texts = ["这是一个没有空格的很长的句子", "这是一个没有空格的很短的句子", "ภาษาไทยเขียนติดกันทุกคำในบรรทัด", "ภาษาไทยเขียนติดกันทุกคำในบรรทด", "这是两个没有空格的很大的句子", "short 行"]
+    rows = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == {0: texts[0], 1: "", 2: texts[2], 3: "", 4: texts[4], 5: texts[5]}
+
+
 def test_best_fit_matches_a_search_through_all_open_sequences():
     draw = np.random.default_rng(4)
     for limit in (1, 3, 50):
