@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkprofile.llm.storage import likely_in, located_rows, row_locator, stored
-from sparkprofile.llm.text_arrays import Runs, joined, mix, word_hashes
+from sparkprofile.llm.text_arrays import Runs, column_texts, joined, mix, word_hashes
 
 MIN_FUZZY_WORDS = 10
 
@@ -77,7 +77,7 @@ def _half_keys(runs: Runs, lo: np.ndarray, hi: np.ndarray, cell: np.ndarray) ->
 def _scan_lines(batches):
     for batch in batches:
         ids, locators = batch.column("doc_id"), batch.column("locator")
-        for first, data, starts in joined([spaced(t) for t in batch.column("text").to_pylist()]):
+        for first, data, starts in joined(map(spaced, column_texts(batch.column("text")))):
             words, text, number, lo, hi = _lines_of(data, starts)
             runs, other = Runs(words), Runs(words, 1)
             n = hi - lo
@@ -101,7 +101,7 @@ def _scan_lines(batches):
 def _neighbourhoods(batches):
     """Every variant of each line (one text a row) as a hashed key."""
     for batch in batches:
-        for first, data, starts in joined([spaced(t) for t in batch.column("text").to_pylist()], 1 << 16):
+        for first, data, starts in joined(map(spaced, column_texts(batch.column("text"))), 1 << 16):
             words, firsts = word_hashes(data)
             bounds = np.append(np.searchsorted(firsts, starts), len(words))
             runs = Runs(words)

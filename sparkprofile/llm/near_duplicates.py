@@ -30,7 +30,7 @@ Groups of copies never meet as all pairs:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, groupby, repeat
 
 import numpy as np
@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkprofile.llm.storage import likely_in, located_rows, row_locator, stored
-from sparkprofile.llm.text_arrays import Runs, joined, mix, word_hashes
+from sparkprofile.llm.text_arrays import Runs, column_texts, joined, mix, word_hashes
 from sparkprofile.operators.graph import connected_components
 
 COORDINATES = 48
@@ -53,7 +53,7 @@ _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(1001, COORDINATES + 1001, dtype=np.uint64))
 
 
-def shingle_sets(texts: list[str | None], size: int) -> Iterator[list[np.ndarray]]:
+def shingle_sets(texts: Iterable[str | None], size: int) -> Iterator[list[np.ndarray]]:
     """For consecutive pieces of ``texts``: each text's sorted distinct shingle hashes.
 
     A text with fewer than ``size`` words has one shingle, the whole sequence;
@@ -91,9 +91,8 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
 def _sketch(size: int):
     def sketch(batches):
         for batch in batches:
-            texts = batch.column("text").to_pylist()
             counts, nodes, signatures = [], [], []
-            for sets in shingle_sets(texts, size):
+            for sets in shingle_sets(column_texts(batch.column("text")), size):
                 full = [s for s in sets if len(s)]
                 rows = iter(_signatures(full)) if full else iter(())
                 for s in sets:

@@ -12,10 +12,11 @@ eight bytes per word and no more.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -100,17 +101,29 @@ class Runs:
         return mix((self._sums[hi] - self._sums[lo]) * self._down[lo] + (hi - lo).astype(np.uint64))
 
 
-def joined(texts: list[str | None], limit: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def column_texts(column: pa.Array) -> Iterator[str | None]:
+    """The texts of an Arrow column, a few at a time, so that a task holds them as strings only while it reads them."""
+    for at in range(0, len(column), 256):
+        yield from column.slice(at, 256).to_pylist()
+
+
+def joined(texts: Iterable[str | None], limit: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Texts in pieces of about ``limit`` bytes: (index of the first text, bytes, each text's first byte).
 
     Texts are joined by line feeds, so no word and no line spans two of them.
     """
     first, held, size = 0, [], 0
-    for i, text in enumerate(texts):
+    for text in texts:
         held.append((text or "").encode("utf-8", "surrogatepass"))
         size += len(held[-1]) + 1
-        if size >= limit or i == len(texts) - 1:
-            starts = np.zeros(len(held), np.int64)
-            np.cumsum([len(x) + 1 for x in held[:-1]], out=starts[1:])
-            yield first, np.frombuffer(b"\n".join(held), np.uint8), starts
-            first, held, size = i + 1, [], 0
+        if size >= limit:
+            yield _piece(first, held)
+            first, held, size = first + len(held), [], 0
+    if held:
+        yield _piece(first, held)
+
+
+def _piece(first: int, held: list[bytes]) -> tuple[int, np.ndarray, np.ndarray]:
+    starts = np.zeros(len(held), np.int64)
+    np.cumsum([len(x) + 1 for x in held[:-1]], out=starts[1:])
+    return first, np.frombuffer(b"\n".join(held), np.uint8), starts
