@@ -1,4 +1,4 @@
-"""What the tables say about each other: coverage of companies and dependent columns."""
+"""What the tables say about themselves and each other: keys, references, dependent columns and coverage of companies."""
 
 from __future__ import annotations
 
@@ -11,7 +11,9 @@ from pyspark.sql import types as T
 
 from sparkprofile.functions.columns import col, entity_names, normal_form_simple
 from sparkprofile.operators.dependencies import column_dependencies
-from sparkprofile.schemas import CONCEPT_TABLES, TABLE_SCHEMAS
+from sparkprofile.operators.keys import minimal_keys
+from sparkprofile.operators.references import column_references
+from sparkprofile.schemas import CONCEPT_TABLES, ENTITY_TYPES, TABLE_SCHEMAS
 from sparkprofile.sources.catalog import Dataset
 
 #: Concepts that a company is covered by: name of the count, table, and the column with the company.
@@ -32,6 +34,18 @@ def property_dependencies(spark: SparkSession, root: str, tables: Sequence[str]
     return column_dependencies({t: ds.table(t) for t in tables})
 
 
+def key_discovery(spark: SparkSession, root: str, tables: Sequence[str] = CONCEPT_TABLES) -> DataFrame:
+    """Every minimal set of columns that identifies the rows of a table; see :func:`minimal_keys`."""
+    ds = Dataset(spark, root)
+    return minimal_keys({t: ds.table(t) for t in tables})
+
+
+def reference_discovery(spark: SparkSession, root: str, tables: Sequence[str] = (*CONCEPT_TABLES, "fused_entity_doc")) -> DataFrame:
+    """Which columns and entity names share values, and how far one covers the other; see :func:`column_references`."""
+    ds = Dataset(spark, root)
+    return column_references({t: ds.table(t) for t in tables})
+
+
 def company_coverage(spark: SparkSession, root: str) -> DataFrame:
     """For every company, how many records of each concept and how many documents refer to it.
 
@@ -79,6 +93,23 @@ def _dependency_sql(table: str) -> str:
 
 DEPENDENCIES_SQL = "\nUNION ALL\n".join(map(_dependency_sql, CONCEPT_TABLES))
 
+def _column_values_sql(table: str) -> list[str]:
+    plain = [
+        f"SELECT '{table}' AS t, '{f.name}' AS c, '{f.dataType.simpleString()}' AS k, CAST({f.name} AS VARCHAR) AS v FROM {table}"
+        for f in TABLE_SCHEMAS[table].fields if isinstance(f.dataType, (T.StringType, T.LongType))
+    ]
+    names = [e for e in ENTITY_TYPES if e in TABLE_SCHEMAS[table].fieldNames()]
+    return plain + [f"SELECT '{table}', '{e}.name', 'string', unnest({e}).name FROM {table}" for e in names]
+
+
+REFERENCES_SQL = f"""
+WITH held AS (SELECT DISTINCT * FROM ({" UNION ALL ".join(q for t in (*CONCEPT_TABLES, "fused_entity_doc") for q in _column_values_sql(t))}) WHERE v IS NOT NULL),
+sizes AS (SELECT t, c, count(*) AS n FROM held GROUP BY ALL)
+SELECT a.t, a.c, b.t, b.c, max(n), count(*), count(*) / max(n)
+FROM held a JOIN held b ON a.k = b.k AND a.v = b.v AND (a.t <> b.t OR a.c <> b.c) JOIN sizes s ON s.t = a.t AND s.c = a.c
+GROUP BY a.t, a.c, b.t, b.c
+"""
+
 _NORMAL = r"lower(regexp_replace({}, '^[\s\p{{Z}}\x0b\x85]+|[\s\p{{Z}}\x0b\x85]+$', '', 'g'))"
 
 COMPANY_COVERAGE_SQL = f"""
