@@ -8,6 +8,11 @@ written before the next one reads it:
 3. of every group of near duplicates one document stays;
 4. documents are repeated or left out so that sources meet their target weights;
 5. the documents' tokens are packed into training sequences.
+
+Rows with nulls are documents like others: null text counts as empty, a null source as
+a source of its own. Texts without words are never near duplicates, and the mix may
+take them or not. Repeated rows are copies, of which one stays if it has words. An
+empty table of documents gives an empty result.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from sparkprofile.llm.line_duplicates import drop_repeated_lines
 from sparkprofile.llm.near_duplicates import representatives
 from sparkprofile.llm.packing import pack_documents
 from sparkprofile.llm.source_mix import mix_sources
-from sparkprofile.llm.storage import stored
+from sparkprofile.llm.storage import stored_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +65,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data set; returns the packed pieces."""
+    """Apply all stages to the documents of a data set; returns the packed pieces.
+
+    What each stage kept stays in the shared folder; its working tables do not.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = stored_result(spark, lambda: stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprofile.session import fresh_dir
 
+#: Folders written since the innermost :func:`stored_result` began, or None outside of one.
+_WORKING: ContextVar[list[str] | None] = ContextVar("working_tables", default=None)
+
 #: Bits of the filter that :func:`likely_in` broadcasts: 2**24 bits in 2**18 rows.
 FILTER_BITS = 24
 
@@ -19,10 +25,28 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_dir(spark, label)
+    if _WORKING.get() is not None:
+        _WORKING.get().append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_result(spark: SparkSession, make: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Like :func:`stored`, for what ``make`` returns; the tables that ``make`` stored on the way are deleted after it."""
+    working: list[str] = []
+    outer = _WORKING.set(working)
+    path = fresh_dir(spark, label)
+    try:
+        df = make()
+        df.write.parquet(path)
+    finally:
+        _WORKING.reset(outer)
+        for folder in working:
+            made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def row_locator(*columns: str) -> Column:
     """A 64-bit value that finds a row again in a second scan of the same table."""
     return F.xxhash64(*columns)

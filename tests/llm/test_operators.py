@@ -1,5 +1,6 @@
 """Operators for training data against brute force, round trips and held-out labels, odd rows included."""
 
+import collections
 import hashlib
 import html
 import itertools
@@ -285,6 +286,19 @@ def test_rules_count_words_and_lines(odd, none):
     assert apply_quality_rules(none).count() == 0
 
 
+def test_counts_of_whole_texts_match_plain_python(spark, documents):
+    texts = {r.doc_id: r.text or "" for r in documents.collect()}
+    for r in apply_quality_rules(documents).collect():
+        text, words = texts[r.doc_id], _words(texts[r.doc_id])
+        lines = [line for line in text.split("\n") if _words(line)]
+        windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        often = {w for w, n in collections.Counter(windows).items() if n > 1}
+        repeated = len({i + j for i, w in enumerate(windows) if w in often for j in range(3)})
+        assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == (len(words), sum(map(len, words)), len(lines) - len(set(lines)), repeated)
+        assert r.n_symbols == len(re.findall(r"[#*$%&|<>]", text))
+        assert r.base_failed == (len(words) < 50 or 100 * repeated > 50 * len(words)) and not (r.base_failed and r.kept)
+
+
 def test_copies_do_not_set_the_band_of_a_language(spark, sf001):
     german = spark.read.parquet(f"{sf001}/documents.parquet").where("lang = 'de'").select("doc_id", "lang", "text")
     alone = {r.doc_id for r in apply_quality_rules(german).where("kept").collect()}
