@@ -9,12 +9,16 @@ before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkprofile.functions.columns import col
+from sparkprofile.functions.frames import small_frame
 
 NUMERIC_TYPES = {"long": "bigint", "float": "float", "double": "double"}
 
@@ -178,6 +182,57 @@ def numeric_stats(
     return wide.select(F.inline(F.array(*rows)))
 
 
+def _summarised(count: int, k: int):
+    """For each of ``count`` double columns, one row with a task's count, sum, squared deviations, extremes and k largest values."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, total, spread = np.zeros(count, np.int64), np.zeros(count), np.zeros(count)
+        least, largest = [None] * count, [np.zeros(0)] * count
+        with np.errstate(invalid="ignore", over="ignore"):
+            for batch in batches:
+                for i, column in enumerate(batch.columns):
+                    values = column.drop_null().to_numpy(zero_copy_only=False)
+                    size = len(values)
+                    if not size:
+                        continue
+                    added = values.sum()
+                    spread[i] += np.square(values - added / size).sum()
+                    if n[i]:
+                        spread[i] += (added / size - total[i] / n[i]) ** 2 * size * n[i] / (size + n[i])
+                    n[i] += size
+                    total[i] += added
+                    # NaN is larger than any number, in Spark and in numpy's order.
+                    least[i] = float(np.fmin.reduce(values if least[i] is None else np.append(values, least[i])))
+                    best = np.partition(values, size - k)[size - k :] if size > k else values
+                    largest[i] = np.sort(np.concatenate([largest[i], best]))[-k:]
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(range(count), pa.int32()), pa.array(n), pa.array(total), pa.array(spread), pa.array(least, pa.float64()),
+                pa.array([v.tolist() for v in largest], pa.list_(pa.float64())),
+            ],
+            names=["i", "n", "total", "spread", "least", "largest"],
+        )
+
+    return summarise
+
+
+def _task_summaries(df: DataFrame, properties: Sequence[str], as_types: Sequence[str | None] | None, k: int, nulls: str) -> DataFrame:
+    """(i, n, total, spread, least, largest): one row for each task and i-th property, whatever the size of the table.
+
+    Spark's own way to the largest values sorts all of them in every task; here a
+    task keeps k values of each property while its batches pass.
+    """
+    as_types = list(as_types) if as_types is not None else [None] * len(properties)
+    values = df.select(*(numeric_value(df, p, t, nulls).alias(f"v{i}") for i, (p, t) in enumerate(zip(properties, as_types))))
+    return values.mapInArrow(
+        _summarised(len(properties), k), "i int, n long, total double, spread double, least double, largest array<double>"
+    )
+
+
+def _name_of(properties: Sequence[str]) -> Column:
+    return F.array(*map(F.lit, properties))[F.col("i")].alias("property")
+
+
 def top_values(
     df: DataFrame,
     properties: Sequence[str],
@@ -187,31 +242,15 @@ def top_values(
 ) -> DataFrame:
     """(property, rank, value): the k largest values of each property, duplicates kept.
 
-    These are the largest values, not the most frequent ones. A rank filter over
-    a per-property window is planned as a group limit that keeps only k rows per
-    property in each task before the shuffle, so the shuffle moves at most
-    k rows per task and property regardless of table size.
+    These are the largest values, not the most frequent ones. Each task passes on
+    at most k values of a property, so neither sorting nor shuffling grows with the table.
     """
-    as_types = list(as_types) if as_types is not None else [None] * len(properties)
-    stacked = _stack(
-        df,
-        [(p, [numeric_value(df, p, t, nulls)]) for p, t in zip(properties, as_types)],
-        ["value"],
-    ).where(F.col("value").isNotNull())
-    w = Window.partitionBy("label").orderBy(F.desc("value"))
+    w = Window.partitionBy("i").orderBy(F.desc("value"))
     return (
-        stacked.withColumn("rank", F.row_number().over(w))
+        _task_summaries(df, properties, as_types, k, nulls).select("i", F.explode("largest").alias("value"))
+        .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
-        .select(F.col("label").alias("property"), "rank", "value")
-    )
-
-
-def top_value_lists(df: DataFrame, properties, as_types=None, k: int = 10, nulls: str = "skip"):
-    """(property, top_values): the k largest values as a descending array per property."""
-    return (
-        top_values(df, properties, as_types, k, nulls)
-        .groupBy("property")
-        .agg(F.sort_array(F.collect_list("value"), asc=False).alias("top_values"))
+        .select(_name_of(properties), "rank", "value")
     )
 
 
@@ -224,18 +263,25 @@ def basic_stats(
 ) -> DataFrame:
     """(property, n, min, max, mean, variance, top_values) for numeric properties.
 
-    Two passes over the table: one aggregation for all scalar statistics and one
-    group-limited ranking for all top-value lists. Properties with no values get
-    an empty list.
+    The table is read once: tasks summarise their rows, and what is shuffled is one
+    row for each task and property. A property without values has count 0, an empty
+    list and nulls otherwise.
     """
-    stats = numeric_stats(df, properties, as_types, nulls)
-    tops = top_value_lists(df, properties, as_types, k, nulls)
-    return stats.join(F.broadcast(tops), "property", "left").select(
-        "property",
-        "n",
-        "min",
-        "max",
-        "mean",
-        "variance",
-        F.coalesce("top_values", F.array().cast("array<double>")).alias("top_values"),
+    tasks = _task_summaries(df, properties, as_types, k, nulls)
+    # Also for a table without any file, and so without a task.
+    every = small_frame(df.sparkSession, [(i,) for i in range(len(properties))], T.StructType().add("i", "integer"))
+    none = every.select("i", F.lit(0).cast("long").alias("n"), *(F.lit(0.0).alias(c) for c in ("total", "spread")),
+                        F.lit(None).cast("double").alias("least"), F.array().cast("array<double>").alias("largest"))
+    own = Window.partitionBy("i")
+    mean = F.try_divide(F.sum("total").over(own), F.sum("n").over(own))
+    off = F.coalesce(F.try_divide("total", "n") - F.col("mean"), F.lit(0.0))
+    largest = F.sort_array(F.flatten(F.collect_list("largest")), asc=False)
+    return (
+        tasks.select(none.columns).unionByName(none).withColumn("mean", mean).withColumn("off", off)
+        .groupBy("i", "mean").agg(
+            F.sum("n").alias("n"), F.min("least").alias("min"), F.get(largest, F.lit(0)).alias("max"),
+            F.try_divide(F.sum(F.col("spread") + F.col("n") * F.col("off") * F.col("off")), F.sum("n")).alias("variance"),
+            F.slice(largest, 1, k).alias("top_values"),
+        )
+        .select(_name_of(properties), "n", "min", "max", "mean", "variance", "top_values")
     )

@@ -102,6 +102,31 @@ def test_basic_stats_first_top_value_is_max(spark, rounds):
     assert r.top_values == [40.0, 10.0, 10.0] and r.top_values[0] == r["max"]
 
 
+def test_basic_stats_of_many_tasks_match_sparks_own(spark):
+    """Values far from zero, so that a careless variance would lose its digits; one task has no rows."""
+    df = spark.range(0, 20_000, 1, 7).selectExpr("1e9 + sin(id) * 10 as a", "if(id % 3 = 0, null, id) as b", "cast(null as double) as c").unionByName(
+        spark.createDataFrame([], "a double, b long, c double")
+    )
+    want = {r.property: r for r in numeric_stats(df, ["a", "b", "c"]).collect()}
+    for r in basic_stats(df, ["a", "b", "c"], k=3).collect():
+        for name in ("n", "min", "max", "mean", "variance"):
+            expected = want[r.property][name]
+            assert r[name] == (expected if expected is None else pytest.approx(expected, rel=1e-9)), (r.property, name)
+        assert r.top_values == [v[0] for v in df.selectExpr(r.property).dropna().orderBy(F.desc(r.property)).limit(3).collect()]
+    twice = basic_stats(df, ["b", "b"]).collect()
+    assert [(r.property, r.n) for r in twice] == [("b", want["b"].n)] * 2
+    plan = basic_stats(spark.range(9).select("id"), ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Range (0, 9") == 1
+
+
+def test_basic_stats_with_nan_infinity_and_no_rows(spark):
+    df = spark.createDataFrame([(float("nan"), 1.0), (2.0, float("inf")), (1.0, 3.0)], "a double, b double")
+    got = {r.property: r for r in basic_stats(df, ["a", "b"]).collect()}
+    assert got["a"]["min"] == 1.0 and str(got["a"]["max"]) == "nan" and str(got["a"].top_values) == "[nan, 2.0, 1.0]"
+    assert (got["b"]["min"], got["b"]["max"], got["b"]["mean"]) == (1.0, float("inf"), float("inf"))
+    assert [tuple(r) for r in basic_stats(df.limit(0), ["a"]).collect()] == [("a", 0, None, None, None, None, [])]
+
+
 def test_declared_types_are_case_insensitive_and_checked():
     assert declared_numeric_type("long") == "bigint"
     assert declared_numeric_type("DOUBLE") == "double"
