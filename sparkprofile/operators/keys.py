@@ -49,18 +49,23 @@ def _mask(flags: str) -> int:
     return int(flags[::-1], 2)
 
 
-def _agreeing_neighbours(rows: pa.Table) -> pa.Table:
-    """Sets of columns, as a text of 0 and 1, in which rows close to each other in one sort order agree."""
-    first = rows.column("first")[0].as_py()
-    values = np.array(rows.column("v").to_pylist(), np.int64)
-    width = values.shape[1]
-    order = np.lexsort([values[:, (first + i) % width] for i in reversed(range(width))])
-    values = values[order]
-    found = [np.zeros((0, width), bool)]
-    for distance in range(1, min(NEIGHBOURS, len(values) - 1) + 1):
-        found.append(np.unique(values[distance:] == values[:-distance], axis=0))
-    flags = ["".join("01"[int(x)] for x in row) for row in np.unique(np.concatenate(found), axis=0)]
-    return pa.table({"t": pa.array([rows.column("t")[0].as_py()] * len(flags), pa.int32()), "agreeing": pa.array(flags, pa.string())})
+def _agreeing_neighbours(reach: int):
+    """Sets of columns, as a text of 0 and 1, in which rows up to ``reach`` places apart in one sort order agree."""
+
+    # Holds all it needs, so that executors need not have this package.
+    def agreeing(rows: pa.Table) -> pa.Table:
+        first = rows.column("first")[0].as_py()
+        values = np.array(rows.column("v").to_pylist(), np.int64)
+        width = values.shape[1]
+        order = np.lexsort([values[:, (first + i) % width] for i in reversed(range(width))])
+        values = values[order]
+        found = [np.zeros((0, width), bool)]
+        for distance in range(1, min(reach, len(values) - 1) + 1):
+            found.append(np.unique(values[distance:] == values[:-distance], axis=0))
+        flags = ["".join("01"[int(x)] for x in row) for row in np.unique(np.concatenate(found), axis=0)]
+        return pa.table({"t": pa.array([rows.column("t")[0].as_py()] * len(flags), pa.int32()), "agreeing": pa.array(flags, pa.string())})
+
+    return agreeing
 
 
 def _by_table(values: Mapping[int, str]) -> str:
@@ -115,7 +120,7 @@ def minimal_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     sample = rows.where(f"pmod(r, {thinning}) = 0").selectExpr("t", "v", "explode(sequence(0, size(v) - 1)) as first")
     # Any two rows may agree in no column at all.
     agreeing = {t: {0} for t in sizes}
-    for r in sample.groupBy("t", "first").applyInArrow(_agreeing_neighbours, "t int, agreeing string").distinct().collect():
+    for r in sample.groupBy("t", "first").applyInArrow(_agreeing_neighbours(NEIGHBOURS), "t int, agreeing string").distinct().collect():
         agreeing[r.t].add(_mask(r.agreeing))
 
     keys = {t: set() for t in sizes}
