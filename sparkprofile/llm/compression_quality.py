@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkprofile.llm.samples import sampled
+from sparkprofile.llm.text_arrays import column_texts
 
 BLOCK_BYTES = 512
 DICTIONARY_BYTES = 65_536
@@ -142,7 +143,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def score(batches):
         for batch in batches:
-            z = np.array([model.slope * evidence(t, model.dictionaries) + model.offset for t in batch.column("text").to_pylist()])
+            z = np.array([model.slope * evidence(t, model.dictionaries) + model.offset for t in column_texts(batch.column("text"))])
             values = pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30))), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, values], names=[*batch.schema.names, "quality_score"])
 

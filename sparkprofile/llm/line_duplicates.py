@@ -134,7 +134,7 @@ def one_edit_apart(a: list[str], b: list[str]) -> bool:
 def _verified(batches):
     split = lambda text: spaced(text).encode("utf-8", "surrogatepass").split()
     for batch in batches:
-        a, b = batch.column("text").to_pylist(), batch.column("earlier_text").to_pylist()
+        a, b = column_texts(batch.column("text")), column_texts(batch.column("earlier_text"))
         yield pa.RecordBatch.from_arrays(
             [batch.column("place").filter(pa.array([one_edit_apart(split(x), split(y)) for x, y in zip(a, b)], pa.bool_()))],
             names=["place"],

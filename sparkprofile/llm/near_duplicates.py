@@ -123,12 +123,12 @@ def _similar(size: int, min_percent: int):
         for batch in batches:
             kept = []
             at = 0
-            lefts, rights = batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()
-            left = (s for sets in shingle_sets(lefts, size) for s in sets)
+            lefts, rights = batch.column("text_a"), batch.column("text_b")
+            left = (s for sets in shingle_sets(column_texts(lefts), size) for s in sets)
             # Heads of posting lists come many times in a row; their sets are made once.
-            runs = [(text, len(list(same))) for text, same in groupby(rights)]
-            right = (s for sets in shingle_sets([text for text, _ in runs], size) for s in sets)
-            for a, b in zip(left, chain.from_iterable(repeat(s, n) for s, (_, n) in zip(right, runs))):
+            runs = [len(list(same)) for _, same in groupby(column_texts(rights))]
+            right = (s for sets in shingle_sets((text for text, _ in groupby(column_texts(rights))), size) for s in sets)
+            for a, b in zip(left, chain.from_iterable(map(repeat, right, runs))):
                 common = len(np.intersect1d(a, b, assume_unique=True))
                 if 100 * common >= min_percent * (len(a) + len(b) - common):
                     kept.append(at)
@@ -299,7 +299,7 @@ def _linked(size: int, min_percent: int):
     """Links of a block's attached texts to its other texts, from the full shingle sets."""
 
     def linked(block: pa.Table) -> pa.Table:
-        sets = [s for group in shingle_sets(block.column("text").to_pylist(), size) for s in group]
+        sets = [s for group in shingle_sets(column_texts(block.column("text")), size) for s in group]
         sizes = np.array([len(s) for s in sets])
         src, dst = _merged(block, sets, lambda common, i: 100 * common >= min_percent * (sizes + sizes[i] - common))
         return pa.table({"src": block.column("node").take(pa.array(src)), "dst": block.column("node").take(pa.array(dst))})

@@ -68,8 +68,8 @@ def _tokenised(path: str, capacity: int, end_id: int, with_ids: bool):
         encode = byte_tokens(path)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = encode(text or "") + end
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode.each(batch.column("text"))):
+                ids += end
                 n = len(ids) // 4
                 start, stop, piece = 0, n % capacity or capacity, 0
                 while start < n:

@@ -101,7 +101,7 @@ class Runs:
         return mix((self._sums[hi] - self._sums[lo]) * self._down[lo] + (hi - lo).astype(np.uint64))
 
 
-def column_texts(column: pa.Array) -> Iterator[str | None]:
+def column_texts(column: pa.Array | pa.ChunkedArray) -> Iterator[str | None]:
     """The texts of an Arrow column, a few at a time, so that a task holds them as strings only while it reads them."""
     for at in range(0, len(column), 256):
         yield from column.slice(at, 256).to_pylist()

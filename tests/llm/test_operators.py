@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from sparkprofile.llm.packing import BestFit, pack_documents
 from sparkprofile.llm.page_text import MARKED, main_text, page_blocks
 from sparkprofile.llm.quality_rules import apply_quality_rules
 from sparkprofile.llm.source_mix import fit_budget, knapsack, mix_sources, mixing_plan
+from sparkprofile.llm.vocabularies import BYTE_BPE, ByteTokens, tokenizer_file
 
 DOCS = "doc_id long, text string, lang string, source string, locator string, row string"
 WORDS = [f"w{i}" for i in range(400)]
@@ -193,6 +195,12 @@ def test_packing_is_gapless_and_keeps_the_ids(documents, odd, none):
     assert pack_documents(none).count() == 0
 
 
+def test_a_column_has_the_ids_of_its_texts():
+    encode = ByteTokens(tokenizer_file(BYTE_BPE))
+    texts = ["a b  c", " lead", "trail ", "", None, "x\ny z\n w", "non\u00a0 breaking", "word " * 50 + "é" * 200, "<|endoftext|> a"]
+    assert list(encode.each(pa.array(texts))) == [encode(t or "") for t in texts]
+
+
 def test_the_fullest_sequence_closes_first():
     fit = BestFit(10, 2)
     assert [fit.add(n) for n in (6, 8, 7, 2, 3, 4)] == [(0, 0), (1, 0), (2, 0), (2, 7), (0, 6), (3, 0)]
