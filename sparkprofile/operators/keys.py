@@ -15,21 +15,25 @@ It ends when no candidate is refuted. The sample only saves passes; it never dec
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkprofile.functions.columns import quote_name
 from sparkprofile.functions.frames import small_frame
-from sparkprofile.session import fresh_dir
 
 #: About how many rows of each table are searched for agreeing neighbours.
 SAMPLE_ROWS = 20_000
 #: How many following rows a row is compared with in each order.
 NEIGHBOURS = 20
+#: About how many rows of the largest table a candidate is tried on before all rows are checked.
+SCREENED_ROWS = 500_000
+#: Pairs of rows that are looked up for each refuted candidate, at most; one is enough to refute it.
+WITNESSES = 100
 
 _RESULT = T.StructType().add("table_name", "string").add("key_columns", "string").add("width", "integer")
 
@@ -55,7 +59,7 @@ def _agreeing_neighbours(reach: int):
     # Holds all it needs, so that executors need not have this package.
     def agreeing(rows: pa.Table) -> pa.Table:
         first = rows.column("first")[0].as_py()
-        values = np.array(rows.column("v").to_pylist(), np.int64)
+        values = rows.column("v").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1)
         width = values.shape[1]
         order = np.lexsort([values[:, (first + i) % width] for i in reversed(range(width))])
         values = values[order]
@@ -68,27 +72,44 @@ def _agreeing_neighbours(reach: int):
     return agreeing
 
 
-def _by_table(values: Mapping[int, str]) -> str:
-    """SQL that picks a table's own value."""
-    return "case t " + " ".join(f"when {t} then {v}" for t, v in values.items()) + " end"
+def _fingerprints(df: DataFrame, seed: int) -> list[str]:
+    """SQL for a 64-bit hash of each column; null differs from every value."""
+    return [f"xxhash64({seed}, {quote_name(c)} is null, {quote_name(c)})" for c in df.columns]
 
 
-def _refuted(rows: DataFrame, candidates: Mapping[int, list[int]], width: int) -> DataFrame:
-    """(t, n, agreeing): for refuted candidate number n of table t, the columns in which rows with equal key values agree."""
-    lists = {
-        t: "array(" + ", ".join(f"array({', '.join(str(i) for i in range(width) if key >> i & 1)})" for key in keys) + ")"
-        for t, keys in candidates.items()
-    }
-    # Column fingerprints are two independent hashes; so are those of a candidate's values.
-    values = rows.selectExpr("t", "r", "v", "w", f"posexplode({_by_table(lists)}) as (n, key)").selectExpr(
-        "t", "n", "r", "xxhash64(transform(key, i -> v[i])) as a", "xxhash64(transform(key, i -> w[i])) as b"
-    )
+def _row(df: DataFrame) -> str:
+    return f"xxhash64({', '.join(_fingerprints(df, 0) + _fingerprints(df, 1))})"
+
+
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _witnesses(tables: Mapping[int, DataFrame], candidates: Mapping[int, list[int]], share: int) -> DataFrame:
+    """(t, agreeing): sets of columns in which two different rows with equal values of a candidate agree.
+
+    Every candidate that such rows refute has at least one. Only one in ``share`` of
+    the candidates' values is looked at; rows with equal values are looked at together.
+    """
+    values = []
+    for t, keys in candidates.items():
+        cells = _fingerprints(tables[t], 0)
+        hashes = (f"xxhash64({', '.join(x for i, x in enumerate(cells) if key >> i & 1)})" for key in keys)
+        values.append(tables[t].selectExpr(f"{t} as t", f"{_row(tables[t])} as r", f"posexplode(array({', '.join(hashes)})) as (n, h)"))
+    # Copies of a row have one r, so they refute nothing.
     crowded = (
-        values.groupBy("t", "n", "a", "b").agg(F.count("*").alias("rows"), F.min("r").alias("least"), F.max("r").alias("greatest"))
-        .where("rows > 1").select("t", "n", "a", "b", F.explode(F.array("least", "greatest")).alias("r"))
+        _union(values).where(f"pmod(h, {share}L) = 0").groupBy("t", "n", "h").agg(F.min("r").alias("least"), F.max("r").alias("greatest"))
+        .where("least < greatest")
+        .withColumn("place", F.row_number().over(Window.partitionBy("t", "n").orderBy("h"))).where(F.col("place") <= WITNESSES)
+        .select("t", "n", "place", F.explode(F.array("least", "greatest")).alias("r"))
+    )
+    rows = _union(
+        tables[t].selectExpr(f"{t} as t", f"{_row(tables[t])} as r", *(f"array({', '.join(_fingerprints(tables[t], seed))}) as {c}" for seed, c in enumerate("vw")))
+        for t in candidates
     )
-    same = [F.expr(f"if(coalesce(min(get(v, {i})) = max(get(v, {i})), false), '1', '0')") for i in range(width)]
-    return crowded.join(rows, ["t", "r"]).groupBy("t", "n", "a", "b").agg(F.concat(*same).alias("agreeing")).select("t", "n", "agreeing").distinct()
+    width = max(len(tables[t].columns) for t in candidates)
+    same = [F.expr(f"if(coalesce(min(get(v, {i})) = max(get(v, {i})) and min(get(w, {i})) = max(get(w, {i})), false), '1', '0')") for i in range(width)]
+    return rows.join(F.broadcast(crowded), ["t", "r"]).groupBy("t", "n", "place").agg(F.concat(*same).alias("agreeing")).select("t", "agreeing").distinct()
 
 
 def minimal_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -97,33 +118,28 @@ def minimal_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     Repeated rows count once. Nulls equal nulls, texts are compared exactly.
     ``key_columns`` holds the names in the table's column order, joined by commas.
 
-    The rows are stored once as fingerprints of their columns. Each pass shuffles
-    hashes only, one for every row and open candidate, and returns sets of columns to
-    the driver, whose number depends on the columns and not on the rows.
+    Candidates are first tried on about SCREENED_ROWS rows of the largest table, those
+    with certain values of the candidate. Only what stands is checked on all rows,
+    which shuffles one hash for every row and candidate. Each pass returns sets of
+    columns to the driver, whose number depends on the columns and not on the rows.
     """
     spark = next(iter(tables.values())).sparkSession
-    names, fingerprints = list(tables), None
-    for t, df in enumerate(tables.values()):
-        columns = [quote_name(c) for c in df.columns]
-        cells = lambda seed: ", ".join(f"xxhash64({seed}, {c} is null, {c})" for c in columns)
-        part = df.selectExpr(f"{t} as t", f"array({cells(0)}) as v", f"array({cells(1)}) as w").distinct()
-        fingerprints = part if fingerprints is None else fingerprints.unionByName(part)
-    path = fresh_dir(spark, "row-fingerprints")
-    fingerprints.withColumn("r", F.xxhash64("v", "w")).write.parquet(path)
-    rows = spark.read.parquet(path)
-
-    sizes = {r.t: r["n"] for r in rows.groupBy("t").agg(F.count("*").alias("n")).collect()}
+    names, frames = list(tables), dict(enumerate(tables.values()))
+    sizes = {r.t: r["n"] for r in _union(df.groupBy().agg(F.count("*").alias("n")).withColumn("t", F.lit(t)) for t, df in frames.items()).collect() if r["n"]}
     if not sizes:
         return small_frame(spark, [], _RESULT)
-    widths = {t: len(tables[names[t]].columns) for t in sizes}
-    thinning = _by_table({t: f"{max(1, n // SAMPLE_ROWS)}L" for t, n in sizes.items()})
-    sample = rows.where(f"pmod(r, {thinning}) = 0").selectExpr("t", "v", "explode(sequence(0, size(v) - 1)) as first")
+    widths = {t: len(frames[t].columns) for t in sizes}
+    sample = _union(
+        frames[t].where(f"pmod({_row(frames[t])}, {max(1, n // SAMPLE_ROWS)}L) = 0").selectExpr(f"{t} as t", f"array({', '.join(_fingerprints(frames[t], 0))}) as v")
+        for t, n in sizes.items()
+    ).distinct().selectExpr("t", "v", "explode(sequence(0, size(v) - 1)) as first")
     # Any two rows may agree in no column at all.
     agreeing = {t: {0} for t in sizes}
     for r in sample.groupBy("t", "first").applyInArrow(_agreeing_neighbours(NEIGHBOURS), "t int, agreeing string").distinct().collect():
         agreeing[r.t].add(_mask(r.agreeing))
 
-    keys = {t: set() for t in sizes}
+    keys, screen = {t: set() for t in sizes}, max(1, max(sizes.values()) // SCREENED_ROWS)
+    share = screen
     while True:
         candidates = {}
         for t, width in widths.items():
@@ -133,13 +149,16 @@ def minimal_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
                 candidates[t] = sorted(found - keys[t])
         if not candidates:
             break
-        refuted = set()
-        open_rows = rows.where(F.col("t").isin(list(candidates)))
-        for r in _refuted(open_rows, candidates, max(widths.values())).collect():
-            refuted.add((r.t, r.n))
-            agreeing[r.t].add(_mask(r.agreeing) | candidates[r.t][r.n])
-        for t, tried in candidates.items():
-            keys[t] |= {key for n, key in enumerate(tried) if (t, n) not in refuted}
+        seen = {t: set() for t in candidates}
+        for r in _witnesses(frames, candidates, share).collect():
+            seen[r.t].add(_mask(r.agreeing))
+        standing = {t: {key for key in tried if not any(key & a == key for a in seen[t])} for t, tried in candidates.items()}
+        for t in candidates:
+            agreeing[t] |= seen[t]
+            if share == 1:
+                keys[t] |= standing[t]
+        refuted = any(len(standing[t]) < len(tried) for t, tried in candidates.items())
+        share = screen if refuted or share == 1 else 1
 
     found = [
         (names[t], [c for i, c in enumerate(tables[names[t]].columns) if key >> i & 1])
