@@ -13,6 +13,9 @@ from sparkprofile.functions.columns import quote_name
 from sparkprofile.functions.frames import small_frame
 from sparkprofile.session import fresh_dir
 
+#: Pairs of columns whose values one task counts together; a task's memory grows with them.
+PAIRS_AT_ONCE = 8
+
 _PAIR = T.StructType().add("pair", "integer").add("table_name", "string").add("column_a", "string").add("column_b", "string")
 
 
@@ -28,8 +31,9 @@ def column_dependencies(tables: Mapping[str, DataFrame]) -> DataFrame:
     can be kept so that every value of the determinant goes with one value of the
     dependent, its most frequent one; ``strength`` is their ratio.
 
-    Each table is scanned once. Its rows are counted by pair of columns and pair of
-    values, first within each task; both directions and all strengths then follow
+    Each table's rows are counted by pair of columns and pair of values, first within
+    each task. A task counts PAIRS_AT_ONCE pairs of columns, so that its memory does not
+    grow with their number, and reads only the columns of those; both directions and all strengths then follow
     from these counts, so neither a frequent value nor repeated rows burden a task.
     What is stored grows with the number of column pairs times their distinct value
     pairs. Texts are compared by 64-bit hashes of the whole value.
@@ -42,8 +46,10 @@ def column_dependencies(tables: Mapping[str, DataFrame]) -> DataFrame:
             both = f"{quote_name(a.name)} is not null and {quote_name(b.name)} is not null"
             entries.append(f"if({both}, named_struct('pair', {len(pairs)}, 'a', {_value(a)}, 'b', {_value(b)}), null)")
             pairs.append((len(pairs), table, a.name, b.name))
-        if entries:
-            part = df.select(F.expr(f"explode(array({', '.join(entries)}))").alias("cell")).where("cell is not null").select("cell.*")
+        for at in range(0, len(entries), PAIRS_AT_ONCE):
+            counted = ", ".join(entries[at : at + PAIRS_AT_ONCE])
+            part = df.select(F.expr(f"explode(array({counted}))").alias("cell")).where("cell is not null").select("cell.*")
+            part = part.groupBy("pair", "a", "b").agg(F.count("*").alias("n"))
             cells = part if cells is None else cells.unionByName(part)
     spark = next(iter(tables.values())).sparkSession
     every = small_frame(spark, pairs, _PAIR)
@@ -53,7 +59,7 @@ def column_dependencies(tables: Mapping[str, DataFrame]) -> DataFrame:
         best = ordered.select("pair", "by_a", F.lit(0).alias("rows"), F.lit(0).alias("consistent_rows")).where("false")
     else:
         path = fresh_dir(spark, "value-pairs")
-        cells.groupBy("pair", "a", "b").agg(F.count("*").alias("n")).write.parquet(path)
+        cells.write.parquet(path)
         best = (
             spark.read.parquet(path)
             .selectExpr("pair", "n", "inline(array(struct(true as by_a, a as value), struct(false as by_a, b as value)))")

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from oracle import assert_same_rows
-from sparkprofile.operators import keys
+from sparkprofile.operators import dependencies, keys
 from sparkprofile.operators.dependencies import column_dependencies
 from sparkprofile.operators.references import column_references
 from sparkprofile.plans import relations
@@ -96,3 +96,18 @@ def test_references_of_small_tables(spark):
         assert {tuple(r) for r in column_references({"people": rows, "wide": wide}).collect()} == want
     assert column_references({"people": people.limit(0)}).count() == 0
     assert column_references({"numbers": wide.select("other")}).count() == 0
+
+
+def test_keys_screened_on_part_of_the_rows_are_the_same(spark, monkeypatch):
+    rows = [(i, i % 40, i // 40, i % 7, None if i % 3 else "x") for i in range(600)] * 2
+    df = spark.createDataFrame(rows, "a long, b long, c long, d long, e string")
+    for name, value in (("SAMPLE_ROWS", 3), ("SCREENED_ROWS", 50), ("WITNESSES", 1)):
+        monkeypatch.setattr(keys, name, value)
+    assert {r.key_columns for r in keys.minimal_keys({"t": df}).collect()} == _keys_by_trying_all("abcde", rows)
+
+
+def test_a_task_counts_a_bounded_number_of_column_pairs(spark, monkeypatch):
+    df = spark.createDataFrame([(i % 2, i % 3, i % 4, str(i % 5)) for i in range(60)], "a long, b long, c long, d string")
+    want = sorted(map(tuple, column_dependencies({"t": df}).collect()))
+    monkeypatch.setattr(dependencies, "PAIRS_AT_ONCE", 1)
+    assert sorted(map(tuple, column_dependencies({"t": df}).collect())) == want and len(want) == 12
