@@ -22,6 +22,8 @@ from sparkprofile.llm.vocabularies import BYTE_BPE, byte_tokens, tokenizer_file
 SEQUENCE_TOKENS = 1024
 OPEN_SEQUENCES = 8192
 END_OF_TEXT = 2
+#: Bytes of ids that a task collects before it hands their pieces on, about.
+BATCH_BYTES = 1 << 21
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -61,13 +63,24 @@ class BestFit:
         return sequence, self.capacity - free
 
 
+def _pieces(rows: list[tuple], with_ids: bool) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * 6
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+    arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    if with_ids:
+        arrays.append(pa.array(columns[5], pa.binary()))
+        names.append("ids")
+    return pa.RecordBatch.from_arrays(arrays, names=names)
+
+
 def _tokenised(path: str, capacity: int, end_id: int, with_ids: bool):
     end = end_id.to_bytes(4, "little")
 
     def tokenise(batches):
         encode = byte_tokens(path)
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode.each(batch.column("text"))):
                 ids += end
                 n = len(ids) // 4
@@ -76,14 +89,11 @@ def _tokenised(path: str, capacity: int, end_id: int, with_ids: bool):
                     part = ids[4 * start : 4 * stop]
                     rows.append((doc_id, piece, start, stop - start, zlib.crc32(part), part if with_ids else None))
                     start, stop, piece = stop, stop + capacity, piece + 1
-            columns = list(zip(*rows)) or [()] * 6
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-            arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-            if with_ids:
-                arrays.append(pa.array(columns[5], pa.binary()))
-                names.append("ids")
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
+                held += len(ids)
+                if held >= BATCH_BYTES:
+                    yield _pieces(rows, with_ids)
+                    rows, held = [], 0
+            yield _pieces(rows, with_ids)
 
     return tokenise
 
@@ -96,10 +106,12 @@ def _packed(capacity: int, open_limit: int):
             placed = [(0, 0)] * len(lengths)
             for i in sorted(range(len(lengths)), key=lengths.__getitem__, reverse=True):
                 placed[i] = fit.add(lengths[i])
-            yield pa.RecordBatch.from_arrays(
+            packed = pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([first + s for s, _ in placed], pa.int64()), pa.array([o for _, o in placed], pa.int64())],
                 names=[*batch.schema.names, "sequence_id", "offset"],
             )
+            # A few at a time, so that the reader of the result holds little of it at once.
+            yield from (packed.slice(at, 512) for at in range(0, len(lengths), 512))
 
     return pack
 

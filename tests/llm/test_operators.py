@@ -19,7 +19,7 @@ from sparkprofile.llm.compression_quality import fit_quality, score_quality
 from sparkprofile.llm.language import fit_prototypes, identify_languages
 from sparkprofile.llm.near_duplicates import near_duplicates, representatives
 from sparkprofile.llm.nearest_vectors import nearest_vectors
-from sparkprofile.llm.packing import BestFit, pack_documents
+from sparkprofile.llm.packing import BATCH_BYTES, BestFit, _tokenised, pack_documents
 from sparkprofile.llm.page_text import MARKED, main_text, page_blocks
 from sparkprofile.llm.quality_rules import apply_quality_rules
 from sparkprofile.llm.source_mix import fit_budget, knapsack, mix_sources, mixing_plan
@@ -195,6 +195,13 @@ def test_packing_is_gapless_and_keeps_the_ids(documents, odd, none):
     assert pack_documents(none).count() == 0
 
 
+def test_ids_of_many_texts_are_handed_on_in_small_batches():
+    batch = pa.record_batch({"doc_id": list(range(3000)), "text": ["a b c d " * 150] * 3000})
+    found = list(_tokenised(tokenizer_file(BYTE_BPE), 1024, 2, True)([batch]))
+    assert max(b.column("ids").nbytes for b in found) < 1.1 * BATCH_BYTES
+    assert sorted({i for b in found for i in b.column("doc_id").to_pylist()}) == list(range(3000))
+
+
 def test_a_column_has_the_ids_of_its_texts():
     encode = ByteTokens(tokenizer_file(BYTE_BPE))
     texts = ["a b  c", " lead", "trail ", "", None, "x\ny z\n w", "non\u00a0 breaking", "word " * 50 + "é" * 200, "<|endoftext|> a"]
